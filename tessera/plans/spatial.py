@@ -252,3 +252,142 @@ def spatial_task_batch(spark: SparkSession, tables_dir: str, output_prefix: str
             write_json_marker(spark, marker, record)
         rows.append((i, task, int(record["row_count"])))
     return spark.createDataFrame(rows, "task_index INT, task STRING, row_count BIGINT")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The joins are written in their plain all-pairs form, so they check the tiled
+# zone join and the 27-offset neighbour rewrite above.
+
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_POINT_PATTERN = r"^\s*(" + _NUMBER + r")\s*,\s*(" + _NUMBER + r")\s*$"
+_ZONE_PATTERN = r"^" + r",".join([r"\s*(" + _NUMBER + r")\s*"] * 4) + r"$"
+_TIME_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\s*$"
+
+_PARSED_TRIPS = f"""
+raw AS (
+  SELECT trip_id, pickup_time, pickup_point,
+         try_strptime(NULLIF(regexp_extract(pickup_time, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS ts,
+         replace(replace(pickup_point, '(', ''), ')', '') AS p
+  FROM trips),
+parsed AS (
+  SELECT trip_id, pickup_time, pickup_point, ts AS pickup_ts,
+         CASE WHEN regexp_full_match(p, '{_POINT_PATTERN}') THEN CAST(regexp_extract(p, '{_POINT_PATTERN}', 1) AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(p, '{_POINT_PATTERN}') THEN CAST(regexp_extract(p, '{_POINT_PATTERN}', 2) AS DOUBLE) END AS lat
+  FROM raw),
+pickups AS (SELECT trip_id, pickup_ts, lon, lat FROM parsed
+            WHERE pickup_ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL)"""
+
+_ZONE_BOUNDS = f"""
+zparsed AS (
+  SELECT rectangle,
+         CAST(regexp_extract(rectangle, '{_ZONE_PATTERN}', 1) AS DOUBLE) AS x1,
+         CAST(regexp_extract(rectangle, '{_ZONE_PATTERN}', 2) AS DOUBLE) AS y1,
+         CAST(regexp_extract(rectangle, '{_ZONE_PATTERN}', 3) AS DOUBLE) AS x2,
+         CAST(regexp_extract(rectangle, '{_ZONE_PATTERN}', 4) AS DOUBLE) AS y2
+  FROM zones WHERE regexp_full_match(rectangle, '{_ZONE_PATTERN}')),
+zb AS (SELECT rectangle, least(x1, x2) AS min_lon, least(y1, y2) AS min_lat,
+              greatest(x1, x2) AS max_lon, greatest(y1, y2) AS max_lat FROM zparsed)"""
+
+_PAIRS = """
+pairs AS (SELECT z.rectangle, p.trip_id, p.lon, p.lat, p.pickup_ts FROM zb z JOIN pickups p
+          ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat)"""
+
+_IN_GRID = "x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 AND z BETWEEN 1 AND 31"
+
+_CELLS = f"""
+cells AS (SELECT trip_id, pickup_ts, CAST(floor(lon / CAST(0.01 AS DOUBLE)) AS INTEGER) AS x,
+                 CAST(floor(lat / CAST(0.01 AS DOUBLE)) AS INTEGER) AS y,
+                 CAST(day(pickup_ts) AS INTEGER) AS z, CAST(dayofyear(pickup_ts) AS INTEGER) AS day_of_year
+          FROM pickups),
+cc AS (SELECT x, y, z, COUNT(*) AS point_count FROM cells WHERE {_IN_GRID} GROUP BY x, y, z),
+ns AS (SELECT a.x, a.y, a.z, a.point_count, SUM(b.point_count) AS block_points, COUNT(*) AS block_occupied,
+              CAST((least(a.x + 1, -7370) - greatest(a.x - 1, -7450) + 1)
+                 * (least(a.y + 1, 4090) - greatest(a.y - 1, 4050) + 1)
+                 * (least(a.z + 1, 31) - greatest(a.z - 1, 1) + 1) - 1 AS INTEGER) AS grid_neighbours
+       FROM cc a JOIN cc b ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1
+                          AND b.z BETWEEN a.z - 1 AND a.z + 1
+       GROUP BY a.x, a.y, a.z, a.point_count),
+mom AS (SELECT COUNT(*) AS occupied_cells, COALESCE(SUM(point_count), 0) AS point_total,
+               COALESCE(SUM(CAST(point_count AS DOUBLE) * point_count), 0) AS square_total FROM cc),
+stats AS (SELECT *, point_total / 102951.0 AS mean,
+                 sqrt(greatest(0.0, square_total / 102951.0 - (point_total / 102951.0) ^ 2)) AS sd FROM mom)"""
+
+
+def _scores_sql(self_weight: int) -> str:
+    return f"""
+scores AS (SELECT ns.x, ns.y, ns.z, ns.point_count,
+                  CASE WHEN s.sd = 0 THEN NULL ELSE
+                  (ns.block_points - s.mean * (ns.grid_neighbours + {self_weight}))
+                  / (s.sd * sqrt((102951.0 * (ns.grid_neighbours + {self_weight})
+                                  - (ns.grid_neighbours + {self_weight}) ^ 2) / 102950.0)) END AS score
+           FROM ns, stats s)"""
+
+
+LOAD_TRIPS_SQL = f"WITH {_PARSED_TRIPS}\nSELECT trip_id, pickup_ts, lon, lat FROM pickups"
+
+LOAD_ZONES_SQL = f"WITH {_ZONE_BOUNDS}\nSELECT rectangle, min_lon, min_lat, max_lon, max_lat FROM zb"
+
+HOT_ZONE_ANALYSIS_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}
+SELECT rectangle, COUNT(*) AS num_points FROM pairs GROUP BY rectangle ORDER BY rectangle"""
+
+ZONE_POINT_PAIRS_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}
+SELECT rectangle, trip_id, lon, lat FROM pairs"""
+
+ZONE_DAILY_COUNTS_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}
+SELECT rectangle, CAST(pickup_ts AS DATE) AS pickup_date, COUNT(*) AS num_points FROM pairs GROUP BY 1, 2"""
+
+DUPLICATE_ZONE_REPORT_SQL = """
+SELECT rectangle, COUNT(*) AS copies FROM zones WHERE rectangle IS NOT NULL
+GROUP BY rectangle HAVING COUNT(*) > 1"""
+
+TRIP_CELLS_SQL = f"WITH {_PARSED_TRIPS}, {_CELLS}\nSELECT trip_id, pickup_ts, x, y, z, day_of_year FROM cells"
+
+CELL_COUNTS_SQL = f"WITH {_PARSED_TRIPS}, {_CELLS}\nSELECT x, y, z, point_count FROM cc"
+
+GRID_MOMENTS_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}
+SELECT CAST(102951 AS BIGINT) AS cell_total, occupied_cells, CAST(point_total AS BIGINT) AS point_total,
+       square_total, ROUND(mean, 6) AS mean, ROUND(sd, 6) AS sd FROM stats"""
+
+NEIGHBOUR_SUMS_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}
+SELECT x, y, z, point_count, CAST(block_points AS BIGINT) AS block_points, block_occupied, grid_neighbours
+FROM ns"""
+
+HOT_CELL_SCORES_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}, {_scores_sql(1)}
+SELECT x, y, z, point_count, ROUND(score, 6) AS score FROM scores"""
+
+HOT_CELL_SCORES_W26_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}, {_scores_sql(0)}
+SELECT x, y, z, point_count, ROUND(score, 6) AS score FROM scores"""
+
+HOT_CELL_ANALYSIS_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}, {_scores_sql(1)}
+SELECT x, y, z FROM scores ORDER BY score DESC NULLS LAST, x, y, z LIMIT 50"""
+
+HOT_CELL_ANALYSIS_W26_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}, {_scores_sql(0)}
+SELECT x, y, z FROM scores ORDER BY score DESC NULLS LAST, x, y, z LIMIT 50"""
+
+APPROX_HEAVY_PICKUP_CELLS_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}
+SELECT x, y, z, point_count AS estimate FROM cc
+WHERE point_count >= 0.001 * (SELECT SUM(point_count) FROM cc)"""
+
+TRIPS_PER_HOUR_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}
+SELECT date_trunc('hour', pickup_ts) AS hour_start, COUNT(*) AS pickups,
+       COUNT(*) FILTER (WHERE {_IN_GRID}) AS in_grid
+FROM cells GROUP BY 1"""
+
+TRIP_QUALITY_REPORT_SQL = f"""WITH {_PARSED_TRIPS}
+SELECT reason, COUNT(*) AS row_count FROM (
+  SELECT CASE WHEN pickup_time IS NULL THEN 'null_time'
+              WHEN pickup_ts IS NULL THEN 'bad_time'
+              WHEN pickup_point IS NULL THEN 'null_point'
+              WHEN lon IS NULL OR lat IS NULL THEN 'bad_point'
+              WHEN NOT (floor(lon / CAST(0.01 AS DOUBLE)) BETWEEN -7450 AND -7370
+                        AND floor(lat / CAST(0.01 AS DOUBLE)) BETWEEN 4050 AND 4090) THEN 'outside_grid'
+              WHEN year(pickup_ts) <> 2021 OR month(pickup_ts) <> 3 THEN 'other_month'
+              ELSE 'ok' END AS reason
+  FROM parsed) GROUP BY reason"""
+
+DEDUPE_TRIPS_SQL = "SELECT DISTINCT ON (trip_id) * FROM trips"
+
+SPATIAL_TASK_BATCH_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}, {_CELLS}
+SELECT 0 AS task_index, 'hotzoneanalysis' AS task, (SELECT COUNT(DISTINCT rectangle) FROM pairs) AS row_count
+UNION ALL
+SELECT 1, 'hotcellanalysis', least(50, (SELECT COUNT(*) FROM cc))"""
