@@ -77,3 +77,26 @@ def write_json_marker(spark: SparkSession, path: str, payload: dict) -> bool:
 def read_json_marker(spark: SparkSession, path: str) -> dict | None:
     text = read_text_file(spark, path)
     return None if text is None else json.loads(text)
+
+
+COMMITS = "_commits"
+
+
+def committed_ids(spark: SparkSession, table_dir: str) -> dict[str, dict]:
+    """Commit records of an append-only dataset, keyed by commit id."""
+    records = {}
+    for name in list_children(spark, f"{table_dir}/{COMMITS}"):
+        if name.endswith(".json"):
+            record = read_json_marker(spark, f"{table_dir}/{COMMITS}/{name}")
+            if record is not None:
+                records[name[:-len(".json")]] = record
+    return records
+
+
+def is_committed(spark: SparkSession, table_dir: str, commit_id: str) -> bool:
+    return path_exists(spark, f"{table_dir}/{COMMITS}/{commit_id}.json")
+
+
+def record_commit(spark: SparkSession, table_dir: str, commit_id: str, record: dict) -> bool:
+    """Publish a finished append; the first record for an id wins."""
+    return write_json_marker(spark, f"{table_dir}/{COMMITS}/{commit_id}.json", record)
