@@ -1,0 +1,77 @@
+"""Append-only and versioned datasets with commit records.
+
+Spark's parquet writer is atomic per job but not across a restarted job, so
+every write goes to a folder of its own and becomes visible only when a commit
+record names it. A batch that stopped halfway is therefore invisible, and a
+batch whose commit record exists is skipped when the job is rerun.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.storage import committed_ids, is_committed, record_commit
+
+
+def append_committed(df: DataFrame, table_dir: str, commit_id: str) -> bool:
+    """Append ``df`` once under ``commit_id``; returns False if it was already committed."""
+    spark = df.sparkSession
+    if is_committed(spark, table_dir, commit_id):
+        return False
+    attempt = uuid.uuid4().hex
+    path = f"{table_dir}/attempt={attempt}"
+    df.write.parquet(path)
+    record_commit(spark, table_dir, commit_id, {"attempt": attempt, "rows": spark.read.parquet(path).count()})
+    return True
+
+
+def read_committed(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """All committed appends of a dataset (empty, with ``schema``, when there are none)."""
+    attempts = [r["attempt"] for r in committed_ids(spark, table_dir).values()]
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table_dir}/attempt={a}" for a in attempts]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> dict | None:
+    records = list(committed_ids(spark, table_dir).values())
+    return max(records, key=lambda r: r["version"]) if records else None
+
+
+def read_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The newest committed version of a versioned table (empty when none)."""
+    latest = latest_version(spark, table_dir)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(latest["path"])
+
+
+def merge_version(batch: DataFrame, table_dir: str, batch_id: str, schema: str, merge) -> bool:
+    """Write ``merge(current, batch)`` as the next version, once per ``batch_id``.
+
+    ``merge`` must be a keyed, idempotent reduction (such as "latest row per key"
+    or "sum per key" over distinct batches), so a rerun after a stop between the
+    write and the commit record reproduces the same table.
+    """
+    spark = batch.sparkSession
+    if is_committed(spark, table_dir, batch_id):
+        return False
+    latest = latest_version(spark, table_dir)
+    current = read_version(spark, table_dir, schema)
+    version = 0 if latest is None else int(latest["version"]) + 1
+    path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
+    merge(current, batch).write.parquet(path)
+    record_commit(spark, table_dir, batch_id, {"version": version, "path": path})
+    return True
+
+
+def sum_by_key(keys: list[str], value: str):
+    """A merge that adds ``value`` per key (upsert of counts)."""
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        both = current.select(*keys, value).unionByName(batch.select(*keys, value))
+        return both.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+    return merge
