@@ -100,3 +100,8 @@ def is_committed(spark: SparkSession, table_dir: str, commit_id: str) -> bool:
 def record_commit(spark: SparkSession, table_dir: str, commit_id: str, record: dict) -> bool:
     """Publish a finished append; the first record for an id wins."""
     return write_json_marker(spark, f"{table_dir}/{COMMITS}/{commit_id}.json", record)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
