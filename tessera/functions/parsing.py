@@ -2,6 +2,8 @@
 
 Each parser returns NULL for text that does not follow its rule, so a loader can
 tell a bad row from a good one without raising (ANSI casts would fail the job).
+Text is trimmed once, validated with one anchored pattern and then converted
+with substrings and casts, which keeps the per-row cost to a single regex match.
 """
 
 from __future__ import annotations
@@ -11,55 +13,57 @@ from pyspark.sql import functions as F
 
 # Unsigned decimal body: digits with an optional fraction, or a leading point.
 DECIMAL_BODY = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-SIGNED_DECIMAL = r"[+-]?" + DECIMAL_BODY
-SIGNED_INTEGER = r"[+-]?[0-9]+"
+SIGNED_DECIMAL = r"^[+-]?" + DECIMAL_BODY + r"$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 
-# The rating log trims exactly these characters: space, tab, CR and LF.
-LOG_SPACE = r"[ \t\r\n]*"
+# Characters trimmed around rating-log fields: space, tab, CR and LF.
+LOG_SPACE = " \t\r\n"
+# Characters trimmed around trip and zone text: Java's \s set.
+TEXT_SPACE = " \t\n\u000b\f\r"
 
 
-def _full(pattern: str, space: str) -> str:
-    return "^" + space + "(" + pattern + ")" + space + "$"
+def trimmed(col: Column, space: str) -> Column:
+    return F.btrim(col, F.lit(space))
 
 
 def parse_long(col: Column, space: str = LOG_SPACE) -> Column:
     """Optionally signed decimal integer that fits 64 bits, else NULL."""
-    pattern = _full(SIGNED_INTEGER, space)
-    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, 1).try_cast("bigint"))
+    text = trimmed(col, space)
+    return F.when(text.rlike(SIGNED_INTEGER), text.try_cast("bigint"))
 
 
 def parse_decimal(col: Column, space: str = LOG_SPACE) -> Column:
     """Plain decimal number (optional sign, one optional point) as a double, else NULL."""
-    pattern = _full(SIGNED_DECIMAL, space)
-    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, 1).try_cast("double"))
+    text = trimmed(col, space)
+    return F.when(text.rlike(SIGNED_DECIMAL), text.try_cast("double"))
 
 
-def number_list_pattern(count: int) -> str:
-    """A full-match pattern for ``count`` decimals separated by commas,
-    white space allowed around each; group i captures number i."""
-    item = r"\s*(" + SIGNED_DECIMAL + r")\s*"
-    return "^" + ",".join([item] * count) + "$"
+def parse_number_list(col: Column, count: int, space: str = TEXT_SPACE) -> list[Column]:
+    """Split ``col`` on ',' into exactly ``count`` plain decimals (white space
+    allowed around each) as doubles; all NULL if any part does not parse."""
+    parts = F.split(col, ",", -1)
+    texts = [trimmed(F.get(parts, i), space) for i in range(count)]
+    ok = F.size(parts) == count
+    for text in texts:
+        ok = ok & text.rlike(SIGNED_DECIMAL)
+    return [F.when(ok, text.cast("double")) for text in texts]
 
 
-def parse_number_list(col: Column, count: int) -> list[Column]:
-    """Split ``col`` into exactly ``count`` doubles; all NULL if it does not parse."""
-    pattern = number_list_pattern(count)
-    ok = col.rlike(pattern)
-    return [F.when(ok, F.regexp_extract(col, pattern, i + 1).cast("double")) for i in range(count)]
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# (start, length) of year, month, day, hour, minute and second in the layout.
+TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
 
-TIMESTAMP_PATTERN = r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\s*$"
-
-
-def parse_timestamp_ntz(col: Column) -> Column:
+def parse_timestamp_ntz(col: Column, space: str = TEXT_SPACE) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` on a 24-hour clock, surrounding white space allowed,
     as a timestamp without time zone. Impossible dates and times give NULL.
 
     ``try_make_timestamp_ntz`` validates the calendar; seconds are limited to
     00-59 first because it would roll 60 over into the next minute.
     """
-    parts = [F.regexp_extract(col, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
-    ok = col.rlike(TIMESTAMP_PATTERN) & (parts[5] < 60)
+    text = trimmed(col, space)
+    parts = [F.substring(text, start, length).cast("int") for start, length in TIMESTAMP_FIELDS]
+    ok = text.rlike(TIMESTAMP_LAYOUT) & (parts[5] < 60)
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 
 

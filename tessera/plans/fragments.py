@@ -10,27 +10,36 @@ from pyspark.sql import functions as F
 from tessera.operators import fragments as FR
 from tessera.operators.numbering import number_rows as number_rows_op
 from tessera.plans.common import output_folder
+from tessera.sources.loaded import Loaded
 from tessera.sources.rating_log import load_rating_log as parse_log
+from tessera.sources.rating_log import stage_rating_log
 from tessera.sources.sinks import write_delimited
 from tessera.sources.tables import read_table
 
 
+def staged_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                   strict: bool = False) -> Loaded:
+    """Parse the rating log once into typed rows and a quarantine (one scan).
+
+    In strict mode a bad line fails the job before anything is written.
+    """
+    log = read_table(spark, tables_dir, "rating_log")
+    if strict:
+        parse_log(log).require_clean()
+    return stage_rating_log(log, output_folder(spark, output_dir, "rating-log"))
+
+
 def parsed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows of the rating log (seq, userid, movieid, rating, timestamp)."""
-    return parse_log(read_table(spark, tables_dir, "rating_log")).rows
+    return staged_ratings(spark, tables_dir).rows
 
 
 def load_rating_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     strict: bool = False) -> DataFrame:
-    """Typed ratings written to ``<out>/rows``, bad lines (seq, line, reason) to
-    ``<out>/quarantine``. In strict mode any bad line fails the job before writing."""
-    out = output_folder(spark, output_dir, "rating-log")
-    loaded = parse_log(read_table(spark, tables_dir, "rating_log"))
-    if strict:
-        loaded.require_clean()
-    loaded.rows.write.mode("errorifexists").parquet(f"{out}/rows")
-    loaded.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    """Typed ratings and bad lines (seq, line, reason), written in one pass under
+    ``output_dir`` partitioned by outcome. In strict mode any bad line fails the
+    job before writing."""
+    return staged_ratings(spark, tables_dir, output_dir, strict).rows
 
 
 def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

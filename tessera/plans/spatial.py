@@ -11,53 +11,57 @@ from tessera.plans.common import materialize, output_folder, rounded
 from tessera.sources.loaded import Loaded
 from tessera.sources.sinks import write_csv
 from tessera.sources.tables import read_table
-from tessera.sources.trips import load_trips as parse_trips
-from tessera.sources.trips import parse_pickups
+from tessera.sources.trips import stage_trips
 from tessera.sources.zones import load_zones as parse_zones
 from tessera.storage import path_exists, read_json_marker, write_json_marker
 
 
+def staged_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> Loaded:
+    """Parse the raw trips once into typed pickups and a quarantine (one scan)."""
+    out = output_folder(spark, output_dir, "pickups")
+    return stage_trips(read_table(spark, tables_dir, "trips"), out)
+
+
 def _pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_trips(read_table(spark, tables_dir, "trips")).rows
+    return staged_trips(spark, tables_dir).rows
 
 
 def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_zones(read_table(spark, tables_dir, "zones")).rows
 
 
-def _write_loaded(loaded: Loaded, out: str, strict: bool) -> DataFrame:
-    if strict:
-        loaded.require_clean()
-    loaded.rows.write.mode("overwrite").parquet(f"{out}/rows")
-    loaded.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return loaded.rows.sparkSession.read.parquet(f"{out}/rows")
-
-
 def load_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                strict: bool = False) -> DataFrame:
-    """Typed pickups written to ``<out>/rows``; bad records to ``<out>/quarantine``."""
-    out = output_folder(spark, output_dir, "load-trips")
-    return _write_loaded(parse_trips(read_table(spark, tables_dir, "trips")), out, strict)
+    """Typed pickups and the quarantine (trip_id, reason), written in one pass
+    under ``output_dir`` partitioned by outcome. Strict mode fails on any bad row."""
+    loaded = staged_trips(spark, tables_dir, output_dir)
+    if strict:
+        loaded.require_clean()
+    return loaded.rows
 
 
 def load_zones(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                strict: bool = False) -> DataFrame:
     """Zone bounds written to ``<out>/rows``; unparseable lines to ``<out>/quarantine``."""
     out = output_folder(spark, output_dir, "load-zones")
-    return _write_loaded(parse_zones(read_table(spark, tables_dir, "zones")), out, strict)
+    loaded = parse_zones(read_table(spark, tables_dir, "zones"))
+    if strict:
+        loaded.require_clean()
+    loaded.rows.write.mode("overwrite").parquet(f"{out}/rows")
+    loaded.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/rows")
 
 
-def hot_zone_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickups per zone string from raw trips and zone lines, sorted by the string."""
-    counts = spatial.zone_counts(parse_trips(trips).rows, parse_zones(zones).rows)
+def hot_zone_counts(pickups: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per zone string from typed pickups and raw zone lines, sorted by the string."""
+    counts = spatial.zone_counts(pickups, parse_zones(zones).rows)
     return counts.select("rectangle", "num_points").orderBy("rectangle")
 
 
 def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zone counts written as headerless CSV (overwriting) and returned in order."""
     out = output_folder(spark, output_dir, "hot-zone")
-    result = materialize(hot_zone_counts(read_table(spark, tables_dir, "trips"),
-                                         read_table(spark, tables_dir, "zones")))
+    result = materialize(hot_zone_counts(_pickups(spark, tables_dir), read_table(spark, tables_dir, "zones")))
     write_csv(result, out)
     return result
 
@@ -93,7 +97,8 @@ def sampled_zone_counts(spark: SparkSession, tables_dir: str, fraction: float =
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     sample = read_table(spark, tables_dir, "trips").sample(fraction=fraction, seed=seed)
-    counts = spatial.zone_counts(parse_trips(sample).rows, _zones(spark, tables_dir))
+    sampled = stage_trips(sample, output_folder(spark, None, "sampled-pickups")).rows
+    counts = spatial.zone_counts(sampled, _zones(spark, tables_dir))
     return counts.select("rectangle", F.col("num_points").alias("sampled_points"),
                          F.round(F.col("num_points") / F.lit(fraction)).cast("long")
                          .alias("estimated_points"))
@@ -105,9 +110,9 @@ def trip_cells(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID)
     return cells.select("trip_id", "pickup_ts", "x", "y", "z", "day_of_year")
 
 
-def cell_counts_of(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def cell_counts_of(pickups: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Checkpointed per-cell pickup counts (at most one row per grid cell)."""
-    return materialize(hotspots.cell_counts(parse_trips(trips).rows, grid))
+    return materialize(hotspots.cell_counts(pickups, grid))
 
 
 def cell_counts(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -124,33 +129,33 @@ def neighbour_sums(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GR
     return hotspots.neighbour_sums(hotspots.cell_counts(_pickups(spark, tables_dir), grid), grid)
 
 
-def cell_scores(trips: DataFrame, count_self: bool = True, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Gi* scores of every occupied cell from raw trips (full precision)."""
-    return hotspots.getis_ord_scores(cell_counts_of(trips, grid), grid, count_self=count_self)
+def cell_scores(pickups: DataFrame, count_self: bool = True, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Gi* scores of every occupied cell from typed pickups (full precision)."""
+    return hotspots.getis_ord_scores(cell_counts_of(pickups, grid), grid, count_self=count_self)
 
 
 def hot_cell_scores(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Gi* score per occupied cell, the cell counted in its own neighbourhood."""
-    scores = cell_scores(read_table(spark, tables_dir, "trips"), True, grid)
+    scores = cell_scores(_pickups(spark, tables_dir), True, grid)
     return scores.select("x", "y", "z", "point_count", rounded("score").alias("score"))
 
 
 def hot_cell_scores_w26(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Gi* scores with a weight that leaves the cell itself out (26 inside the grid)."""
-    scores = cell_scores(read_table(spark, tables_dir, "trips"), False, grid)
+    scores = cell_scores(_pickups(spark, tables_dir), False, grid)
     return scores.select("x", "y", "z", "point_count", rounded("score").alias("score"))
 
 
-def hot_cells(trips: DataFrame, k: int = 50, count_self: bool = True,
+def hot_cells(pickups: DataFrame, k: int = 50, count_self: bool = True,
               grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The k best cells (x, y, z) in rank order."""
-    return hotspots.top_cells(cell_scores(trips, count_self, grid), k).select("x", "y", "z")
+    return hotspots.top_cells(cell_scores(pickups, count_self, grid), k).select("x", "y", "z")
 
 
 def _hot_cell_job(spark: SparkSession, tables_dir: str, output_dir: str | None, k: int,
                   count_self: bool, label: str) -> DataFrame:
     out = output_folder(spark, output_dir, label)
-    result = materialize(hot_cells(read_table(spark, tables_dir, "trips"), k, count_self))
+    result = materialize(hot_cells(_pickups(spark, tables_dir), k, count_self))
     write_csv(result, out)
     return result
 
@@ -169,7 +174,7 @@ def hot_cell_analysis_w26(spark: SparkSession, tables_dir: str, output_dir: str
 
 def hot_cell_clusters(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
     """Hot cells grouped into 26-connected space-time clusters."""
-    scores = cell_scores(read_table(spark, tables_dir, "trips"), True)
+    scores = cell_scores(_pickups(spark, tables_dir), True)
     clusters = hotspots.hot_cell_clusters(scores, threshold)
     return clusters.select("x", "y", "z", rounded("score").alias("score"), "cluster_x", "cluster_y",
                            "cluster_z", "cluster_size")
@@ -183,7 +188,7 @@ def approx_heavy_pickup_cells(spark: SparkSession, tables_dir: str, phi: float =
     partially aggregated shuffle; the reported estimate is the exact count,
     which is within any ``eps`` of the truth.
     """
-    counts = cell_counts_of(read_table(spark, tables_dir, "trips"), grid)
+    counts = cell_counts_of(_pickups(spark, tables_dir), grid)
     total = counts.agg(F.coalesce(F.sum("point_count"), F.lit(0))).first()[0]
     return (counts.where(F.col("point_count") >= F.lit(phi * float(total)))
             .select("x", "y", "z", F.col("point_count").alias("estimate")))
@@ -205,13 +210,14 @@ def hourly_counts(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 def trip_quality_report(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID,
                         year: int = 2021, month: int = 3) -> DataFrame:
     """Trip rows counted by the first reason they cannot feed the hot-spot jobs."""
-    parsed = hotspots.assign_cells(parse_pickups(read_table(spark, tables_dir, "trips")), grid)
+    staged = staged_trips(spark, tables_dir)
+    cells = hotspots.assign_cells(staged.rows, grid)
     in_month = (F.year("pickup_ts") == year) & (F.month("pickup_ts") == month)
-    reason = F.coalesce(
-        F.col("reason"),
-        F.when(~grid.contains(F.col("x"), F.col("y"), F.col("z")), F.lit("outside_grid"))
-        .when(~in_month, F.lit("other_month")).otherwise(F.lit("ok")))
-    return parsed.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("row_count"))
+    reason = (F.when(~grid.contains(F.col("x"), F.col("y"), F.col("z")), F.lit("outside_grid"))
+              .when(~in_month, F.lit("other_month")).otherwise(F.lit("ok")))
+    valid = cells.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("row_count"))
+    invalid = staged.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+    return valid.unionByName(invalid)
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_decimal, parse_long
-from tessera.sources.loaded import Loaded
+from tessera.sources.loaded import Loaded, stage
 
 RATING_COLUMNS = ("seq", "userid", "movieid", "rating", "timestamp")
 
@@ -18,20 +18,22 @@ def parse_rating_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
     tab, CR and LF the first, second and fourth are 64-bit integers and the third
     a plain decimal. No range check is applied to the rating.
     """
-    fields = F.split(F.col(line_col), "::", -1)
-    n_fields = F.size(fields)
-    userid = parse_long(F.get(fields, 0))
-    movieid = parse_long(F.get(fields, 1))
-    rating = parse_decimal(F.get(fields, 2))
-    ts = parse_long(F.get(fields, 3))
+    staged = log.withColumn("_fields", F.split(F.col(line_col), "::", -1))
+    fields = F.col("_fields")
+    staged = staged.withColumns({
+        "userid": parse_long(F.get(fields, 0)),
+        "movieid": parse_long(F.get(fields, 1)),
+        "rating": parse_decimal(F.get(fields, 2)),
+        "timestamp": parse_long(F.get(fields, 3)),
+        "_n": F.size(fields),
+    }).drop("_fields")
     reason = (F.when(F.col(line_col).isNull(), F.lit("null_line"))
-              .when(n_fields != 4, F.lit("field_count"))
-              .when(userid.isNull(), F.lit("bad_userid"))
-              .when(movieid.isNull(), F.lit("bad_movieid"))
-              .when(rating.isNull(), F.lit("bad_rating"))
-              .when(ts.isNull(), F.lit("bad_timestamp")))
-    return log.withColumns({"userid": userid, "movieid": movieid, "rating": rating,
-                            "timestamp": ts, "reason": reason})
+              .when(F.col("_n") != 4, F.lit("field_count"))
+              .when(F.col("userid").isNull(), F.lit("bad_userid"))
+              .when(F.col("movieid").isNull(), F.lit("bad_movieid"))
+              .when(F.col("rating").isNull(), F.lit("bad_rating"))
+              .when(F.col("timestamp").isNull(), F.lit("bad_timestamp")))
+    return staged.withColumn("reason", reason).drop("_n")
 
 
 def load_rating_log(log: DataFrame) -> Loaded:
@@ -40,3 +42,12 @@ def load_rating_log(log: DataFrame) -> Loaded:
     rows = parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
     return Loaded(rows, quarantine)
+
+
+LOG_SCHEMA = "seq BIGINT, userid BIGINT, movieid BIGINT, rating DOUBLE, timestamp BIGINT, line STRING"
+
+
+def stage_rating_log(log: DataFrame, out_dir: str) -> Loaded:
+    """Parse once and write typed ratings plus the bad lines under ``out_dir``."""
+    staged = stage(parse_rating_lines(log), out_dir, [*RATING_COLUMNS, "line"], LOG_SCHEMA, ["seq", "line"])
+    return Loaded(staged.rows.drop("line"), staged.quarantine)

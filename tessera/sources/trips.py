@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_number_list, parse_timestamp_ntz, strip_parentheses
-from tessera.sources.loaded import Loaded
+from tessera.sources.loaded import Loaded, stage
 
 
 def parse_pickups(trips: DataFrame, time_col: str = "pickup_time",
@@ -14,15 +14,21 @@ def parse_pickups(trips: DataFrame, time_col: str = "pickup_time",
     """Add ``pickup_ts``, ``lon``, ``lat`` and a ``reason`` that is NULL for valid rows.
 
     A valid row has a ``yyyy-MM-dd HH:mm:ss`` time and a point that, with every
-    parenthesis removed, is exactly two plain decimals, longitude first.
+    parenthesis removed, is exactly two plain decimals, longitude first. Each
+    value is computed once in its own step and referenced by name afterwards,
+    so the reason does not parse the text a second time.
     """
-    ts = parse_timestamp_ntz(F.col(time_col))
-    lon, lat = parse_number_list(strip_parentheses(F.col(point_col)), 2)
+    staged = trips.withColumns({
+        "pickup_ts": parse_timestamp_ntz(F.col(time_col)),
+        "_point": strip_parentheses(F.col(point_col)),
+    })
+    lon, lat = parse_number_list(F.col("_point"), 2)
+    staged = staged.withColumns({"lon": lon, "lat": lat}).drop("_point")
     reason = (F.when(F.col(time_col).isNull(), F.lit("null_time"))
-              .when(ts.isNull(), F.lit("bad_time"))
+              .when(F.col("pickup_ts").isNull(), F.lit("bad_time"))
               .when(F.col(point_col).isNull(), F.lit("null_point"))
-              .when(lon.isNull() | lat.isNull(), F.lit("bad_point")))
-    return trips.withColumns({"pickup_ts": ts, "lon": lon, "lat": lat, "reason": reason})
+              .when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("bad_point")))
+    return staged.withColumn("reason", reason)
 
 
 def load_trips(trips: DataFrame) -> Loaded:
@@ -40,3 +46,16 @@ def load_trips(trips: DataFrame) -> Loaded:
 def pickups(trips: DataFrame) -> DataFrame:
     """The valid pickups of a raw trips table."""
     return load_trips(trips).rows
+
+
+PICKUP_SCHEMA = "trip_id BIGINT, pickup_ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE"
+
+
+def stage_trips(trips: DataFrame, out_dir: str) -> Loaded:
+    """Parse once and write typed pickups plus the quarantine under ``out_dir``.
+
+    Use this before running several operators over the same trips: they then
+    read four typed columns instead of re-parsing the raw text.
+    """
+    return stage(parse_pickups(trips), out_dir, ["trip_id", "pickup_ts", "lon", "lat"], PICKUP_SCHEMA,
+                 ["trip_id"])
