@@ -38,15 +38,23 @@ def parse_decimal(col: Column, space: str = LOG_SPACE) -> Column:
     return F.when(text.rlike(SIGNED_DECIMAL), text.try_cast("double"))
 
 
-def parse_number_list(col: Column, count: int, space: str = TEXT_SPACE) -> list[Column]:
+def number_list_pattern(count: int) -> str:
+    """Full-match pattern for ``count`` plain decimals separated by commas,
+    white space allowed around each."""
+    item = r"\s*[+-]?" + DECIMAL_BODY + r"\s*"
+    return "^" + ",".join([item] * count) + "$"
+
+
+def parse_number_list(col: Column, count: int) -> list[Column]:
     """Split ``col`` on ',' into exactly ``count`` plain decimals (white space
-    allowed around each) as doubles; all NULL if any part does not parse."""
+    allowed around each) as doubles; all NULL if the text does not parse.
+
+    One anchored match validates the whole text; the cast then trims the
+    surrounding white space of each part.
+    """
+    ok = col.rlike(number_list_pattern(count))
     parts = F.split(col, ",", -1)
-    texts = [trimmed(F.get(parts, i), space) for i in range(count)]
-    ok = F.size(parts) == count
-    for text in texts:
-        ok = ok & text.rlike(SIGNED_DECIMAL)
-    return [F.when(ok, text.cast("double")) for text in texts]
+    return [F.when(ok, F.get(parts, i).cast("double")) for i in range(count)]
 
 
 TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, materialize
 
 
 def number_rows(df: DataFrame, order_col: str, out_col: str = "row_number", start: int = 1,
@@ -21,7 +21,7 @@ def number_rows(df: DataFrame, order_col: str, out_col: str = "row_number", star
     """Add ``out_col`` = start, start + 1, ... following ascending ``order_col``.
 
     ``order_col`` must be unique, so the numbering is deterministic. The tagged
-    table is checkpointed to the shared folder before its partition sizes are
+    table is written to the shared work folder before its partition sizes are
     counted, so a retried task cannot shift positions between the two passes.
     """
     spark = df.sparkSession
@@ -29,8 +29,8 @@ def number_rows(df: DataFrame, order_col: str, out_col: str = "row_number", star
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tagged = (df.repartitionByRange(n_parts, order_col).sortWithinPartitions(order_col)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = materialize(tagged, "row-numbers")
     # One row per partition: bounded by the partition count, not by the data.
     sizes = sorted((r["_part"], r["n"], r["first"]) for r in tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect())

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root, new_work_dir
+from tessera.session import materialize, new_work_dir
+
+__all__ = ["REPORT_DECIMALS", "materialize", "output_folder", "rounded"]
 
 # Averages, distances and scores are reported to six decimal places.
 REPORT_DECIMALS = 6
@@ -18,9 +20,3 @@ def rounded(col: Column | str) -> Column:
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
     return output_dir if output_dir else new_work_dir(spark, label)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

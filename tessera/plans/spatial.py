@@ -9,7 +9,7 @@ from tessera.functions.cells import DEFAULT_GRID, Grid
 from tessera.operators import hotspots, spatial
 from tessera.plans.common import materialize, output_folder, rounded
 from tessera.sources.loaded import Loaded
-from tessera.sources.sinks import write_csv
+from tessera.sources.sinks import read_csv, write_csv
 from tessera.sources.tables import read_table
 from tessera.sources.trips import stage_trips
 from tessera.sources.zones import load_zones as parse_zones
@@ -61,9 +61,8 @@ def hot_zone_counts(pickups: DataFrame, zones: DataFrame) -> DataFrame:
 def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zone counts written as headerless CSV (overwriting) and returned in order."""
     out = output_folder(spark, output_dir, "hot-zone")
-    result = materialize(hot_zone_counts(_pickups(spark, tables_dir), read_table(spark, tables_dir, "zones")))
-    write_csv(result, out)
-    return result
+    write_csv(hot_zone_counts(_pickups(spark, tables_dir), read_table(spark, tables_dir, "zones")), out)
+    return read_csv(spark, out, "rectangle STRING, num_points BIGINT").orderBy("rectangle")
 
 
 def zone_point_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,9 +154,11 @@ def hot_cells(pickups: DataFrame, k: int = 50, count_self: bool = True,
 def _hot_cell_job(spark: SparkSession, tables_dir: str, output_dir: str | None, k: int,
                   count_self: bool, label: str) -> DataFrame:
     out = output_folder(spark, output_dir, label)
-    result = materialize(hot_cells(_pickups(spark, tables_dir), k, count_self))
-    write_csv(result, out)
-    return result
+    counts = cell_counts_of(_pickups(spark, tables_dir))
+    ranked = hotspots.top_cells(hotspots.getis_ord_scores(counts, count_self=count_self), k)
+    write_csv(ranked.select("x", "y", "z"), out)
+    # The ranking is recomputed from the stored cell counts (at most one row per grid cell).
+    return ranked.select("x", "y", "z")
 
 
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
