@@ -168,7 +168,7 @@ def fragments_for_bounds(record: dict, lo_q: float, hi_q: float) -> list[int]:
     return list(range(first, min(last, n - 1) + 1))
 
 
-def layout_range_query(spark: SparkSession, layout_dir: str, lo_q: float, hi_q: float) -> DataFrame:
+def fragment_range_query(spark: SparkSession, layout_dir: str, lo_q: float, hi_q: float) -> DataFrame:
     """Rows with lo_q <= rating <= hi_q as (fragment_name, userid, movieid, rating).
 
     A range layout reads only the fragment folders that can hold the bounds.
@@ -180,6 +180,17 @@ def layout_range_query(spark: SparkSession, layout_dir: str, lo_q: float, hi_q:
             .select("fragment_name", "userid", "movieid", "rating"))
 
 
+def fragment_point_query(spark: SparkSession, layout_dir: str, value: float) -> DataFrame:
+    """Rows with rating = value; a range layout reads the single fragment owning it."""
+    return fragment_range_query(spark, layout_dir, value, value)
+
+
+def reconstruct_fragments(spark: SparkSession, layout_dir: str) -> DataFrame:
+    """Bag union of every committed fragment, the fragment columns dropped."""
+    scheme = scheme_record(spark, layout_dir)["scheme"]
+    return read_layout(spark, layout_dir).select(*COLUMNS[scheme])
+
+
 def fragment_counts(spark: SparkSession, layout_dir: str) -> DataFrame:
     """(scheme, fragment, row_count) for fragments 0 .. n-1, empty ones included."""
     record = scheme_record(spark, layout_dir)
@@ -194,7 +205,7 @@ def _bag_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def verify_layout(spark: SparkSession, layout_dir: str, source: DataFrame, n: int,
+def verify_fragments(spark: SparkSession, layout_dir: str, source: DataFrame, n: int,
                   order_col: str = "seq") -> DataFrame:
     """Audit a layout against its source rows, comparing bags.
 

@@ -33,6 +33,18 @@ def assign_cells(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     })
 
 
+def pickup_calendar(points: DataFrame, ts_col: str = "pickup_ts") -> DataFrame:
+    """Add the day of month and day of year of a timestamp column."""
+    return points.withColumns({"day_of_month": F.dayofmonth(ts_col).cast("int"),
+                               "day_of_year": F.dayofyear(ts_col).cast("int")})
+
+
+def neighbour_counts(cells: DataFrame, grid: Grid = DEFAULT_GRID, count_self: bool = False) -> DataFrame:
+    """Add ``neighbours``: grid cells in the 3x3x3 block of (x, y, z), the cell
+    itself included only with ``count_self``."""
+    return cells.withColumn("neighbours", grid.block_size(F.col("x"), F.col("y"), F.col("z"), count_self))
+
+
 def clip_to_grid(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Keep rows whose cell lies inside the grid (tested on cell indices)."""
     return cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))

@@ -188,6 +188,11 @@ def cast_to_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in MOVIE_SCHEMA[table]])
 
 
+def movie_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven tables cast to their declared column types, in declared order."""
+    return {name: cast_to_schema(tables[name], name) for name in TABLE_ORDER}
+
+
 def schema_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Apply every declared constraint: returns (loaded tables, rejected rows with ``rule``).
 

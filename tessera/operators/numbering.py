@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root, materialize
 
 
-def number_rows(df: DataFrame, order_col: str, out_col: str = "row_number", start: int = 1,
+def number_rows(df: DataFrame, order_col: str | list[str], out_col: str = "row_number", start: int = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = start, start + 1, ... following ascending ``order_col``.
 
-    ``order_col`` must be unique, so the numbering is deterministic. The tagged
+    ``order_col`` (one column or a list) must be unique, so the numbering is
+    deterministic. The tagged
     table is written to the shared work folder before its partition sizes are
     counted, so a retried task cannot shift positions between the two passes.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tagged = (df.repartitionByRange(n_parts, order_col).sortWithinPartitions(order_col)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    tagged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     tagged = materialize(tagged, "row-numbers")

@@ -83,7 +83,7 @@ def _query_both(spark: SparkSession, tables_dir: str, lo: float, hi: float, n: i
     out = output_folder(spark, output_dir, label)
     dirs = build_layouts(spark, tables_dir, n, f"{out}/layouts")
     result = reduce(DataFrame.unionByName,
-                    [FR.layout_range_query(spark, d, lo, hi) for d in dirs.values()])
+                    [FR.fragment_range_query(spark, d, lo, hi) for d in dirs.values()])
     write_delimited(result, f"{out}/lines", ",")
     return result
 
@@ -110,13 +110,13 @@ def verify_fragments(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
     dirs = build_layouts(spark, tables_dir, n)
     source = parsed_ratings(spark, tables_dir)
     return reduce(DataFrame.unionByName,
-                  [FR.verify_layout(spark, d, source, n) for d in dirs.values()])
+                  [FR.verify_fragments(spark, d, source, n) for d in dirs.values()])
 
 
 def reconstruct_fragments(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Bag union of every range fragment, the fragment number dropped."""
     dirs = build_layouts(spark, tables_dir, n, schemes=(FR.RANGE,))
-    return FR.read_layout(spark, dirs[FR.RANGE]).select("userid", "movieid", "rating", "timestamp")
+    return FR.reconstruct_fragments(spark, dirs[FR.RANGE])
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).

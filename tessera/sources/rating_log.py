@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_decimal, parse_long
+from tessera.operators.numbering import number_rows
 from tessera.sources.loaded import Loaded, stage
 
 RATING_COLUMNS = ("seq", "userid", "movieid", "rating", "timestamp")
@@ -51,3 +52,22 @@ def stage_rating_log(log: DataFrame, out_dir: str) -> Loaded:
     """Parse once and write typed ratings plus the bad lines under ``out_dir``."""
     staged = stage(parse_rating_lines(log), out_dir, [*RATING_COLUMNS, "line"], LOG_SCHEMA, ["seq", "line"])
     return Loaded(staged.rows.drop("line"), staged.quarantine)
+
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read rating-log text files as (seq, line), seq numbering lines in file order.
+
+    File order is the file path, then the block within the file, then the
+    position at which the scan met the line; the numbering is gap-free and done
+    without gathering the lines in one task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
+    numbered = number_rows(lines, ["_file", "_block", "_pos"], "seq")
+    return numbered.select("seq", "line")
+
+
+def load_ratings(spark: SparkSession, path: str) -> Loaded:
+    """Parse a ``userid::movieid::rating::timestamp`` text log into typed rows."""
+    return load_rating_log(read_log_lines(spark, path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_number_list, parse_timestamp_ntz, strip_parentheses
@@ -59,3 +59,19 @@ def stage_trips(trips: DataFrame, out_dir: str) -> Loaded:
     """
     return stage(parse_pickups(trips), out_dir, ["trip_id", "pickup_ts", "lon", "lat"], PICKUP_SCHEMA,
                  ["trip_id"])
+
+
+def parse_points(df: DataFrame, col: str = "pickup_point") -> DataFrame:
+    """Add ``lon`` and ``lat`` parsed from ``(lon,lat)`` text (NULL when malformed)."""
+    lon, lat = parse_number_list(strip_parentheses(F.col(col)), 2)
+    return df.withColumns({"lon": lon, "lat": lat})
+
+
+def read_trip_file(spark: SparkSession, path: str, sep: str = ";", time_field: int = 1,
+                   point_field: int = 5) -> DataFrame:
+    """Read headerless delimited trip records as text; keep the pickup time and
+    point fields and give each record a unique ``trip_id``."""
+    raw = spark.read.option("sep", sep).option("header", "false").csv(path)
+    return raw.select(F.monotonically_increasing_id().alias("trip_id"),
+                      F.col(f"_c{time_field}").alias("pickup_time"),
+                      F.col(f"_c{point_field}").alias("pickup_point"))

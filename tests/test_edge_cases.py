@@ -111,8 +111,8 @@ def test_fragment_query_reads_both_layouts(spark, workdir):
     rows = _log_rows(spark, [1, 2, 3])
     FR.range_fragment(rows.drop("seq"), f"{workdir}/r", 5)
     FR.round_robin_fragment(rows, f"{workdir}/b", 5)
-    hits = (FR.layout_range_query(spark, f"{workdir}/r", 2, 2).collect()
-            + FR.layout_range_query(spark, f"{workdir}/b", 2, 2).collect())
+    hits = (FR.fragment_range_query(spark, f"{workdir}/r", 2, 2).collect()
+            + FR.fragment_range_query(spark, f"{workdir}/b", 2, 2).collect())
     assert sorted(r.fragment_name for r in hits) == ["range_part1", "rrobin_part1"]
     record = FR.scheme_record(spark, f"{workdir}/r")
     assert FR.fragments_for_bounds(record, 0, 0) == [0]

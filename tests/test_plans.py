@@ -31,7 +31,7 @@ def test_range_query_reads_only_candidate_fragments(spark, workdir):
     rows = spark.createDataFrame([(1, i, float(r), 0) for i, r in enumerate([0.5, 1.5, 2.5, 3.5, 4.5, 5.0])],
                                  "userid BIGINT, movieid BIGINT, rating DOUBLE, timestamp BIGINT")
     FR.range_fragment(rows, f"{workdir}/r", 5)
-    query = FR.layout_range_query(spark, f"{workdir}/r", 1.5, 2.5)
+    query = FR.fragment_range_query(spark, f"{workdir}/r", 1.5, 2.5)
     assert len(query.collect()) == 2
     scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
     # One file per fragment was written; only fragments 1 and 2 can hold [1.5, 2.5].
