@@ -178,8 +178,8 @@ def user_genre_profile(users: DataFrame, genres: DataFrame, hasagenre: DataFrame
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value (NULL included) and their share of the table."""
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("row_count"))
-    total = F.sum("row_count").over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("share", F.col("row_count") / total)
+    total = ratings.count()
+    return counts.withColumn("share", F.col("row_count") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
 def normalized_tag(content: Column) -> Column:

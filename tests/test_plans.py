@@ -55,3 +55,8 @@ def test_neighbour_sums_form_no_cell_pairs(spark, sf0001):
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(movies.top_movies_per_genre(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_nearest_per_category_limits_before_the_shuffle(spark, sf0001):
+    from tessera.plans import search
+    assert "WindowGroupLimit" in _plan(search.nearest_businesses(spark, sf0001))
