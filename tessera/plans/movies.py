@@ -263,3 +263,10 @@ top AS (SELECT movieid, tag FROM (SELECT movieid, tag, ROW_NUMBER() OVER (
 SELECT pm.movieid, m.title, pm.tag_uses, pm.distinct_tags, top.tag AS top_tag
 FROM pm JOIN top ON pm.movieid = top.movieid JOIN movies m ON pm.movieid = m.movieid
 """
+
+SAVE_QUERY_RESULTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'query{i}' AS table_name, (SELECT COUNT(*) FROM ({sql})) AS row_count"
+    for i, sql in enumerate((MOVIES_PER_GENRE_SQL, AVG_RATING_PER_GENRE_SQL, FREQUENTLY_RATED_MOVIES_SQL,
+                             MOVIES_IN_GENRE_SQL, AVG_RATING_PER_MOVIE_SQL, AVG_RATING_IN_GENRE_SQL,
+                             AVG_RATING_BOTH_GENRES_SQL, AVG_RATING_GENRE_EXCEPT_SQL, USER_RATINGS_SQL),
+                            start=1))

@@ -22,6 +22,16 @@ def staged_trips(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return stage_trips(read_table(spark, tables_dir, "trips"), out)
 
 
+def staged_dropoffs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> Loaded:
+    """Drop-off time and point parsed by the same rules as pickups, staged once.
+
+    The typed columns keep the names ``pickup_ts``, ``lon`` and ``lat`` so the
+    hot-spot operators apply unchanged.
+    """
+    out = output_folder(spark, output_dir, "dropoffs")
+    return stage_trips(read_table(spark, tables_dir, "trips"), out, "dropoff_time", "dropoff_point")
+
+
 def _pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_trips(spark, tables_dir).rows
 
@@ -79,6 +89,13 @@ def zone_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("rectangle", "pickup_date", "num_points")
 
 
+def zone_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per zone string and hour of day (0-23), all dates together."""
+    points = _pickups(spark, tables_dir).withColumn("hour", F.hour("pickup_ts").cast("int"))
+    counts = spatial.zone_counts(points, _zones(spark, tables_dir), extra_keys=("hour",))
+    return counts.select("rectangle", "hour", "num_points")
+
+
 def duplicate_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone lines listed more than once, compared exactly as written."""
     zones = read_table(spark, tables_dir, "zones")
@@ -145,6 +162,12 @@ def hot_cell_scores_w26(spark: SparkSession, tables_dir: str, grid: Grid = DEFAU
     return scores.select("x", "y", "z", "point_count", rounded("score").alias("score"))
 
 
+def dropoff_hot_cell_scores(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Gi* score per occupied cell of drop-offs (cell itself in its neighbourhood)."""
+    scores = cell_scores(staged_dropoffs(spark, tables_dir).rows, True, grid)
+    return scores.select("x", "y", "z", "point_count", rounded("score").alias("score"))
+
+
 def hot_cells(pickups: DataFrame, k: int = 50, count_self: bool = True,
               grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The k best cells (x, y, z) in rank order."""
@@ -270,11 +293,12 @@ _POINT_PATTERN = r"^\s*(" + _NUMBER + r")\s*,\s*(" + _NUMBER + r")\s*$"
 _ZONE_PATTERN = r"^" + r",".join([r"\s*(" + _NUMBER + r")\s*"] * 4) + r"$"
 _TIME_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\s*$"
 
-_PARSED_TRIPS = f"""
+def _parsed_trips_sql(time_col: str = "pickup_time", point_col: str = "pickup_point") -> str:
+    return f"""
 raw AS (
-  SELECT trip_id, pickup_time, pickup_point,
-         try_strptime(NULLIF(regexp_extract(pickup_time, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS ts,
-         replace(replace(pickup_point, '(', ''), ')', '') AS p
+  SELECT trip_id, {time_col} AS pickup_time, {point_col} AS pickup_point,
+         try_strptime(NULLIF(regexp_extract({time_col}, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS ts,
+         replace(replace({point_col}, '(', ''), ')', '') AS p
   FROM trips),
 parsed AS (
   SELECT trip_id, pickup_time, pickup_point, ts AS pickup_ts,
@@ -284,6 +308,9 @@ parsed AS (
 pickups AS (SELECT trip_id, pickup_ts, lon, lat FROM parsed
             WHERE pickup_ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL)"""
 
+
+_PARSED_TRIPS = _parsed_trips_sql()
+
 _ZONE_BOUNDS = f"""
 zparsed AS (
   SELECT rectangle,
@@ -343,6 +370,9 @@ SELECT rectangle, trip_id, lon, lat FROM pairs"""
 ZONE_DAILY_COUNTS_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}
 SELECT rectangle, CAST(pickup_ts AS DATE) AS pickup_date, COUNT(*) AS num_points FROM pairs GROUP BY 1, 2"""
 
+ZONE_HOURLY_PROFILE_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}
+SELECT rectangle, CAST(hour(pickup_ts) AS INTEGER) AS hour, COUNT(*) AS num_points FROM pairs GROUP BY 1, 2"""
+
 DUPLICATE_ZONE_REPORT_SQL = """
 SELECT rectangle, COUNT(*) AS copies FROM zones WHERE rectangle IS NOT NULL
 GROUP BY rectangle HAVING COUNT(*) > 1"""
@@ -365,6 +395,10 @@ SELECT x, y, z, point_count, ROUND(score, 6) AS score FROM scores"""
 HOT_CELL_SCORES_W26_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}, {_scores_sql(0)}
 SELECT x, y, z, point_count, ROUND(score, 6) AS score FROM scores"""
 
+DROPOFF_HOT_CELL_SCORES_SQL = f"""WITH {_parsed_trips_sql("dropoff_time", "dropoff_point")}, {_CELLS},
+{_scores_sql(1)}
+SELECT x, y, z, point_count, ROUND(score, 6) AS score FROM scores"""
+
 HOT_CELL_ANALYSIS_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS}, {_scores_sql(1)}
 SELECT x, y, z FROM scores ORDER BY score DESC NULLS LAST, x, y, z LIMIT 50"""
 

@@ -51,13 +51,14 @@ def pickups(trips: DataFrame) -> DataFrame:
 PICKUP_SCHEMA = "trip_id BIGINT, pickup_ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE"
 
 
-def stage_trips(trips: DataFrame, out_dir: str) -> Loaded:
+def stage_trips(trips: DataFrame, out_dir: str, time_col: str = "pickup_time",
+                point_col: str = "pickup_point") -> Loaded:
     """Parse once and write typed pickups plus the quarantine under ``out_dir``.
 
     Use this before running several operators over the same trips: they then
     read four typed columns instead of re-parsing the raw text.
     """
-    return stage(parse_pickups(trips), out_dir, ["trip_id", "pickup_ts", "lon", "lat"], PICKUP_SCHEMA,
+    return stage(parse_pickups(trips, time_col, point_col), out_dir, ["trip_id", "pickup_ts", "lon", "lat"], PICKUP_SCHEMA,
                  ["trip_id"])
 
 
