@@ -1,16 +1,5 @@
-"""Bounded size checks that guard every explicit broadcast."""
+"""Bounds that guard explicit broadcasts."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-# Upper bound on rows of a side that may be broadcast to every executor.
+# Upper bound on rows of a side that may be broadcast to every executor; a side
+# is broadcast only after a capped count shows it is at most this large.
 DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows

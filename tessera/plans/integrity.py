@@ -4,7 +4,6 @@ seven raw movie tables of a data folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import integrity as I
 from tessera.plans.common import output_folder
