@@ -83,47 +83,62 @@ def start_round_robin_fragments(log_stream: DataFrame, layout_dir: str, checkpoi
 
 
 # Trips ---------------------------------------------------------------------
+#
+# Running totals live in the streaming state store (a stateful aggregation with
+# no watermark, since late records must still count). In ``update`` mode each
+# micro-batch emits the new totals of the keys it touched, and the sink replaces
+# those keys in a versioned table, once per batch id.
 
-def _sum_merge(keys: list[str], values: list[str]):
+
+def _replace_merge(keys: list[str]):
+    """A merge that replaces the rows of the keys present in the batch."""
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.select(*keys, *values).unionByName(batch.select(*keys, *values))
-        return both.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+        kept = current.join(batch.select(*keys), keys, "left_anti")
+        return kept.unionByName(batch.select(*current.columns))
     return merge
 
 
+def _start_totals(totals: DataFrame, store_dir: str, keys: list[str], schema: str, checkpoint_dir: str,
+                  trigger: dict | None, after=None) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        versioned.merge_version(batch, store_dir, _batch_id(batch_id), schema, _replace_merge(keys))
+        if after is not None:
+            after(batch_id)
+    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(handle).trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
+
+
+def _valid_pickups(trip_stream: DataFrame) -> DataFrame:
+    return load_trips(trip_stream).rows
+
+
 def start_zone_counts(trip_stream: DataFrame, zones: DataFrame, store_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Add each batch's pickups-per-zone to the stored count table."""
-    zone_rows = load_zones(zones).rows
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = spatial.zone_counts(load_trips(batch).rows, zone_rows)
-        versioned.merge_version(counts, store_dir, _batch_id(batch_id), ZONE_COUNT_SCHEMA,
-                                _sum_merge(["rectangle"], ["num_points"]))
-    return _start(trip_stream, checkpoint_dir, handle, trigger)
+    """Running pickups per zone string; the stored table holds the current totals."""
+    pairs = spatial.points_in_zones(_valid_pickups(trip_stream).select("lon", "lat"), load_zones(zones).rows)
+    totals = pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("num_points"))
+    return _start_totals(totals, store_dir, ["rectangle"], ZONE_COUNT_SCHEMA, checkpoint_dir, trigger)
 
 
-def _merge_cell_counts(batch: DataFrame, store_dir: str, batch_id: int, grid: Grid) -> None:
-    counts = hotspots.cell_counts(load_trips(batch).rows, grid)
-    versioned.merge_version(counts, store_dir, _batch_id(batch_id), CELL_COUNT_SCHEMA,
-                            _sum_merge(list(hotspots.CELL_KEY), ["point_count"]))
+def _cell_totals(trip_stream: DataFrame, grid: Grid) -> DataFrame:
+    return hotspots.cell_counts(_valid_pickups(trip_stream), grid)
 
 
 def start_cell_counts(trip_stream: DataFrame, store_dir: str, checkpoint_dir: str,
                       grid: Grid = DEFAULT_GRID, trigger: dict | None = None) -> StreamingQuery:
-    """Add each batch's in-grid pickups per cell to the stored count table (no lateness cut-off)."""
-    return _start(trip_stream, checkpoint_dir,
-                  lambda batch, batch_id: _merge_cell_counts(batch, store_dir, batch_id, grid), trigger)
+    """Running in-grid pickups per cell (no lateness cut-off)."""
+    return _start_totals(_cell_totals(trip_stream, grid), store_dir, list(hotspots.CELL_KEY),
+                         CELL_COUNT_SCHEMA, checkpoint_dir, trigger)
 
 
 def start_hot_cells(trip_stream: DataFrame, counts_dir: str, published_dir: str, checkpoint_dir: str,
                     k: int = 50, grid: Grid = DEFAULT_GRID, trigger: dict | None = None) -> StreamingQuery:
-    """After each batch, merge its cell counts and republish the k hottest cells
-    over everything received so far."""
+    """Keep running cell counts and, after each batch, republish the k hottest
+    cells over everything received so far, computed from the stored counts."""
     spark = trip_stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_cell_counts(batch, counts_dir, batch_id, grid)
+    def publish(batch_id: int) -> None:
         if versioned.is_committed(spark, published_dir, _batch_id(batch_id)):
             return
         counts = versioned.read_version(spark, counts_dir, CELL_COUNT_SCHEMA)
@@ -134,7 +149,8 @@ def start_hot_cells(trip_stream: DataFrame, counts_dir: str, published_dir: str,
                   .select(F.col("rank").cast("int"), "x", "y", "z"))
         versioned.merge_version(ranked, published_dir, _batch_id(batch_id), TOP_CELLS_SCHEMA,
                                 lambda current, new: new)
-    return _start(trip_stream, checkpoint_dir, handle, trigger)
+    return _start_totals(_cell_totals(trip_stream, grid), counts_dir, list(hotspots.CELL_KEY),
+                         CELL_COUNT_SCHEMA, checkpoint_dir, trigger, after=publish)
 
 
 def start_trip_dedupe(trip_stream: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -153,9 +169,6 @@ def start_trip_dedupe(trip_stream: DataFrame, table_dir: str, checkpoint_dir: st
 
 def start_hourly_pickups(trip_stream: DataFrame, store_dir: str, checkpoint_dir: str,
                          grid: Grid = DEFAULT_GRID, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert hourly pickup counts; late records update their hour, which never closes."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = hourly_counts(hotspots.assign_cells(load_trips(batch).rows, grid), grid)
-        versioned.merge_version(counts, store_dir, _batch_id(batch_id), HOURLY_SCHEMA,
-                                _sum_merge(["hour_start"], ["pickups", "in_grid"]))
-    return _start(trip_stream, checkpoint_dir, handle, trigger)
+    """Running pickups per clock hour; a late record updates its hour, which never closes."""
+    totals = hourly_counts(hotspots.assign_cells(_valid_pickups(trip_stream), grid), grid)
+    return _start_totals(totals, store_dir, ["hour_start"], HOURLY_SCHEMA, checkpoint_dir, trigger)
