@@ -68,10 +68,15 @@ def hot_zone_counts(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.select("rectangle", "num_points").orderBy("rectangle")
 
 
-def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Zone counts written as headerless CSV (overwriting) and returned in order."""
+def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                      pickups: DataFrame | None = None) -> DataFrame:
+    """Zone counts written as headerless CSV (overwriting) and returned in order.
+
+    ``pickups`` may pass already staged typed pickups to skip parsing the trips.
+    """
     out = output_folder(spark, output_dir, "hot-zone")
-    write_csv(hot_zone_counts(_pickups(spark, tables_dir), read_table(spark, tables_dir, "zones")), out)
+    points = pickups if pickups is not None else _pickups(spark, tables_dir)
+    write_csv(hot_zone_counts(points, read_table(spark, tables_dir, "zones")), out)
     return read_csv(spark, out, "rectangle STRING, num_points BIGINT").orderBy("rectangle")
 
 
@@ -175,9 +180,9 @@ def hot_cells(pickups: DataFrame, k: int = 50, count_self: bool = True,
 
 
 def _hot_cell_job(spark: SparkSession, tables_dir: str, output_dir: str | None, k: int,
-                  count_self: bool, label: str) -> DataFrame:
+                  count_self: bool, label: str, pickups: DataFrame | None = None) -> DataFrame:
     out = output_folder(spark, output_dir, label)
-    counts = cell_counts_of(_pickups(spark, tables_dir))
+    counts = cell_counts_of(pickups if pickups is not None else _pickups(spark, tables_dir))
     ranked = hotspots.top_cells(hotspots.getis_ord_scores(counts, count_self=count_self), k)
     write_csv(ranked.select("x", "y", "z"), out)
     # The ranking is recomputed from the stored cell counts (at most one row per grid cell).
@@ -185,9 +190,12 @@ def _hot_cell_job(spark: SparkSession, tables_dir: str, output_dir: str | None,
 
 
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      k: int = 50) -> DataFrame:
-    """The k hottest cells, written as headerless CSV (overwriting) and returned in rank order."""
-    return _hot_cell_job(spark, tables_dir, output_dir, k, True, "hot-cell")
+                      k: int = 50, pickups: DataFrame | None = None) -> DataFrame:
+    """The k hottest cells, written as headerless CSV (overwriting) and returned in rank order.
+
+    ``pickups`` may pass already staged typed pickups to skip parsing the trips.
+    """
+    return _hot_cell_job(spark, tables_dir, output_dir, k, True, "hot-cell", pickups)
 
 
 def hot_cell_analysis_w26(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -269,15 +277,18 @@ def spatial_task_batch(spark: SparkSession, tables_dir: str, output_prefix: str
         raise ValueError(f"unknown task(s): {unknown}")
     prefix = output_prefix if output_prefix else output_folder(spark, None, "spatial-batch") + "/out"
     done_dir = prefix + "_done"
+    staged = None
     rows = []
     for i, task in enumerate(tasks):
         marker = f"{done_dir}/task-{i}.json"
         record = read_json_marker(spark, marker) if path_exists(spark, marker) else None
         if record is None or record.get("task") != task:
+            # The trips are parsed once for all tasks that still have to run.
+            staged = staged if staged is not None else _pickups(spark, tables_dir)
             if task == "hotzoneanalysis":
-                result = hot_zone_analysis(spark, tables_dir, output_dir=f"{prefix}{i}")
+                result = hot_zone_analysis(spark, tables_dir, output_dir=f"{prefix}{i}", pickups=staged)
             else:
-                result = hot_cell_analysis(spark, tables_dir, output_dir=f"{prefix}{i}")
+                result = hot_cell_analysis(spark, tables_dir, output_dir=f"{prefix}{i}", pickups=staged)
             record = {"task": task, "row_count": result.count()}
             write_json_marker(spark, marker, record)
         rows.append((i, task, int(record["row_count"])))
