@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, Grid, cell_index
@@ -119,34 +119,57 @@ def top_cells(scores: DataFrame, k: int = 50) -> DataFrame:
     return scores.orderBy(F.col("score").desc_nulls_last(), "x", "y", "z").limit(k)
 
 
-def _propagate(labels: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each cell takes the smallest label of the hot cells in its 3x3x3 block."""
+# Cell ids for cluster labels: 21 bits per axis after an offset, so comparing ids
+# compares (x, y, z) lexicographically. Grid cells lie far inside these bounds.
+_ID_OFFSET = 1 << 20
+_ID_BITS = 21
+
+
+def _cell_id(x: Column, y: Column, z: Column) -> Column:
+    def part(c: Column) -> Column:
+        return (c.cast("long") + _ID_OFFSET)
+    return F.shiftleft(part(x), 2 * _ID_BITS) + F.shiftleft(part(y), _ID_BITS) + part(z)
+
+
+def _id_axis(cell_id: Column, shift: int) -> Column:
+    mask = (1 << _ID_BITS) - 1
+    return (F.shiftright(cell_id, shift).bitwiseAND(F.lit(mask)) - _ID_OFFSET).cast("int")
+
+
+def _propagate(labels: DataFrame) -> DataFrame:
+    """Each hot cell takes the smallest label among the hot cells of its 3x3x3 block.
+
+    Every cell sends its label to the 27 positions of its block; a position is a
+    hot cell exactly when its own (zero-offset) message arrives, which also
+    carries the label the cell started the round with.
+    """
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                         for dx, dy, dz in BLOCK_OFFSETS])
-    spread = (labels.select(*CELL_KEY, "label", F.explode(offsets).alias("o"))
+    own = (F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)
+    spread = (labels.select(*CELL_KEY, "label", "start", F.explode(offsets).alias("o"))
               .select((F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"),
-                      (F.col("z") + F.col("o.dz")).alias("z"), "label"))
-    return (spread.join(keys, list(CELL_KEY), "inner")
-            .groupBy(*CELL_KEY).agg(F.min("label").alias("label")))
+                      (F.col("z") + F.col("o.dz")).alias("z"), "label", F.when(own, F.col("start")).alias("start")))
+    return (spread.groupBy(*CELL_KEY).agg(F.min("label").alias("label"), F.max("start").alias("start"))
+            .where(F.col("start").isNotNull()))
 
 
 def _jump(labels: DataFrame) -> DataFrame:
     """Replace each label by the label of the cell it names, when smaller."""
-    parent = labels.select(F.struct(*CELL_KEY).alias("label"), F.col("label").alias("jump"))
+    parent = labels.select(_cell_id(F.col("x"), F.col("y"), F.col("z")).alias("label"), F.col("label").alias("jump"))
     return (labels.join(parent, "label", "left")
-            .select(*CELL_KEY, F.least("label", F.coalesce("jump", "label")).alias("label")))
+            .select(*CELL_KEY, F.least("label", F.coalesce("jump", "label")).alias("label"), "start"))
 
 
 def hot_cell_clusters(scores: DataFrame, threshold: float = 3.0, max_rounds: int = 1000) -> DataFrame:
     """Connected groups of hot cells (score >= threshold) under 26-adjacency.
 
-    Every hot cell starts labelled with itself. A round lets each cell take the
-    smallest label in its 3x3x3 block twice (one shuffle each) and then jumps
-    every label to the label of the cell it names, which shortens the distance
-    labels still have to travel. Each round is written as a table in the shared
-    work folder, with a flag telling whether the label changed; rounds repeat
-    until none did. The result labels each cell with the smallest member of its
-    cluster. Hot cells are at most one row per grid cell.
+    Every hot cell starts labelled with its own id. A round lets each cell take
+    the smallest label in its 3x3x3 block twice (one shuffle each, no join) and
+    then jumps every label to the label of the cell it names, which shortens the
+    distance labels still have to travel. Each round is written as a table in
+    the shared work folder; rounds repeat until no label changed. The result
+    labels each cell with the smallest member of its cluster. Hot cells are at
+    most one row per grid cell.
     """
     spark = scores.sparkSession
     work = new_work_dir(spark, "hot-cell-clusters")
@@ -154,20 +177,18 @@ def hot_cell_clusters(scores: DataFrame, threshold: float = 3.0, max_rounds: int
     (scores.where(F.col("score").isNotNull() & (F.col("score") >= threshold))
      .select(*CELL_KEY, "score").write.parquet(hot_path))
     hot = spark.read.parquet(hot_path)
-    keys = hot.select(*CELL_KEY)
-    labels = keys.select(*CELL_KEY, F.struct(*CELL_KEY).alias("label"))
+    labels = hot.select(*CELL_KEY, _cell_id(F.col("x"), F.col("y"), F.col("z")).alias("label"))
     for round_no in range(max_rounds):
-        updated = _jump(_propagate(_propagate(labels, keys), keys))
-        flagged = (updated.join(labels.withColumnRenamed("label", "previous"), list(CELL_KEY))
-                   .select(*CELL_KEY, "label", (F.col("label") != F.col("previous")).alias("changed")))
+        started = labels.withColumn("start", F.col("label"))
+        updated = _jump(_propagate(_propagate(started)))
         path = f"{work}/round-{round_no}"
-        flagged.write.parquet(path)
+        updated.select(*CELL_KEY, "label", (F.col("label") < F.col("start")).alias("changed")).write.parquet(path)
         written = spark.read.parquet(path)
         labels = written.select(*CELL_KEY, "label")
         if written.where("changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (hot.join(labels, list(CELL_KEY)).join(sizes, "label")
-            .select(*CELL_KEY, "score", F.col("label.x").alias("cluster_x"),
-                    F.col("label.y").alias("cluster_y"), F.col("label.z").alias("cluster_z"),
-                    "cluster_size"))
+            .select(*CELL_KEY, "score", _id_axis(F.col("label"), 2 * _ID_BITS).alias("cluster_x"),
+                    _id_axis(F.col("label"), _ID_BITS).alias("cluster_y"),
+                    _id_axis(F.col("label"), 0).alias("cluster_z"), "cluster_size"))
