@@ -58,21 +58,17 @@ def parse_number_list(col: Column, count: int) -> list[Column]:
 
 
 TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# (start, length) of year, month, day, hour, minute and second in the layout.
-TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
 
 def parse_timestamp_ntz(col: Column, space: str = TEXT_SPACE) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` on a 24-hour clock, surrounding white space allowed,
     as a timestamp without time zone. Impossible dates and times give NULL.
 
-    ``try_make_timestamp_ntz`` validates the calendar; seconds are limited to
-    00-59 first because it would roll 60 over into the next minute.
+    The anchored pattern admits only this exact layout; the cast then checks the
+    calendar and clock (February 30th, hour 24 or second 60 give NULL).
     """
     text = trimmed(col, space)
-    parts = [F.substring(text, start, length).cast("int") for start, length in TIMESTAMP_FIELDS]
-    ok = text.rlike(TIMESTAMP_LAYOUT) & (parts[5] < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(*parts))
+    return F.when(text.rlike(TIMESTAMP_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
 def strip_parentheses(col: Column) -> Column:
