@@ -193,12 +193,14 @@ def movie_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: cast_to_schema(tables[name], name) for name in TABLE_ORDER}
 
 
-def schema_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+def schema_load(tables: dict[str, DataFrame], keep=None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Apply every declared constraint: returns (loaded tables, rejected rows with ``rule``).
 
     Order: NOT NULL; unique keys (every row of a repeated key is rejected);
     the rating domain; one surviving row per ratings key (latest wins); then
-    foreign keys against the surviving parents.
+    foreign keys against the surviving parents. ``keep``, when given, stores
+    each table's surviving rows before the foreign-key step (for example as a
+    written table), so the parents are computed once for all their children.
     """
     loaded: dict[str, DataFrame] = {}
     rejected: dict[str, list[DataFrame]] = {t: [] for t in TABLE_ORDER}
@@ -222,7 +224,7 @@ def schema_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dic
             kept = latest_per_key(df).select(*cols)
             rejected[table].append(df.exceptAll(kept).withColumn("rule", F.lit("primary_key")))
             df = kept
-        stage[table] = df
+        stage[table] = keep(df) if keep is not None else df
     for table in TABLE_ORDER:
         df = stage[table]
         if any(fk[0] == table for fk in FOREIGN_KEYS):

@@ -3,6 +3,7 @@ seven raw movie tables of a data folder."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import integrity as I
@@ -73,10 +74,19 @@ def movie_schema_load(spark: SparkSession, tables_dir: str, output_dir: str | No
     if existing:
         raise ValueError(f"loaded tables already exist: {existing}")
     tables = read_tables(spark, tables_dir)
-    loaded, rejected = I.schema_load(tables)
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        # Surviving rows feed the loaded table, the quarantine and the children's
+        # key checks; they are computed once and recomputed only if lost.
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+    loaded, rejected = I.schema_load(tables, keep=keep)
     _write_tables(loaded, out, mode="errorifexists")
     for name in I.TABLE_ORDER:
         rejected[name].write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+    for df in kept:
+        df.unpersist()
     rows = [(name, before, after, before - after) for name, before, after in _row_counts(spark, tables, out)]
     return spark.createDataFrame(rows, "table_name STRING, rows_in BIGINT, rows_loaded BIGINT, "
                                        "rows_rejected BIGINT")
