@@ -17,24 +17,28 @@ ZONE_COUNT_SCHEMA = "rectangle STRING, num_points BIGINT"
 LOG_SCHEMA = "seq BIGINT, userid BIGINT, movieid BIGINT, rating DOUBLE, timestamp BIGINT"
 
 
-def _latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return latest_per_key(current.unionByName(batch)).select("userid", "movieid", "rating", "timestamp")
+def _latest(rows: DataFrame, group_keys: list[str]) -> DataFrame:
+    """The latest row per group (greatest timestamp, then greatest rating)."""
+    return latest_per_key(rows, tuple(group_keys))
 
 
-def upsert_ratings(batch: DataFrame, store_dir: str, batch_id: str) -> bool:
+def upsert_ratings(batch: DataFrame, store_dir: str, batch_id: str, buckets: int = 64) -> bool:
     """Merge a ratings batch into the stored keyed table: per (userid, movieid) the
     row with the greatest timestamp wins, then the greatest rating (NULL lowest).
 
-    Rows without a movie id are skipped. Returns False when the batch was
-    already merged; merging is order-free, so batches may arrive in any order.
+    The table is hash-bucketed on the key, so a batch rewrites only the buckets
+    it touches. Rows without a movie id are skipped. Returns False when the
+    batch was already merged; merging is order-free, so batches may arrive in
+    any order.
     """
     rows = (batch.where(F.col("movieid").isNotNull())
             .select("userid", "movieid", F.col("rating").cast("decimal(38,18)"), "timestamp"))
-    return versioned.merge_version(rows, store_dir, batch_id, RATINGS_SCHEMA, _latest)
+    return versioned.merge_bucketed(rows, store_dir, batch_id, RATINGS_SCHEMA, ["userid", "movieid"],
+                                    _latest, buckets)
 
 
 def read_ratings_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    return versioned.read_version(spark, store_dir, RATINGS_SCHEMA)
+    return versioned.read_bucketed(spark, store_dir, RATINGS_SCHEMA)
 
 
 def merge_zone_counts(batch_counts: DataFrame, store_dir: str, batch_id: str) -> bool:

@@ -75,3 +75,58 @@ def sum_by_key(keys: list[str], value: str):
         both = current.select(*keys, value).unionByName(batch.select(*keys, value))
         return both.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
     return merge
+
+
+BUCKET = "_bucket"
+
+
+def _bucket_of(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def read_bucketed(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The newest committed version of a bucketed table (empty when none)."""
+    latest = latest_version(spark, table_dir)
+    if latest is None or not latest["buckets"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*latest["buckets"].values())
+
+
+def merge_bucketed(batch: DataFrame, table_dir: str, batch_id: str, schema: str, keys: list[str],
+                   reduce, buckets: int = 64) -> bool:
+    """Merge ``batch`` into a table hash-bucketed on ``keys``, once per ``batch_id``.
+
+    Only the buckets the batch touches are read, merged and rewritten; the new
+    version's manifest points the other buckets at their existing folders.
+    ``reduce(rows, group_keys)`` returns one row per group; it is called with the
+    bucket prepended to ``keys``, on rows already partitioned by bucket, so the
+    grouping needs no further shuffle and each bucket is written as one file set.
+    """
+    spark = batch.sparkSession
+    if is_committed(spark, table_dir, batch_id):
+        return False
+    latest = latest_version(spark, table_dir)
+    if latest is not None and int(latest.get("bucket_count", buckets)) != buckets:
+        raise ValueError(f"{table_dir} uses {latest['bucket_count']} buckets")
+    manifest = dict(latest["buckets"]) if latest is not None else {}
+    version = 0 if latest is None else int(latest["version"]) + 1
+    tagged = batch.withColumn(BUCKET, _bucket_of(keys, buckets))
+    # At most ``buckets`` small integers come back.
+    touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+    if not touched:
+        record_commit(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
+                                                    "buckets": manifest})
+        return True
+    current_paths = [manifest[str(b)] for b in touched if str(b) in manifest]
+    rows = tagged
+    if current_paths:
+        current = spark.read.schema(schema).parquet(*current_paths).withColumn(BUCKET, _bucket_of(keys, buckets))
+        rows = current.unionByName(tagged)
+    merged = reduce(rows.repartition(len(touched), BUCKET), [BUCKET, *keys])
+    path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
+    merged.write.partitionBy(BUCKET).parquet(path)
+    for b in touched:
+        manifest[str(b)] = f"{path}/{BUCKET}={b}"
+    record_commit(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
+                                                "buckets": manifest})
+    return True
