@@ -200,13 +200,31 @@ def ratings_by_year(ratings: DataFrame) -> DataFrame:
 
     The year comes from the day number, so it does not depend on the session time zone.
     """
-    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
-    return ratings.groupBy(year.cast("int").alias("year")).agg(
+    return ratings.groupBy(utc_year(F.col("timestamp")).alias("year")).agg(
         F.count(F.lit(1)).alias("rating_rows"), F.countDistinct("userid").alias("raters"),
         F.countDistinct("movieid").alias("rated_movies"),
         _mean(F.sum("rating"), F.count("rating")).alias("avg_rating"))
 
 
+def utc_year(epoch_seconds: Column) -> Column:
+    """UTC calendar year of epoch seconds, independent of the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))).cast("int")
+
+
+def rating_drift_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC year: valid ratings, their mean and the change of the mean
+    since the movie's previous year with ratings (NULL for its first year).
+
+    The per-movie window holds one row per year, so no movie's ratings meet in
+    one task; they are reduced per (movie, year) first.
+    """
+    valid = ratings.where(F.col("movieid").isNotNull() & (F.col("rating") > 0) & (F.col("rating") <= 5))
+    yearly = (valid.groupBy("movieid", utc_year(F.col("timestamp")).alias("year"))
+              .agg(F.count(F.lit(1)).alias("rating_rows"), _mean(F.sum("rating"), F.count("rating")).alias("avg_rating")))
+    previous = F.lag("avg_rating").over(Window.partitionBy("movieid").orderBy("year"))
+    return yearly.withColumn("drift", F.col("avg_rating") - previous)
+
+
 def movie_tag_summary(tags: DataFrame, taginfo: DataFrame, movies: DataFrame) -> DataFrame:
     """Per tagged movie: tag uses, distinct normalised tags and its most used tag
     (ties to the smallest text)."""

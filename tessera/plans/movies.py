@@ -93,6 +93,12 @@ def ratings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.withColumn("avg_rating", rounded("avg_rating"))
 
 
+def rating_drift_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = M.rating_drift_per_movie(read_table(spark, tables_dir, "ratings"))
+    return df.select("movieid", "year", "rating_rows", rounded("avg_rating").alias("avg_rating"),
+                     rounded("drift").alias("drift"))
+
+
 def movie_tag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.movie_tag_summary(*_t(spark, tables_dir, "tags", "taginfo", "movies"))
 
@@ -252,6 +258,15 @@ SELECT year(epoch_ms(timestamp * 1000))::INTEGER AS year, COUNT(*) AS rating_row
 FROM ratings GROUP BY 1
 """
 
+RATING_DRIFT_PER_MOVIE_SQL = """
+WITH y AS (SELECT movieid, year(epoch_ms(timestamp * 1000))::INTEGER AS year, COUNT(*) AS rating_rows,
+                  AVG(rating)::DOUBLE AS avg_rating
+           FROM ratings WHERE movieid IS NOT NULL AND rating > 0 AND rating <= 5 GROUP BY 1, 2)
+SELECT movieid, year, rating_rows, ROUND(avg_rating, 6) AS avg_rating,
+       ROUND(avg_rating - LAG(avg_rating) OVER (PARTITION BY movieid ORDER BY year), 6) AS drift
+FROM y
+"""
+
 MOVIE_TAG_SUMMARY_SQL = """
 WITH j AS (SELECT t.movieid, lower(trim(ti.content)) AS tag FROM tags t
            JOIN movies m ON t.movieid = m.movieid JOIN taginfo ti ON t.tagid = ti.tagid),

@@ -101,6 +101,23 @@ def zone_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("rectangle", "hour", "num_points")
 
 
+def zone_fare_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per mile of the pickups inside each zone.
+
+    Over (zone row, valid pickup row) pairs with a positive fare and distance:
+    trips is the number of pairs and fare_per_mile is total fare over total
+    miles; resent records count again, as in the zone counts.
+    """
+    staged = stage_trips(read_table(spark, tables_dir, "trips"), output_folder(spark, None, "fares"),
+                         extra=("fare_amount", "trip_distance")).rows
+    paid = staged.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0))
+    pairs = spatial.points_in_zones(paid.select("lon", "lat", "fare_amount", "trip_distance"),
+                                    _zones(spark, tables_dir))
+    return (pairs.groupBy("rectangle")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 rounded(F.sum("fare_amount") / F.sum("trip_distance")).alias("fare_per_mile")))
+
+
 def duplicate_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone lines listed more than once, compared exactly as written."""
     zones = read_table(spark, tables_dir, "zones")
@@ -304,19 +321,21 @@ _POINT_PATTERN = r"^\s*(" + _NUMBER + r")\s*,\s*(" + _NUMBER + r")\s*$"
 _ZONE_PATTERN = r"^" + r",".join([r"\s*(" + _NUMBER + r")\s*"] * 4) + r"$"
 _TIME_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\s*$"
 
-def _parsed_trips_sql(time_col: str = "pickup_time", point_col: str = "pickup_point") -> str:
+def _parsed_trips_sql(time_col: str = "pickup_time", point_col: str = "pickup_point",
+                      extra: tuple[str, ...] = ()) -> str:
+    carried = "".join(f", {c}" for c in extra)
     return f"""
 raw AS (
-  SELECT trip_id, {time_col} AS pickup_time, {point_col} AS pickup_point,
+  SELECT trip_id, {time_col} AS pickup_time, {point_col} AS pickup_point{carried},
          try_strptime(NULLIF(regexp_extract({time_col}, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS ts,
          replace(replace({point_col}, '(', ''), ')', '') AS p
   FROM trips),
 parsed AS (
-  SELECT trip_id, pickup_time, pickup_point, ts AS pickup_ts,
+  SELECT trip_id, pickup_time, pickup_point{carried}, ts AS pickup_ts,
          CASE WHEN regexp_full_match(p, '{_POINT_PATTERN}') THEN CAST(regexp_extract(p, '{_POINT_PATTERN}', 1) AS DOUBLE) END AS lon,
          CASE WHEN regexp_full_match(p, '{_POINT_PATTERN}') THEN CAST(regexp_extract(p, '{_POINT_PATTERN}', 2) AS DOUBLE) END AS lat
   FROM raw),
-pickups AS (SELECT trip_id, pickup_ts, lon, lat FROM parsed
+pickups AS (SELECT trip_id, pickup_ts, lon, lat{carried} FROM parsed
             WHERE pickup_ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL)"""
 
 
@@ -384,6 +403,12 @@ SELECT rectangle, CAST(pickup_ts AS DATE) AS pickup_date, COUNT(*) AS num_points
 ZONE_HOURLY_PROFILE_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}
 SELECT rectangle, CAST(hour(pickup_ts) AS INTEGER) AS hour, COUNT(*) AS num_points FROM pairs GROUP BY 1, 2"""
 
+ZONE_FARE_PER_MILE_SQL = f"""WITH {_parsed_trips_sql(extra=("fare_amount", "trip_distance"))}, {_ZONE_BOUNDS}
+SELECT z.rectangle, COUNT(*) AS trips, ROUND(SUM(p.fare_amount) / SUM(p.trip_distance), 6) AS fare_per_mile
+FROM zb z JOIN pickups p ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
+WHERE p.fare_amount > 0 AND p.trip_distance > 0
+GROUP BY z.rectangle"""
+
 DUPLICATE_ZONE_REPORT_SQL = """
 SELECT rectangle, COUNT(*) AS copies FROM zones WHERE rectangle IS NOT NULL
 GROUP BY rectangle HAVING COUNT(*) > 1"""

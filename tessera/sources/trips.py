@@ -52,14 +52,17 @@ PICKUP_SCHEMA = "trip_id BIGINT, pickup_ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE
 
 
 def stage_trips(trips: DataFrame, out_dir: str, time_col: str = "pickup_time",
-                point_col: str = "pickup_point") -> Loaded:
+                point_col: str = "pickup_point", extra: tuple[str, ...] = ()) -> Loaded:
     """Parse once and write typed pickups plus the quarantine under ``out_dir``.
 
     Use this before running several operators over the same trips: they then
-    read four typed columns instead of re-parsing the raw text.
+    read four typed columns instead of re-parsing the raw text. ``extra`` names
+    raw columns to carry along unchanged (for example fares).
     """
-    return stage(parse_pickups(trips, time_col, point_col), out_dir, ["trip_id", "pickup_ts", "lon", "lat"], PICKUP_SCHEMA,
-                 ["trip_id"])
+    schema = ", ".join([PICKUP_SCHEMA] + [f"{f.name} {f.dataType.simpleString()}"
+                                          for f in trips.schema.fields if f.name in extra])
+    return stage(parse_pickups(trips, time_col, point_col), out_dir,
+                 ["trip_id", "pickup_ts", "lon", "lat", *extra], schema, ["trip_id"])
 
 
 def parse_points(df: DataFrame, col: str = "pickup_point") -> DataFrame:
