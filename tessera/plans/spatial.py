@@ -149,7 +149,7 @@ def trip_cells(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID)
 
 
 def cell_counts_of(pickups: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Checkpointed per-cell pickup counts (at most one row per grid cell)."""
+    """Per-cell pickup counts written once to the shared work folder (at most one row per grid cell)."""
     return materialize(hotspots.cell_counts(pickups, grid))
 
 

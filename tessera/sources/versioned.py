@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.storage import committed_ids, is_committed, record_commit
+from tessera.storage import (committed_ids, is_committed, list_children, read_json_marker, record_commit,
+                             write_json_marker)
 
 
 def append_committed(df: DataFrame, table_dir: str, commit_id: str) -> bool:
@@ -37,9 +38,28 @@ def read_committed(spark: SparkSession, table_dir: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(*paths)
 
 
+VERSIONS = "_versions"
+
+
+def _version_names(spark: SparkSession, table_dir: str) -> list[str]:
+    """Version markers, named ``<12-digit version>-<batch id>.json``."""
+    return [n for n in list_children(spark, f"{table_dir}/{VERSIONS}") if n.endswith(".json")]
+
+
+def has_version_for(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
+    """Whether a batch is already merged: one directory listing, no file reads."""
+    return any(name[13:-5] == batch_id for name in _version_names(spark, table_dir))
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> dict | None:
-    records = list(committed_ids(spark, table_dir).values())
-    return max(records, key=lambda r: r["version"]) if records else None
+    names = _version_names(spark, table_dir)
+    return read_json_marker(spark, f"{table_dir}/{VERSIONS}/{max(names)}") if names else None
+
+
+def _publish_version(spark: SparkSession, table_dir: str, batch_id: str, record: dict) -> bool:
+    """Make a version visible; creating this one marker is the atomic step, and it
+    names the batch too, so a merged batch is never merged twice."""
+    return write_json_marker(spark, f"{table_dir}/{VERSIONS}/{int(record['version']):012d}-{batch_id}.json", record)
 
 
 def read_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -58,15 +78,14 @@ def merge_version(batch: DataFrame, table_dir: str, batch_id: str, schema: str,
     write and the commit record reproduces the same table.
     """
     spark = batch.sparkSession
-    if is_committed(spark, table_dir, batch_id):
+    if has_version_for(spark, table_dir, batch_id):
         return False
     latest = latest_version(spark, table_dir)
     current = read_version(spark, table_dir, schema)
     version = 0 if latest is None else int(latest["version"]) + 1
     path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
     merge(current, batch).write.parquet(path)
-    record_commit(spark, table_dir, batch_id, {"version": version, "path": path})
-    return True
+    return _publish_version(spark, table_dir, batch_id, {"version": version, "path": path})
 
 
 def sum_by_key(keys: list[str], value: str):
@@ -103,7 +122,7 @@ def merge_bucketed(batch: DataFrame, table_dir: str, batch_id: str, schema: str,
     grouping needs no further shuffle and each bucket is written as one file set.
     """
     spark = batch.sparkSession
-    if is_committed(spark, table_dir, batch_id):
+    if has_version_for(spark, table_dir, batch_id):
         return False
     latest = latest_version(spark, table_dir)
     if latest is not None and int(latest.get("bucket_count", buckets)) != buckets:
@@ -114,9 +133,8 @@ def merge_bucketed(batch: DataFrame, table_dir: str, batch_id: str, schema: str,
     # At most ``buckets`` small integers come back.
     touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
     if not touched:
-        record_commit(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
-                                                    "buckets": manifest})
-        return True
+        return _publish_version(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
+                                                              "buckets": manifest})
     current_paths = [manifest[str(b)] for b in touched if str(b) in manifest]
     rows = tagged
     if current_paths:
@@ -127,6 +145,5 @@ def merge_bucketed(batch: DataFrame, table_dir: str, batch_id: str, schema: str,
     merged.write.partitionBy(BUCKET).parquet(path)
     for b in touched:
         manifest[str(b)] = f"{path}/{BUCKET}={b}"
-    record_commit(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
-                                                "buckets": manifest})
-    return True
+    return _publish_version(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
+                                                          "buckets": manifest})

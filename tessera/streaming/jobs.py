@@ -139,7 +139,7 @@ def start_hot_cells(trip_stream: DataFrame, counts_dir: str, published_dir: str,
     spark = trip_stream.sparkSession
 
     def publish(batch_id: int) -> None:
-        if versioned.is_committed(spark, published_dir, _batch_id(batch_id)):
+        if versioned.has_version_for(spark, published_dir, _batch_id(batch_id)):
             return
         counts = versioned.read_version(spark, counts_dir, CELL_COUNT_SCHEMA)
         scores = hotspots.getis_ord_scores(counts, grid, count_self=True)
