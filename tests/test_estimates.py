@@ -102,3 +102,41 @@ def test_sampled_zone_counts_scale_up(spark, sf001, fraction):
         assert est == exact
     else:
         assert sum(est.values()) == pytest.approx(sum(exact.values()), rel=0.2)
+
+
+def test_clusters_match_union_find_on_real_scores(spark, sf001):
+    con = duck_connection(sf001)
+    hot = [tuple(r) for r in con.execute(
+        f"WITH {spatial._PARSED_TRIPS}, {spatial._CELLS}, {spatial._scores_sql(1)} "
+        "SELECT x, y, z FROM scores WHERE score >= 3.0").fetchall()]
+    roots = _brute_force_clusters(hot) if len(hot) <= 300 else _grid_union_find(hot)
+    sizes = {}
+    for root in roots.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    got = {(r.x, r.y, r.z): ((r.cluster_x, r.cluster_y, r.cluster_z), r.cluster_size)
+           for r in spatial.hot_cell_clusters(spark, sf001).collect()}
+    assert got == {c: (roots[c], sizes[roots[c]]) for c in hot}
+
+
+def _grid_union_find(cells):
+    index = {c: i for i, c in enumerate(cells)}
+    parent = list(range(len(cells)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+    for (x, y, z), i in index.items():
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                for dz in (-1, 0, 1):
+                    j = index.get((x + dx, y + dy, z + dz))
+                    if j is not None:
+                        a, b = find(i), find(j)
+                        if a != b:
+                            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for c, i in index.items():
+        groups.setdefault(find(i), []).append(c)
+    return {c: min(members) for members in groups.values() for c in members}
