@@ -31,3 +31,21 @@ def test_trip_file_and_zone_lines(spark, workdir):
         f.write("-73.99,40.74,-73.97,40.76\n-73.97,40.76,-73.99,40.74\n")
     zones = normalize_zones(read_zone_lines(spark, f"{workdir}/zones.txt")).collect()
     assert {(z.min_lon, z.max_lat) for z in zones} == {(-73.99, 40.76)}
+
+
+def test_file_order_survives_split_files(spark, workdir):
+    # Made-up log lines, enough to split one file into many blocks.
+    lines = [f"{i % 997}::{i % 89}::{(i % 11) / 2}::{1_000_000 + i}" for i in range(60_000)]
+    with open(f"{workdir}/big.dat", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "65536")
+    try:
+        df = read_log_lines(spark, f"{workdir}/big.dat")
+        assert spark.read.text(f"{workdir}/big.dat").rdd.getNumPartitions() > 8
+        got = [r.line for r in df.orderBy("seq").collect()]
+        seqs = sorted(r.seq for r in df.select("seq").collect())
+    finally:
+        spark.conf.set(key, before)
+    assert got == lines and seqs == list(range(1, len(lines) + 1))
