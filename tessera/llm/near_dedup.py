@@ -13,8 +13,9 @@ similarity of at least ``min_similarity``. The steps:
    shingles). Groups of near copies then become one component from as many
    comparisons as they have members.
 4. Members that are still in different components of a group are compared in
-   blocks of bounded size, so no task holds a whole group and pairs that are
-   already connected cost nothing.
+   blocks of bounded size, so no task holds a whole group. A pair that shares several bands
+   is compared in the first one, and a block returns only links that join components,
+   so it returns fewer links than it has members.
 
 A comparison reads the signatures in batches and stops as soon as the posterior
 probability of reaching the wanted similarity falls below ``miss_probability``.
@@ -41,6 +42,8 @@ HASHES = BANDS * ROWS
 BATCH = 32
 #: Members of a band group that one task compares with as many others.
 GROUP_BLOCK = 1024
+#: Shingles of these members, on average.
+BLOCK_SHINGLES = 1 << 21
 #: Up to so many bytes of ids, a semi-join sends the ids to the texts; beyond it, both sides are shuffled.
 BROADCAST_BYTES = 64 << 20
 
@@ -92,10 +95,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least[full, k] = np.minimum.reduceat(low * _MULTIPLIERS[k] + _ADDENDS[k], starts)
                 for k in range(2):
                     digest[k, full] = np.add.reduceat(mix(shingles + np.uint64(k + 1)), starts)
-            bands = np.zeros((end - first, BANDS), dtype=np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands + least[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64))
             signature = np.ascontiguousarray(least.astype(np.uint8))
+            bands, number = np.zeros((end - first, BANDS), dtype=np.uint64), np.arange(BANDS, dtype=np.uint64)
+            for k in range(ROWS):
+                bands = mix(bands + signature[:, k::ROWS] + number)
+            bands = bands // np.uint64(BANDS) * np.uint64(BANDS) + number
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, end - first),
                 pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)),
@@ -138,39 +142,47 @@ def _possible_pairs(bounds: list[int]):
     return run
 
 
+def _similar(left: np.ndarray, right: np.ndarray, similarity: Fraction) -> bool:
+    """Whether two sorted shingle sets reach the similarity, in whole-number arithmetic."""
+    small, large = (left, right) if len(left) < len(right) else (right, left)
+    common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+    return common * similarity.denominator >= (len(left) + len(right) - common) * similarity.numerator
+
+
 def _verified(similarity: Fraction):
-    """Keep pairs whose full shingle sets reach the similarity, in whole-number arithmetic."""
+    """Keep pairs whose full shingle sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for row, (left, right) in enumerate(zip(_lists(batch.column(2)), _lists(batch.column(3)))):
-                small, large = (left, right) if len(left) < len(right) else (right, left)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                common = int((large[at] == small).sum())
-                union = len(left) + len(right) - common
-                if common * similarity.denominator >= union * similarity.numerator:
-                    keep.append(row)
+            keep = [row for row, (left, right) in enumerate(zip(_lists(batch.column(2)), _lists(batch.column(3))))
+                    if _similar(left, right, similarity)]
             yield batch.select(["a", "b"]).take(pa.array(keep, type=pa.int64()))
     return run
 
 
-def _group_pairs(bounds: list[int], similarity: float):
-    """Compare two blocks of one band group; return pairs that may link two components."""
+def _group_links(bounds: list[int], similarity: Fraction):
+    """Compare two blocks of one band group; return the links that join components."""
     def run(group: pa.Table) -> pa.Table:
-        node, component, n, own, side = (group.column(c).to_numpy() for c in ("node", "component", "n", "own", "side"))
+        node, n, own, side = (group.column(c).to_numpy() for c in ("node", "n", "own", "side"))
+        component = group.column("component").to_numpy().copy()
         signature = np.vstack([_matrix(c) for c in group.column("signature").chunks])
+        shingles = [values for chunk in group.column("shingles").chunks for values in _lists(chunk)]
+        band = group.column("band")[0].as_py() % BANDS
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         found = []
         for i in left:
-            others = right[(component[right] != component[i])]
+            others = right[component[right] != component[i]]
             if side[i] == 2:  # a block compared with itself
                 others = others[others > i]
             most = np.minimum(n[others] - own[others], n[i] - own[i])
-            others = others[most >= similarity * (n[others] + n[i] - most) - 1e-6]
-            if len(others):
-                alive = others[still_possible(np.broadcast_to(signature[i], (len(others), HASHES)),
-                                              signature[others], bounds)]
-                found += [(node[i], node[j]) for j in alive]
+            others = others[most >= float(similarity) * (n[others] + n[i] - most) - 1e-6]
+            if not len(others):
+                continue
+            others = others[still_possible(np.broadcast_to(signature[i], (len(others), HASHES)), signature[others], bounds)]
+            shared = (signature[others] == signature[i]).reshape(-1, BANDS, ROWS).all(axis=2)
+            for j in others[shared.argmax(axis=1) == band]:
+                if component[j] != component[i] and _similar(shingles[i], shingles[j], similarity):
+                    found.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
     return run
@@ -226,36 +238,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures = _semi(signed.select("doc_id", "signature"), able.select(F.col("node").alias("doc_id")), count)
     signatures = materialize(signatures.withColumnRenamed("doc_id", "node"), "able-signatures")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        right = shingled.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        left = shingled.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        return materialize(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
-                           .mapInArrow(_verified(exact), "a long, b long"), "verified")
-
     grouped = groups.join(able, "node")
     rank = F.struct((F.col("own") / F.col("n")).alias("share"), F.col("node"))
     centres = grouped.groupBy("band").agg(F.min(rank)["node"].alias("a"))
     stars = grouped.join(centres, "band").where("a <> node").select("a", F.col("node").alias("b")).distinct()
     signed_pairs = (stars.join(signatures.toDF("b", "right"), "b").join(signatures.toDF("a", "left"), "a")
                     .select("a", "b", "left", "right"))
-    links = confirmed(materialize(signed_pairs.mapInArrow(_possible_pairs(bounds), "a long, b long"), "star-pairs"))
+    possible = materialize(signed_pairs.mapInArrow(_possible_pairs(bounds), "a long, b long"), "star-pairs")
+    links = materialize(possible.join(shingled.toDF("b", "right"), "b").join(shingled.toDF("a", "left"), "a")
+                        .select("a", "b", "left", "right").mapInArrow(_verified(exact), "a long, b long"), "star-links")
     components = connected_components(links)
 
     labelled = materialize(grouped.join(components, "node", "left").select(
         "band", "node", "n", "own", F.coalesce("component", "node").alias("component")), "labelled")
     open_groups = (labelled.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                                F.count(F.lit(1)).alias("size")).where("lo < hi")
-                   .select("band", F.ceil(F.col("size") / GROUP_BLOCK).cast("int").alias("blocks")))
+                                                F.greatest(F.count(F.lit(1)) / GROUP_BLOCK, F.sum("n") / BLOCK_SHINGLES)
+                                                .alias("size")).where("lo < hi")
+                   .select("band", F.ceil("size").cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocked = (labelled.join(open_groups, "band").join(signatures, "node").withColumn("block", block)
+    blocked = (labelled.join(open_groups, "band").join(signatures, "node").join(shingled, "node").withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                       "node", "component", "n", "own", "signature",
+                       "node", "component", "n", "own", "signature", "shingles",
                        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0)
                        .otherwise(1).alias("side")))
     rest = materialize(blocked.groupBy("band", "i", "j").applyInArrow(
-        _group_pairs(bounds, min_similarity), "a long, b long").distinct(), "group-pairs")
-    components = connected_components(links.union(confirmed(rest)))
+        _group_links(bounds, exact), "a long, b long"), "group-links")
+    components = connected_components(links.union(rest))
     return (members.join(components, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
