@@ -28,15 +28,23 @@ from tessera.llm.words import ALPHANUMERIC, SHINGLE_WORDS, mix, shingle_hashes,
 #: Characters of benchmark text that one pass over the texts compares; larger benchmarks take more passes.
 PASS_CHARACTERS = 20_000_000
 BITS, BLOCKS, RADIUS = 64, 6, 18
+#: Windows start within so many words where they are fingerprinted together, which bounds memory for long texts.
+STRETCH = 4096
 _CUTS = [round(k * BITS / BLOCKS) for k in range(BLOCKS + 1)]
 _SHIFTS = np.arange(BITS, dtype=np.uint64)
 
 
-def fingerprint(shingles: np.ndarray, weights: np.ndarray) -> int:
-    """SimHash: each bit is the weighted majority among the shingles' bits."""
-    bits = ((mix(shingles)[:, None] >> _SHIFTS) & np.uint64(1)).astype(np.float64)
-    votes = weights @ (2 * bits - 1) > 0
-    return int((votes.astype(np.uint64) << _SHIFTS).sum(dtype=np.uint64))
+def fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the windows of ``size`` shingles at ascending ``starts``.
+
+    Each bit is the weighted majority among the shingles' bits. Weights are rounded so that running sums are exact.
+    """
+    part = slice(starts[0], starts[-1] + size)
+    bits = ((mix(shingles[part])[:, None] >> _SHIFTS) & np.uint64(1)).astype(np.float64)
+    held = np.zeros((len(bits) + 1, BITS))
+    np.cumsum((2 * bits - 1) * np.rint(1024 * weights[part])[:, None], axis=0, out=held[1:])
+    at = starts - starts[0]
+    return ((held[at + size] > held[at]).astype(np.uint64) << _SHIFTS).sum(axis=1, dtype=np.uint64)
 
 
 def blocks_of(value: int) -> list[int]:
@@ -67,7 +75,8 @@ class Benchmark:
         self.prints = []
         for k, (counts, (_, n_words)) in enumerate(zip(self.counts, self.items)):
             values = np.array(list(counts.elements()), dtype=np.uint64)
-            self.prints.append(fingerprint(values, np.array([self.weight_of[v] for v in values.tolist()])))
+            weights = np.array([self.weight_of[v] for v in values.tolist()])
+            self.prints.append(int(fingerprints(values, weights, np.zeros(1, dtype=np.int64), len(values))[0]))
             for block, value in enumerate(blocks_of(self.prints[-1])):
                 width = _CUTS[block + 1] - _CUTS[block]
                 for flips in range(RADIUS // BLOCKS + 1):
@@ -97,14 +106,15 @@ class Benchmark:
         for n_words in self.lengths:
             size = min(n_words - SHINGLE_WORDS + 1, len(shingles))
             enough = (held[size:] - held[:-size]) >= self.min_similarity * (total[size:] - total[:-size]) - 1e-9
-            for start in np.flatnonzero(enough).tolist():
-                window = shingles[start:start + size]
-                value = fingerprint(window, weights[start:start + size])
+            starts = np.flatnonzero(enough)
+            stretches = np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1) if len(starts) else []
+            values = [v for part in stretches for v in fingerprints(shingles, weights, part, size).tolist()]
+            for start, value in zip(starts.tolist(), values):
                 near = {k for block, part in enumerate(blocks_of(value)) for k in self.index.get((n_words, block, part), ())}
                 bag = None
                 for k in near:
                     if (value ^ self.prints[k]).bit_count() <= RADIUS:
-                        bag = bag or Counter(window.tolist())
+                        bag = bag or Counter(shingles[start:start + size].tolist())
                         similarity = self.similarity(bag, k)
                         if similarity >= self.min_similarity:
                             best[k] = max(best.get(k, (0.0, 0)), (similarity, -start))
