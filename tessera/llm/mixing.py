@@ -18,7 +18,7 @@ BLOCK_WORDS = 1024
 #: A source is taken this many times at most.
 MAX_REPEATS = 3
 #: Slots and documents that are ranked together; ranks go on from the totals of earlier chunks.
-CHUNK = 1 << 16
+CHUNK = 1 << 13
 #: Cells of the unit interval through which points find their source.
 CELLS = 4096
 #: The golden ratio's fraction in units of 2**-31. Products stay within 64 bits.
