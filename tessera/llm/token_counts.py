@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.words import text_blocks
 
 #: Stretches of text a worker remembers with their counts; beyond it, it starts afresh.
-KNOWN_STRETCHES = 1 << 20
+KNOWN_STRETCHES = 1 << 18
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKEN = regex.compile(

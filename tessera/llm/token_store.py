@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.llm.words import text_blocks
 
 #: Words a worker remembers with their ids; beyond it, it starts afresh.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 CLOSING = b".,;:!?|"
 SCHEMA = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",

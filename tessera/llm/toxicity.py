@@ -37,6 +37,8 @@ _SIGNS = "@$!"
 _SEPARATORS = re.compile(r"[\W_]+")
 
 SHORTEST_WORD, SHORTEST_STEM, LONGEST_STEM = 3, 4, 12
+#: Entries that a task counts before it hands them on.
+HELD_ENTRIES = 1 << 17
 #: Entries below the least weight are left out; the most caps what one word can add.
 LEAST_WEIGHT, MOST_WEIGHT = 1.4, 2.5
 
@@ -87,24 +89,31 @@ def _entries(word: str) -> list[str]:
     return [word, *(word[:k] + "*" for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1))]
 
 
+def _counted(counts: dict[str, list[int]]) -> pa.RecordBatch:
+    columns = zip(*counts.values()) if counts else [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
+                                      names=["entry", "clean", "toxic", "clean_texts", "toxic_texts"])
+
+
 def _labelled_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words that fit an entry, and texts that hold some, by label; the empty entry counts all words.
 
     Each text's distinct words count, so that a word repeated over and over in one text doesn't stand out.
     """
+    counts: dict[str, list[int]] = {}
     for batch in batches:
-        counts: dict[str, list[int]] = {}
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = set(_words(text or ""))
+        for text, toxic in zip(batch.column(0), batch.column(1)):
+            words, toxic = set(_words(text.as_py() or "")), bool(toxic.as_py())
             held = Counter(entry for word in words for entry in _entries(word))
             held[""] = len(words)
             for entry, times in held.items():
                 row = counts.setdefault(entry, [0, 0, 0, 0])
-                row[bool(toxic)] += times
-                row[2 + bool(toxic)] += 1
-        columns = zip(*counts.values()) if counts else [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
-                                         names=["entry", "clean", "toxic", "clean_texts", "toxic_texts"])
+                row[toxic] += times
+                row[2 + toxic] += 1
+            if len(counts) > HELD_ENTRIES:
+                yield _counted(counts)
+                counts = {}
+    yield _counted(counts)
 
 
 def learn_lexicon(labelled: DataFrame, training_rows: int = 50_000, max_entries: int = 2_000) -> dict[str, float]:
