@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Unsigned decimal body: digits with an optional fraction, or a leading point.
 DECIMAL_BODY = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-SIGNED_DECIMAL = r"^[+-]?" + DECIMAL_BODY + r"$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_DECIMAL = r"^[+-]?" + DECIMAL_BODY + r"\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Characters trimmed around rating-log fields: space, tab, CR and LF.
 LOG_SPACE = " \t\r\n"
@@ -42,7 +42,7 @@ def number_list_pattern(count: int) -> str:
     """Full-match pattern for ``count`` plain decimals separated by commas,
     white space allowed around each."""
     item = r"\s*[+-]?" + DECIMAL_BODY + r"\s*"
-    return "^" + ",".join([item] * count) + "$"
+    return "^" + ",".join([item] * count) + r"\z"
 
 
 def parse_number_list(col: Column, count: int) -> list[Column]:
@@ -54,10 +54,10 @@ def parse_number_list(col: Column, count: int) -> list[Column]:
     """
     ok = col.rlike(number_list_pattern(count))
     parts = F.split(col, ",", -1)
-    return [F.when(ok, F.get(parts, i).cast("double")) for i in range(count)]
+    return [F.when(ok, F.get(parts, i).try_cast("double")) for i in range(count)]
 
 
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_timestamp_ntz(col: Column, space: str = TEXT_SPACE) -> Column:

@@ -9,6 +9,8 @@ cells is ever formed.
 
 from __future__ import annotations
 
+from itertools import count
+
 import itertools
 
 from pyspark.sql import Column, DataFrame
@@ -160,7 +162,7 @@ def _jump(labels: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.least("label", F.coalesce("jump", "label")).alias("label"), "start"))
 
 
-def hot_cell_clusters(scores: DataFrame, threshold: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def hot_cell_clusters(scores: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Connected groups of hot cells (score >= threshold) under 26-adjacency.
 
     Every hot cell starts labelled with its own id. A round lets each cell take
@@ -178,7 +180,7 @@ def hot_cell_clusters(scores: DataFrame, threshold: float = 3.0, max_rounds: int
      .select(*CELL_KEY, "score").write.parquet(hot_path))
     hot = spark.read.parquet(hot_path)
     labels = hot.select(*CELL_KEY, _cell_id(F.col("x"), F.col("y"), F.col("z")).alias("label"))
-    for round_no in range(max_rounds):
+    for round_no in count():
         started = labels.withColumn("start", F.col("label"))
         updated = _jump(_propagate(_propagate(started)))
         path = f"{work}/round-{round_no}"

@@ -80,8 +80,7 @@ def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = M.rating_histogram(read_table(spark, tables_dir, "ratings"))
-    return df.withColumn("share", rounded("share"))
+    return M.rating_histogram(read_table(spark, tables_dir, "ratings"))
 
 
 def tag_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +239,7 @@ FROM j GROUP BY userid, genreid
 """
 
 RATING_HISTOGRAM_SQL = """
-SELECT rating, COUNT(*) AS row_count, ROUND(COUNT(*) / (SELECT COUNT(*) FROM ratings), 6) AS share
+SELECT rating, COUNT(*) AS row_count, COUNT(*) / (SELECT COUNT(*) FROM ratings) AS share
 FROM ratings GROUP BY rating
 """
 

@@ -250,7 +250,9 @@ def trips_per_hour(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GR
 
 
 def hourly_counts(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("pickup_ts")).cast("timestamp_ntz")
+    # Built from date and hour: date_trunc would pass through the session's time zone.
+    pickup = F.col("pickup_ts")
+    hour = pickup.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(pickup))
     return (cells.groupBy(hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("pickups"),
                  F.count_if(grid.contains(F.col("x"), F.col("y"), F.col("z"))).alias("in_grid")))

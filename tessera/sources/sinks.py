@@ -10,20 +10,23 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Overwrite ``path`` with unquoted lines of the columns joined by ``sep``.
 
     NULLs are written as empty text first, because ``concat_ws`` would drop them
-    and shift the later fields.
+    and shift the later fields. Line breaks inside fields become spaces, so every
+    row is one line.
     """
-    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    line = F.regexp_replace(F.concat_ws(sep, *fields), r"\r\n|\r|\n", " ")
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headerless CSV; fields holding commas are quoted."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    """Overwrite ``path`` with headerless CSV; fields holding commas are quoted, outer spaces stay."""
+    (df.write.mode("overwrite").option("header", "false").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a headerless CSV written by :func:`write_csv` under ``schema``."""
-    return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).option("header", "false").option("multiLine", "true").option("mode", "FAILFAST").csv(path)
 
 
 def save_as_table(df: DataFrame, name: str, path: str | None = None) -> None:
