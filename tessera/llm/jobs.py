@@ -38,7 +38,7 @@ def toxic_lexicon(spark: SparkSession, tables_dir: str) -> dict[str, float]:
     """Learn toxic words from the labelled documents that are not held out."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     texts = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return learn_lexicon(texts.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    return learn_lexicon(texts, labels.where(~held_out(F.col("doc_id"))))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

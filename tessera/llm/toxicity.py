@@ -116,19 +116,21 @@ def _labelled_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield _counted(counts)
 
 
-def learn_lexicon(labelled: DataFrame, training_rows: int = 50_000, max_entries: int = 2_000) -> dict[str, float]:
-    """Words and word beginnings (``idiot``, ``moron*``) with weights, from ``labelled(doc_id, text, toxic)``.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, training_rows: int = 50_000, max_entries: int = 2_000) -> dict[str, float]:
+    """Words and word beginnings (``idiot``, ``moron*``) with weights, from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    At most about ``training_rows`` rows are read, chosen by a hash of their ids. An entry's weight is the
+    About ``training_rows`` labelled ids are used at most, chosen by a hash, so their labels are small enough to be sent to the
+    texts. An id with several labels is toxic if one says so; null labels and ids are left out. An entry's weight is the
     logarithm of how much more frequent it is in toxic texts, less two standard errors, so that
     chance finds weigh little. Of entries that contain each other the one with most evidence stays.
     At most ``max_entries`` are kept, which bounds what the tasks receive.
     """
-    labelled = labelled.where("toxic IS NOT NULL")
-    total = labelled.count()
+    labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    total = labels.count()
     if total > training_rows:
         share = int(1_000_000 * training_rows / total)
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     counts = labelled.select("text", "toxic").mapInArrow(
         _labelled_entries, "entry string, clean long, toxic long, clean_texts long, toxic_texts long").groupBy("entry").agg(
         *(F.sum(c).alias(c) for c in ("clean", "toxic", "clean_texts", "toxic_texts")))

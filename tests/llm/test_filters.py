@@ -32,9 +32,10 @@ def test_disguises_and_exceptions(spark, odd_docs):
     assert score_toxicity(odd_docs, {}).where("score = 0").count() == odd_docs.count()
 
 
-def test_lexicon_without_labels(spark):
-    assert learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int")) == {}
-    assert learn_lexicon(spark.createDataFrame([(1, "a b", None), (2, None, 0)], "doc_id long, text string, toxic int")) == {}
+def test_lexicon_without_labels(spark, odd_docs):
+    labels = spark.createDataFrame([(1, None), (None, 1), (2, 0)], "doc_id long, toxic int")
+    assert learn_lexicon(odd_docs, labels) == {}
+    assert learn_lexicon(odd_docs, labels.where("false")) == {}
 
 
 def test_licence_expressions():
