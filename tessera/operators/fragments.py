@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import number_rows
-from tessera.storage import (committed_ids, is_committed, read_json_marker, record_commit,
+from tessera.storage import (committed_ids, is_committed, path_exists, read_json_marker, record_commit,
                              write_json_marker)
 
 RANGE = "range"
@@ -67,8 +67,8 @@ def _append(rows: DataFrame, layout_dir: str, scheme: str, commit_id: str) -> No
     out = (rows.select(_named(F.col("fragment"), scheme).alias("fragment_name"), *COLUMNS[scheme])
            .withColumn("attempt", F.lit(attempt)))
     out.write.mode("append").partitionBy("attempt", "fragment_name").parquet(layout_dir)
-    written = (spark.read.schema(f"{SCHEMA[scheme]}, attempt STRING, fragment_name STRING")
-               .parquet(layout_dir).where(F.col("attempt") == attempt).count())
+    new_dir = f"{layout_dir}/attempt={attempt}"
+    written = spark.read.schema(SCHEMA[scheme]).parquet(new_dir).count() if path_exists(spark, new_dir) else 0
     record_commit(spark, layout_dir, commit_id, {"attempt": attempt, "rows": written})
 
 
@@ -201,8 +201,13 @@ def fragment_counts(spark: SparkSession, layout_dir: str) -> DataFrame:
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
 
-def _bag_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+def _bag_difference(wanted: DataFrame, found: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct rows whose number differs: ``cols`` and ``_n``, copies in ``wanted`` less copies in ``found``.
+
+    Grouping treats nulls as equal, so rows with null fields compare like any other.
+    """
+    signed = wanted.select(*cols, F.lit(1).alias("_n")).union(found.select(*cols, F.lit(-1).alias("_n")))
+    return signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
 
 
 def verify_fragments(spark: SparkSession, layout_dir: str, source: DataFrame, n: int,
@@ -222,18 +227,10 @@ def verify_fragments(spark: SparkSession, layout_dir: str, source: DataFrame, n:
     else:
         expected = deal_round_robin(source, record["n"], order_col)
     expected = expected.select("fragment", *cols)
-    # Bag difference of the fragment-free rows, as counts per distinct row.
-    src = _bag_counts(source.select(*cols), cols)
-    got = _bag_counts(stored.select(*cols), cols)
-    both = src.alias("s").join(got.alias("g"), cols, "full_outer")
-    s_n, g_n = F.coalesce(F.col("s._n"), F.lit(0)), F.coalesce(F.col("g._n"), F.lit(0))
-    diffs = both.agg(F.coalesce(F.sum(F.greatest(s_n - g_n, F.lit(0))), F.lit(0)).cast("long").alias("missing"),
-                     F.coalesce(F.sum(F.greatest(g_n - s_n, F.lit(0))), F.lit(0)).cast("long").alias("extra")
-                     ).first()
-    exp_frag = _bag_counts(expected.where(F.col("fragment").isNotNull()), ["fragment", *cols])
-    got_frag = _bag_counts(stored, ["fragment", *cols])
-    misplaced = (exp_frag.alias("e").join(got_frag.alias("g"), ["fragment", *cols], "full_outer")
-                 .where(~F.col("e._n").eqNullSafe(F.col("g._n")))
+    diffs = _bag_difference(source, stored, cols).agg(
+        F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).alias("extra")).first()
+    misplaced = (_bag_difference(expected.where(F.col("fragment").isNotNull()), stored, ["fragment", *cols])
                  .select("fragment").distinct().count())
     rows = [(scheme, "fragment_count", int(record["n"]), int(record["n"]) == n),
             (scheme, "missing_rows", int(diffs["missing"]), int(diffs["missing"]) == 0),

@@ -166,11 +166,9 @@ def user_genre_profile(users: DataFrame, genres: DataFrame, hasagenre: DataFrame
     The share's denominator is a per-user window over at most one row per genre.
     """
     known = ratings.join(users.select("userid").where(F.col("userid").isNotNull()), "userid", "left_semi")
-    per_pair = rating_totals(known, "userid", "movieid")
-    joined = per_pair.join(genre_links(hasagenre, genres), "movieid")
+    joined = known.join(genre_links(hasagenre, genres), "movieid")
     profile = joined.groupBy("userid", "genreid").agg(
-        F.sum("rows").cast("long").alias("rating_rows"),
-        _mean(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"))
+        F.count(F.lit(1)).alias("rating_rows"), _mean(F.sum("rating"), F.count("rating")).alias("avg_rating"))
     user_total = F.sum("rating_rows").over(Window.partitionBy("userid"))
     return profile.withColumn("share", F.col("rating_rows") / user_total)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,29 +13,18 @@ from tessera.plans.common import materialize, output_folder, rounded
 from tessera.sources.loaded import Loaded
 from tessera.sources.sinks import read_csv, write_csv
 from tessera.sources.tables import read_table
-from tessera.sources.trips import stage_trips
+from tessera.sources.trips import load_trips as parse_trips
+from tessera.sources.trips import parse_pickups, stage_trips
 from tessera.sources.zones import load_zones as parse_zones
-from tessera.storage import path_exists, read_json_marker, write_json_marker
-
-
-def staged_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> Loaded:
-    """Parse the raw trips once into typed pickups and a quarantine (one scan)."""
-    out = output_folder(spark, output_dir, "pickups")
-    return stage_trips(read_table(spark, tables_dir, "trips"), out)
+from tessera.storage import list_children, path_exists, read_json_marker, write_json_marker
 
 
-def staged_dropoffs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> Loaded:
-    """Drop-off time and point parsed by the same rules as pickups, staged once.
-
-    The typed columns keep the names ``pickup_ts``, ``lon`` and ``lat`` so the
-    hot-spot operators apply unchanged.
-    """
-    out = output_folder(spark, output_dir, "dropoffs")
-    return stage_trips(read_table(spark, tables_dir, "trips"), out, "dropoff_time", "dropoff_point")
+def _trips(spark: SparkSession, tables_dir: str) -> Loaded:
+    return parse_trips(read_table(spark, tables_dir, "trips"))
 
 
 def _pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged_trips(spark, tables_dir).rows
+    return _trips(spark, tables_dir).rows
 
 
 def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +35,7 @@ def load_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = No
                strict: bool = False) -> DataFrame:
     """Typed pickups and the quarantine (trip_id, reason), written in one pass
     under ``output_dir`` partitioned by outcome. Strict mode fails on any bad row."""
-    loaded = staged_trips(spark, tables_dir, output_dir)
+    loaded = stage_trips(read_table(spark, tables_dir, "trips"), output_folder(spark, output_dir, "pickups"))
     if strict:
         loaded.require_clean()
     return loaded.rows
@@ -68,15 +59,21 @@ def hot_zone_counts(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.select("rectangle", "num_points").orderBy("rectangle")
 
 
-def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      pickups: DataFrame | None = None) -> DataFrame:
+def _set_aside(loaded: Loaded, out: str, table: str) -> None:
+    """Write the rows that did not parse beside the output folder ``out``, replacing those of an earlier run."""
+    loaded.quarantine.write.mode("overwrite").parquet(f"{out.rstrip('/')}-quarantine/{table}")
+
+
+def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zone counts written as headerless CSV (overwriting) and returned in order.
 
-    ``pickups`` may pass already staged typed pickups to skip parsing the trips.
+    Trips and zone lines that do not parse are written to ``<output>-quarantine``.
     """
     out = output_folder(spark, output_dir, "hot-zone")
-    points = pickups if pickups is not None else _pickups(spark, tables_dir)
-    write_csv(hot_zone_counts(points, read_table(spark, tables_dir, "zones")), out)
+    zones, trips = read_table(spark, tables_dir, "zones"), _trips(spark, tables_dir)
+    _set_aside(trips, out, "trips")
+    _set_aside(parse_zones(zones), out, "zones")
+    write_csv(hot_zone_counts(trips.rows, zones), out)
     return read_csv(spark, out, "rectangle STRING, num_points BIGINT").orderBy("rectangle")
 
 
@@ -108,9 +105,8 @@ def zone_fare_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips is the number of pairs and fare_per_mile is total fare over total
     miles; resent records count again, as in the zone counts.
     """
-    staged = stage_trips(read_table(spark, tables_dir, "trips"), output_folder(spark, None, "fares"),
-                         extra=("fare_amount", "trip_distance")).rows
-    paid = staged.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0))
+    fares = parse_trips(read_table(spark, tables_dir, "trips"), extra=("fare_amount", "trip_distance")).rows
+    paid = fares.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0))
     pairs = spatial.points_in_zones(paid.select("lon", "lat", "fare_amount", "trip_distance"),
                                     _zones(spark, tables_dir))
     return (pairs.groupBy("rectangle")
@@ -135,8 +131,7 @@ def sampled_zone_counts(spark: SparkSession, tables_dir: str, fraction: float =
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     sample = read_table(spark, tables_dir, "trips").sample(fraction=fraction, seed=seed)
-    sampled = stage_trips(sample, output_folder(spark, None, "sampled-pickups")).rows
-    counts = spatial.zone_counts(sampled, _zones(spark, tables_dir))
+    counts = spatial.zone_counts(parse_trips(sample).rows, _zones(spark, tables_dir))
     return counts.select("rectangle", F.col("num_points").alias("sampled_points"),
                          F.round(F.col("num_points") / F.lit(fraction)).cast("long")
                          .alias("estimated_points"))
@@ -186,7 +181,8 @@ def hot_cell_scores_w26(spark: SparkSession, tables_dir: str, grid: Grid = DEFAU
 
 def dropoff_hot_cell_scores(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Gi* score per occupied cell of drop-offs (cell itself in its neighbourhood)."""
-    scores = cell_scores(staged_dropoffs(spark, tables_dir).rows, True, grid)
+    dropoffs = parse_trips(read_table(spark, tables_dir, "trips"), "dropoff_time", "dropoff_point").rows
+    scores = cell_scores(dropoffs, True, grid)
     return scores.select("x", "y", "z", "point_count", rounded("score").alias("score"))
 
 
@@ -197,22 +193,23 @@ def hot_cells(pickups: DataFrame, k: int = 50, count_self: bool = True,
 
 
 def _hot_cell_job(spark: SparkSession, tables_dir: str, output_dir: str | None, k: int,
-                  count_self: bool, label: str, pickups: DataFrame | None = None) -> DataFrame:
+                  count_self: bool, label: str) -> DataFrame:
     out = output_folder(spark, output_dir, label)
-    counts = cell_counts_of(pickups if pickups is not None else _pickups(spark, tables_dir))
-    ranked = hotspots.top_cells(hotspots.getis_ord_scores(counts, count_self=count_self), k)
+    trips = _trips(spark, tables_dir)
+    _set_aside(trips, out, "trips")
+    ranked = hotspots.top_cells(hotspots.getis_ord_scores(cell_counts_of(trips.rows), count_self=count_self), k)
     write_csv(ranked.select("x", "y", "z"), out)
     # The ranking is recomputed from the stored cell counts (at most one row per grid cell).
     return ranked.select("x", "y", "z")
 
 
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      k: int = 50, pickups: DataFrame | None = None) -> DataFrame:
+                      k: int = 50) -> DataFrame:
     """The k hottest cells, written as headerless CSV (overwriting) and returned in rank order.
 
-    ``pickups`` may pass already staged typed pickups to skip parsing the trips.
+    Trips that do not parse are written to ``<output>-quarantine``.
     """
-    return _hot_cell_job(spark, tables_dir, output_dir, k, True, "hot-cell", pickups)
+    return _hot_cell_job(spark, tables_dir, output_dir, k, True, "hot-cell")
 
 
 def hot_cell_analysis_w26(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -261,14 +258,12 @@ def hourly_counts(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 def trip_quality_report(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID,
                         year: int = 2021, month: int = 3) -> DataFrame:
     """Trip rows counted by the first reason they cannot feed the hot-spot jobs."""
-    staged = staged_trips(spark, tables_dir)
-    cells = hotspots.assign_cells(staged.rows, grid)
+    cells = hotspots.assign_cells(parse_pickups(read_table(spark, tables_dir, "trips")), grid)
     in_month = (F.year("pickup_ts") == year) & (F.month("pickup_ts") == month)
-    reason = (F.when(~grid.contains(F.col("x"), F.col("y"), F.col("z")), F.lit("outside_grid"))
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(~grid.contains(F.col("x"), F.col("y"), F.col("z")), F.lit("outside_grid"))
               .when(~in_month, F.lit("other_month")).otherwise(F.lit("ok")))
-    valid = cells.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("row_count"))
-    invalid = staged.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
-    return valid.unionByName(invalid)
+    return cells.select(reason.alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -279,38 +274,46 @@ def dedupe_trips(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return spark.read.parquet(out)
 
 
-TASKS = {"hotzoneanalysis", "hotcellanalysis"}
+TASKS = {"hotzoneanalysis": ("trips", "zones"), "hotcellanalysis": ("trips",)}
+
+
+def _input_digest(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """Tells whether a task's input files are still the ones that an unfinished batch started with."""
+    files = sorted(f for table in tables for f in read_table(spark, tables_dir, table).inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
 def spatial_task_batch(spark: SparkSession, tables_dir: str, output_prefix: str | None = None,
-                       tasks: list[str] | None = None) -> DataFrame:
+                       tasks: list[str | tuple[str, str]] | None = None) -> DataFrame:
     """Run hot-zone / hot-cell tasks in order, task i writing to ``prefix + i``.
 
-    A task whose output folder holds a completion record is not rerun, so a
-    batch restarted after a stop rewrites only unfinished outputs. Unknown task
+    A task is a name, or a name and the data folder that it reads instead of ``tables_dir``.
+    Every batch overwrites the outputs, but a batch that stopped halfway is taken up where it
+    stopped if it is run again with the same tasks over the same files. Unknown task
     names fail the batch before anything is written.
     """
     tasks = list(tasks) if tasks is not None else ["hotzoneanalysis", "hotcellanalysis"]
-    unknown = [t for t in tasks if t not in TASKS]
+    named = [(t, tables_dir) if isinstance(t, str) else tuple(t) for t in tasks]
+    unknown = [t for t, _ in named if t not in TASKS]
     if unknown:
         raise ValueError(f"unknown task(s): {unknown}")
     prefix = output_prefix if output_prefix else output_folder(spark, None, "spatial-batch") + "/out"
-    done_dir = prefix + "_done"
-    staged = None
+    plan = [[task, folder, _input_digest(spark, folder, TASKS[task])] for task, folder in named]
+    runs = list_children(spark, f"{prefix}_runs")
+    run = f"{prefix}_runs/{max(runs)}" if runs else None
+    if run is None or path_exists(spark, f"{run}/done.json") or read_json_marker(spark, f"{run}/plan.json") != {"tasks": plan}:
+        run = f"{prefix}_runs/{len(runs):08d}"
+        write_json_marker(spark, f"{run}/plan.json", {"tasks": plan})
     rows = []
-    for i, task in enumerate(tasks):
-        marker = f"{done_dir}/task-{i}.json"
-        record = read_json_marker(spark, marker) if path_exists(spark, marker) else None
-        if record is None or record.get("task") != task:
-            # The trips are parsed once for all tasks that still have to run.
-            staged = staged if staged is not None else _pickups(spark, tables_dir)
-            if task == "hotzoneanalysis":
-                result = hot_zone_analysis(spark, tables_dir, output_dir=f"{prefix}{i}", pickups=staged)
-            else:
-                result = hot_cell_analysis(spark, tables_dir, output_dir=f"{prefix}{i}", pickups=staged)
-            record = {"task": task, "row_count": result.count()}
+    for i, (task, folder) in enumerate(named):
+        marker = f"{run}/task-{i}.json"
+        record = read_json_marker(spark, marker)
+        if record is None:
+            job = hot_zone_analysis if task == "hotzoneanalysis" else hot_cell_analysis
+            record = {"row_count": job(spark, folder, output_dir=f"{prefix}{i}").count()}
             write_json_marker(spark, marker, record)
         rows.append((i, task, int(record["row_count"])))
+    write_json_marker(spark, f"{run}/done.json", {"tasks": len(rows)})
     return spark.createDataFrame(rows, "task_index INT, task STRING, row_count BIGINT")
 
 

@@ -9,66 +9,47 @@ from tessera.functions.parsing import parse_number_list, parse_timestamp_ntz, st
 from tessera.sources.loaded import Loaded, stage
 
 
-def parse_pickups(trips: DataFrame, time_col: str = "pickup_time",
-                  point_col: str = "pickup_point") -> DataFrame:
-    """Add ``pickup_ts``, ``lon``, ``lat`` and a ``reason`` that is NULL for valid rows.
+def parse_pickups(trips: DataFrame, time_col: str = "pickup_time", point_col: str = "pickup_point",
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """``trip_id``, ``pickup_ts``, ``lon``, ``lat``, the ``extra`` columns and a ``reason`` that is NULL for valid rows.
 
     A valid row has a ``yyyy-MM-dd HH:mm:ss`` time and a point that, with every
-    parenthesis removed, is exactly two plain decimals, longitude first. Each
-    value is computed once in its own step and referenced by name afterwards,
-    so the reason does not parse the text a second time.
+    parenthesis removed, is exactly two plain decimals, longitude first. The fields
+    leave through ``inline``, which Spark neither merges into later expressions nor
+    pushes filters through, so the text is parsed once per row in the scan, however
+    often filters and join keys use the values.
     """
     staged = trips.withColumns({
         "pickup_ts": parse_timestamp_ntz(F.col(time_col)),
         "_point": strip_parentheses(F.col(point_col)),
     })
     lon, lat = parse_number_list(F.col("_point"), 2)
-    staged = staged.withColumns({"lon": lon, "lat": lat}).drop("_point")
+    staged = staged.withColumns({"lon": lon, "lat": lat})
     reason = (F.when(F.col(time_col).isNull(), F.lit("null_time"))
               .when(F.col("pickup_ts").isNull(), F.lit("bad_time"))
               .when(F.col(point_col).isNull(), F.lit("null_point"))
               .when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("bad_point")))
-    return staged.withColumn("reason", reason)
+    return staged.select(F.inline(F.array(F.struct("trip_id", "pickup_ts", "lon", "lat", *extra, reason.alias("reason")))))
 
 
-def load_trips(trips: DataFrame) -> Loaded:
-    """Typed pickups (trip_id, pickup_ts, lon, lat); resent rows are kept.
+def load_trips(trips: DataFrame, time_col: str = "pickup_time", point_col: str = "pickup_point",
+               extra: tuple[str, ...] = ()) -> Loaded:
+    """Typed pickups (trip_id, pickup_ts, lon, lat and ``extra``); resent rows are kept.
 
     Invalid records go to the quarantine with their trip_id and the first rule
-    they break.
+    they break. Nothing is written: both parts parse the text where it is read.
     """
-    parsed = parse_pickups(trips)
-    rows = parsed.where(F.col("reason").isNull()).select("trip_id", "pickup_ts", "lon", "lat")
-    quarantine = parsed.where(F.col("reason").isNotNull()).select("trip_id", "reason")
-    return Loaded(rows, quarantine)
-
-
-def pickups(trips: DataFrame) -> DataFrame:
-    """The valid pickups of a raw trips table."""
-    return load_trips(trips).rows
+    parsed = parse_pickups(trips, time_col, point_col, extra)
+    return Loaded(parsed.where(F.col("reason").isNull()).drop("reason"),
+                  parsed.where(F.col("reason").isNotNull()).select("trip_id", "reason"))
 
 
 PICKUP_SCHEMA = "trip_id BIGINT, pickup_ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE"
 
 
-def stage_trips(trips: DataFrame, out_dir: str, time_col: str = "pickup_time",
-                point_col: str = "pickup_point", extra: tuple[str, ...] = ()) -> Loaded:
-    """Parse once and write typed pickups plus the quarantine under ``out_dir``.
-
-    Use this before running several operators over the same trips: they then
-    read four typed columns instead of re-parsing the raw text. ``extra`` names
-    raw columns to carry along unchanged (for example fares).
-    """
-    schema = ", ".join([PICKUP_SCHEMA] + [f"{f.name} {f.dataType.simpleString()}"
-                                          for f in trips.schema.fields if f.name in extra])
-    return stage(parse_pickups(trips, time_col, point_col), out_dir,
-                 ["trip_id", "pickup_ts", "lon", "lat", *extra], schema, ["trip_id"])
-
-
-def parse_points(df: DataFrame, col: str = "pickup_point") -> DataFrame:
-    """Add ``lon`` and ``lat`` parsed from ``(lon,lat)`` text (NULL when malformed)."""
-    lon, lat = parse_number_list(strip_parentheses(F.col(col)), 2)
-    return df.withColumns({"lon": lon, "lat": lat})
+def stage_trips(trips: DataFrame, out_dir: str) -> Loaded:
+    """Parse once and write typed pickups plus the quarantine under ``out_dir``."""
+    return stage(parse_pickups(trips), out_dir, ["trip_id", "pickup_ts", "lon", "lat"], PICKUP_SCHEMA, ["trip_id"])
 
 
 def read_trip_file(spark: SparkSession, path: str, sep: str = ";", time_field: int = 1,

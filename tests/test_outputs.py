@@ -95,14 +95,34 @@ def test_stored_queries_refuse_existing_names(spark, sf0001, workdir):
         movies.save_query_results(spark, sf0001, database="stored_reports")
 
 
-def test_task_batch_checks_names_and_resumes(spark, sf0001, workdir):
+def test_task_batch_checks_names_and_resumes(spark, sf0001, workdir, monkeypatch):
     prefix = f"{workdir}/task"
     with pytest.raises(ValueError):
         spatial.spatial_task_batch(spark, sf0001, prefix, ["hotzoneanalysis", "nosuchtask"])
     assert not os.path.exists(f"{prefix}0")
-    first = spatial.spatial_task_batch(spark, sf0001, prefix).collect()
-    assert [r.task for r in first] == ["hotzoneanalysis", "hotcellanalysis"]
-    stamp = os.path.getmtime(f"{prefix}0")
-    again = spatial.spatial_task_batch(spark, sf0001, prefix).collect()
-    assert again == first and os.path.getmtime(f"{prefix}0") == stamp
-    assert len(_lines(f"{prefix}1")) == first[1].row_count
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(spatial, "hot_cell_analysis", stop)
+        spatial.spatial_task_batch(spark, sf0001, prefix)
+    stamp = os.path.getmtime(f"{prefix}0/_SUCCESS")
+    rows = spatial.spatial_task_batch(spark, sf0001, prefix).collect()
+    assert [r.task for r in rows] == ["hotzoneanalysis", "hotcellanalysis"]
+    assert os.path.getmtime(f"{prefix}0/_SUCCESS") == stamp
+    assert len(_lines(f"{prefix}1")) == rows[1].row_count
+
+
+def test_task_batch_over_new_data_overwrites(spark, workdir):
+    # Made-up trips and zones; one zone line has outer spaces and one does not parse.
+    for name, copies in (("old", 1), ("new", 3)):
+        spark.createDataFrame([(i, "2021-03-01 10:00:00", "(-73.9,40.7)") for i in range(copies)] + [(9, "noon", "x")],
+                              "trip_id BIGINT, pickup_time STRING, pickup_point STRING").write.parquet(f"{workdir}/{name}/trips.parquet")
+        spark.createDataFrame([(" -74,40,-73,41 ",), ("-74,40,-73",)], "rectangle STRING").write.parquet(f"{workdir}/{name}/zones.parquet")
+    prefix = f"{workdir}/task"
+    for name, points in (("old", 1), ("new", 3)):
+        spatial.spatial_task_batch(spark, f"{workdir}/old", prefix, [("hotzoneanalysis", f"{workdir}/{name}")])
+        assert [tuple(r) for r in read_csv(spark, f"{prefix}0", "z STRING, n BIGINT").collect()] == [(" -74,40,-73,41 ", points)]
+    assert [tuple(r) for r in spark.read.parquet(f"{prefix}0-quarantine/zones").collect()] == [("-74,40,-73", "bad_rectangle")]
+    assert [tuple(r) for r in spark.read.parquet(f"{prefix}0-quarantine/trips").collect()] == [(9, "bad_time")]

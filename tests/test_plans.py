@@ -5,6 +5,7 @@ from tessera.operators import hotspots, spatial
 from tessera.plans import fragments, movies
 from tessera.plans import spatial as spatial_plan
 from tessera.sources.tables import read_table
+from tessera.sources.trips import load_trips
 from tessera.sources.zones import load_zones
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -39,15 +40,21 @@ def test_range_query_reads_only_candidate_fragments(spark, workdir):
 
 
 def test_zone_join_is_an_equi_join(spark, sf0001):
-    points = spatial_plan.staged_trips(spark, sf0001).rows
+    points = load_trips(read_table(spark, sf0001, "trips")).rows
     zones = load_zones(read_table(spark, sf0001, "zones")).rows
     plan = _plan(spatial.points_in_zones(points, zones))
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_pickups_are_parsed_once_in_the_scan(spark, sf0001):
+    pickups = load_trips(read_table(spark, sf0001, "trips")).rows
+    plan = _plan(spatial.zone_counts(pickups, load_zones(read_table(spark, sf0001, "zones")).rows))
+    assert plan.count("translate(pickup_point") <= 1
+
+
 def test_neighbour_sums_form_no_cell_pairs(spark, sf0001):
-    counts = hotspots.cell_counts(spatial_plan.staged_trips(spark, sf0001).rows)
+    counts = hotspots.cell_counts(load_trips(read_table(spark, sf0001, "trips")).rows)
     plan = _plan(hotspots.neighbour_sums(counts))
     assert "Join" not in plan and "Generate" in plan
 
