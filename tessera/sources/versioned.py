@@ -42,13 +42,14 @@ VERSIONS = "_versions"
 
 
 def _version_names(spark: SparkSession, table_dir: str) -> list[str]:
-    """Version markers, named ``<12-digit version>-<batch id>.json``."""
+    """Version markers, named ``<12-digit version>.json``."""
     return [n for n in list_children(spark, f"{table_dir}/{VERSIONS}") if n.endswith(".json")]
 
 
 def has_version_for(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
-    """Whether a batch is already merged: one directory listing, no file reads."""
-    return any(name[13:-5] == batch_id for name in _version_names(spark, table_dir))
+    """Whether a batch is already merged; the newest record lists all merged batches."""
+    latest = latest_version(spark, table_dir)
+    return latest is not None and batch_id in latest["merged"]
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> dict | None:
@@ -56,10 +57,21 @@ def latest_version(spark: SparkSession, table_dir: str) -> dict | None:
     return read_json_marker(spark, f"{table_dir}/{VERSIONS}/{max(names)}") if names else None
 
 
-def _publish_version(spark: SparkSession, table_dir: str, batch_id: str, record: dict) -> bool:
-    """Make a version visible; creating this one marker is the atomic step, and it
-    names the batch too, so a merged batch is never merged twice."""
-    return write_json_marker(spark, f"{table_dir}/{VERSIONS}/{int(record['version']):012d}-{batch_id}.json", record)
+def _publish_next(spark: SparkSession, table_dir: str, batch_id: str, build) -> bool:
+    """Publish what ``build(latest, version)`` writes as the next version, once per ``batch_id``.
+
+    A version has one marker, which is created only if absent. Of two writers that start
+    from the same version one publishes; the other builds again on top of it.
+    """
+    while True:
+        latest = latest_version(spark, table_dir)
+        merged = latest["merged"] if latest is not None else []
+        if batch_id in merged:
+            return False
+        version = 0 if latest is None else int(latest["version"]) + 1
+        record = {**build(latest, version), "version": version, "merged": [*merged, batch_id]}
+        if write_json_marker(spark, f"{table_dir}/{VERSIONS}/{version:012d}.json", record):
+            return True
 
 
 def read_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -78,14 +90,13 @@ def merge_version(batch: DataFrame, table_dir: str, batch_id: str, schema: str,
     write and the commit record reproduces the same table.
     """
     spark = batch.sparkSession
-    if has_version_for(spark, table_dir, batch_id):
-        return False
-    latest = latest_version(spark, table_dir)
-    current = read_version(spark, table_dir, schema)
-    version = 0 if latest is None else int(latest["version"]) + 1
-    path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
-    merge(current, batch).write.parquet(path)
-    return _publish_version(spark, table_dir, batch_id, {"version": version, "path": path})
+
+    def build(latest: dict | None, version: int) -> dict:
+        current = spark.createDataFrame([], schema) if latest is None else spark.read.schema(schema).parquet(latest["path"])
+        path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
+        merge(current, batch).write.parquet(path)
+        return {"path": path}
+    return _publish_next(spark, table_dir, batch_id, build)
 
 
 def sum_by_key(keys: list[str], value: str):
@@ -122,28 +133,23 @@ def merge_bucketed(batch: DataFrame, table_dir: str, batch_id: str, schema: str,
     grouping needs no further shuffle and each bucket is written as one file set.
     """
     spark = batch.sparkSession
-    if has_version_for(spark, table_dir, batch_id):
-        return False
-    latest = latest_version(spark, table_dir)
-    if latest is not None and int(latest.get("bucket_count", buckets)) != buckets:
-        raise ValueError(f"{table_dir} uses {latest['bucket_count']} buckets")
-    manifest = dict(latest["buckets"]) if latest is not None else {}
-    version = 0 if latest is None else int(latest["version"]) + 1
     tagged = batch.withColumn(BUCKET, _bucket_of(keys, buckets))
-    # At most ``buckets`` small integers come back.
-    touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
-    if not touched:
-        return _publish_version(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
-                                                              "buckets": manifest})
-    current_paths = [manifest[str(b)] for b in touched if str(b) in manifest]
-    rows = tagged
-    if current_paths:
-        current = spark.read.schema(schema).parquet(*current_paths).withColumn(BUCKET, _bucket_of(keys, buckets))
-        rows = current.unionByName(tagged)
-    merged = reduce(rows.repartition(len(touched), BUCKET), [BUCKET, *keys])
-    path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
-    merged.write.partitionBy(BUCKET).parquet(path)
-    for b in touched:
-        manifest[str(b)] = f"{path}/{BUCKET}={b}"
-    return _publish_version(spark, table_dir, batch_id, {"version": version, "bucket_count": buckets,
-                                                          "buckets": manifest})
+
+    def build(latest: dict | None, version: int) -> dict:
+        if latest is not None and int(latest["bucket_count"]) != buckets:
+            raise ValueError(f"{table_dir} uses {latest['bucket_count']} buckets")
+        manifest = dict(latest["buckets"]) if latest is not None else {}
+        # At most ``buckets`` small integers come back.
+        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        if touched:
+            current_paths = [manifest[str(b)] for b in touched if str(b) in manifest]
+            rows = tagged
+            if current_paths:
+                current = spark.read.schema(schema).parquet(*current_paths).withColumn(BUCKET, _bucket_of(keys, buckets))
+                rows = current.unionByName(tagged)
+            merged = reduce(rows.repartition(len(touched), BUCKET), [BUCKET, *keys])
+            path = f"{table_dir}/version={version}-{uuid.uuid4().hex[:8]}"
+            merged.write.partitionBy(BUCKET).parquet(path)
+            manifest.update({str(b): f"{path}/{BUCKET}={b}" for b in touched})
+        return {"bucket_count": buckets, "buckets": manifest}
+    return _publish_next(spark, table_dir, batch_id, build)

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tessera.plans import merges
+from tessera.sources import versioned
 from tests.compare import duck_connection, duck_rows, spark_rows
 
 LATEST_SQL = """
@@ -44,3 +45,22 @@ def test_zone_count_merge_adds_per_batch_once(spark, workdir):
     merges.merge_zone_counts(a, store, "day-1")
     got = {r.rectangle: r.num_points for r in merges.read_zone_counts(spark, store).collect()}
     assert got == {"z1": 5, "z2": 1, "z3": 4}
+
+
+def test_two_writers_from_one_version_keep_both_batches(spark, workdir):
+    schema, store = "k STRING, n BIGINT", f"{workdir}/counts"
+    add = versioned.sum_by_key(["k"], "n")
+    mine, other = (spark.createDataFrame([("a", n)], schema) for n in (1, 10))
+    calls = []
+
+    def overtaken(current, batch):
+        # The other writer publishes while the first merge of this one is under way.
+        calls.append(1)
+        if len(calls) == 1:
+            versioned.merge_version(other, store, "other", schema, add)
+        return add(current, batch)
+
+    assert versioned.merge_version(mine, store, "mine", schema, overtaken)
+    assert len(calls) == 2
+    assert [tuple(r) for r in versioned.read_version(spark, store, schema).collect()] == [("a", 11)]
+    assert not versioned.merge_version(other, store, "other", schema, add)
