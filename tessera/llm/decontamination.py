@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import ALPHANUMERIC, SHINGLE_WORDS, mix, shingle_hashes, text_blocks, word_hashes
 
-#: Characters of benchmark text that one pass over the texts compares; larger benchmarks take more passes.
-PASS_CHARACTERS = 20_000_000
+#: Benchmark items, and characters of them, that one pass over the texts compares; larger benchmarks take more passes.
+PASS_ITEMS, PASS_CHARACTERS = 4_000, 8_000_000
 BITS, BLOCKS, RADIUS = 64, 6, 18
 #: Windows start within so many words where they are fingerprinted together, which bounds memory for long texts.
 STRETCH = 4096
@@ -47,8 +47,17 @@ def fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray,
     return ((held[at + size] > held[at]).astype(np.uint64) << _SHIFTS).sum(axis=1, dtype=np.uint64)
 
 
-def blocks_of(value: int) -> list[int]:
-    return [(value >> a) & ((1 << (b - a)) - 1) for a, b in zip(_CUTS, _CUTS[1:])]
+def block_keys(prints: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One row per block and one column per fingerprint: the block's bits, told apart by block and length of text."""
+    return np.stack([((lengths * BLOCKS + k) << (_CUTS[1] + 1)) + ((prints >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1)).astype(np.int64)
+                     for k, (a, b) in enumerate(zip(_CUTS, _CUTS[1:]))])
+
+
+def block_variants(block: int) -> np.ndarray:
+    """Masks that flip so few bits of a block that one of the blocks of any near fingerprint is met."""
+    width = _CUTS[block + 1] - _CUTS[block]
+    return np.array([sum(1 << b for b in bits) for flips in range(RADIUS // BLOCKS + 1)
+                     for bits in itertools.combinations(range(width), flips)], dtype=np.int64)
 
 
 class Benchmark:
@@ -71,17 +80,29 @@ class Benchmark:
         self.weights = np.array([math.log(1 + len(self.items) / frequency[s]) for s in self.known.tolist()])
         self.weight_of = dict(zip(self.known.tolist(), self.weights.tolist()))
         self.lengths = sorted({n for _, n in self.items})
-        self.index: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        self.prints = []
-        for k, (counts, (_, n_words)) in enumerate(zip(self.counts, self.items)):
+        self.prints = np.zeros(len(self.items), dtype=np.uint64)
+        for k, counts in enumerate(self.counts):
             values = np.array(list(counts.elements()), dtype=np.uint64)
             weights = np.array([self.weight_of[v] for v in values.tolist()])
-            self.prints.append(int(fingerprints(values, weights, np.zeros(1, dtype=np.int64), len(values))[0]))
-            for block, value in enumerate(blocks_of(self.prints[-1])):
-                width = _CUTS[block + 1] - _CUTS[block]
-                for flips in range(RADIUS // BLOCKS + 1):
-                    for bits in itertools.combinations(range(width), flips):
-                        self.index[n_words, block, value ^ sum(1 << b for b in bits)].append(k)
+            self.prints[k] = fingerprints(values, weights, np.zeros(1, dtype=np.int64), len(values))[0]
+        plain = block_keys(self.prints, np.array([n for _, n in self.items], dtype=np.int64))
+        variants = [np.bitwise_xor.outer(keys, block_variants(block)) for block, keys in enumerate(plain)]
+        listed = np.concatenate([np.repeat(np.arange(len(self.items), dtype=np.int32), v.shape[1]) for v in variants])
+        keys = np.concatenate([v.ravel() for v in variants])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.listed = keys[order], listed[order]
+
+    def near(self, prints: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and items of ``n_words`` words whose fingerprints differ in at most ``RADIUS`` bits, as positions."""
+        pairs = []
+        for keys in block_keys(prints, np.int64(n_words)):
+            first = np.searchsorted(self.keys, keys)
+            count = np.searchsorted(self.keys, keys, side="right") - first
+            at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            pairs.append(np.repeat(np.arange(len(prints)), count) * len(self.items) + self.listed[at])
+        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.items))
+        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
+        return window[close], item[close]
 
     def similarity(self, window: Counter, item: int) -> float:
         """Weighted Jaccard similarity of two bags of shingles."""
@@ -108,16 +129,15 @@ class Benchmark:
             enough = (held[size:] - held[:-size]) >= self.min_similarity * (total[size:] - total[:-size]) - 1e-9
             starts = np.flatnonzero(enough)
             stretches = np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1) if len(starts) else []
-            values = [v for part in stretches for v in fingerprints(shingles, weights, part, size).tolist()]
-            for start, value in zip(starts.tolist(), values):
-                near = {k for block, part in enumerate(blocks_of(value)) for k in self.index.get((n_words, block, part), ())}
-                bag = None
-                for k in near:
-                    if (value ^ self.prints[k]).bit_count() <= RADIUS:
-                        bag = bag or Counter(shingles[start:start + size].tolist())
-                        similarity = self.similarity(bag, k)
-                        if similarity >= self.min_similarity:
-                            best[k] = max(best.get(k, (0.0, 0)), (similarity, -start))
+            for part in stretches:
+                bag, bag_at = Counter(), -1
+                for window, k in zip(*self.near(fingerprints(shingles, weights, part, size), n_words)):
+                    start = int(part[window])
+                    if start != bag_at:
+                        bag, bag_at = Counter(shingles[start:start + size].tolist()), start
+                    similarity = self.similarity(bag, k)
+                    if similarity >= self.min_similarity:
+                        best[k] = max(best.get(k, (0.0, 0)), (similarity, -start))
         return [(self.items[k][0], -start, similarity) for k, (similarity, start) in sorted(best.items())]
 
 
@@ -160,7 +180,7 @@ def _passes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[t
     for row in benchmark.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(text_col).isNotNull()).toLocalIterator():
         group.append((row[0], row[1]))
         size += len(row[1])
-        if size > PASS_CHARACTERS:
+        if size > PASS_CHARACTERS or len(group) == PASS_ITEMS:
             yield group
             group, size = [], 0
     yield group

@@ -12,11 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -44,7 +43,9 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     """Cut a string column into blocks ``(first_row, end_row, utf8, offsets)``.
 
     ``offsets`` has one entry more than the block has rows; a null text is empty.
+    Memory that earlier batches used goes back to the system first, as a task's worker lives on in later stages.
     """
+    pa.default_memory_pool().release_unused()
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -59,25 +60,13 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, dtype=np.uint64)
-    out[0] = 1
+def _powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the hash base."""
+    out = np.full(n, _ODD, dtype=np.uint64)
+    out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown on demand."""
-
-    forward = _powers(_ODD, 1 << 12)
-    backward = _powers(_ODD_INVERSE, 1 << 12)
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.forward) <= n:
-            cls.forward, cls.backward = _powers(_ODD, 2 * n), _powers(_ODD_INVERSE, 2 * n)
-        return cls.forward, cls.backward
-
-
 def word_hashes(utf8: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a block, with A-Z lower-cased.
 
@@ -91,17 +80,17 @@ def word_hashes(utf8: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> t
     before[0] = False
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < n]] = False
-    after = np.empty(n, dtype=bool)
-    after[-1] = False
-    after[:-1] = inside[1:]
-    after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(inside & ~after) + 1
-    forward, backward = _Powers.upto(n)
-    lowered = utf8 + np.where((utf8 >= 65) & (utf8 <= 90), np.uint8(32), np.uint8(0))
-    running = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((lowered.astype(np.uint64) + np.uint64(1)) * forward[:n], out=running[1:])
-    hashes = mix((running[ends] - running[starts]) * backward[starts])
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+    sizes = np.diff(starts, append=n)
+    place = np.arange(starts[0], n, dtype=np.int32)
+    place -= np.repeat(starts.astype(np.int32), sizes)
+    lowered = utf8[starts[0]:] + np.where((utf8[starts[0]:] >= 65) & (utf8[starts[0]:] <= 90), np.uint8(32), np.uint8(0))
+    terms = _powers(int(sizes.max()))[place]
+    terms *= lowered.astype(np.uint64) + np.uint64(1)
+    terms[~inside[starts[0]:]] = 0
+    hashes = mix(np.add.reduceat(terms, starts - starts[0]))
     return hashes, np.searchsorted(starts, offsets)
 
 
