@@ -84,8 +84,8 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near-duplicate texts and which document of each stays."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    """Groups of texts with a similarity of 0.85 or more and which document of each stays."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), min_similarity=0.85)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Two texts are linked when their sets of five-word shingles have a Jaccard
 similarity of at least ``min_similarity``. The steps:
 
-1. Each text gets 192 MinHash values in 32 bands of six. At similarity 0.85 a
-   pair misses every band with a probability below one in a million. Texts with
-   equal shingle sets are one node from here on.
+1. Each text gets 192 MinHash values in 32 bands of six. A pair misses every band
+   with a probability of 6 in 100,000 at similarity 0.8 and below one in a million
+   at 0.85. Texts with equal shingle sets are one node from here on.
 2. Among texts that share a band, shingles that no other such text has are
    counted. They bound a text's similarity to any other text, so a text with too
    many of them is out without a comparison. The bound is exact.
@@ -194,7 +194,7 @@ def _semi(docs: DataFrame, ids: DataFrame, count: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_similarity: float = 0.85, miss_probability: float = 1e-6) -> DataFrame:
+                    min_similarity: float = 0.8, miss_probability: float = 1e-6) -> DataFrame:
     """One row per document with its number of shingles and its component.
 
     Returns ``doc_id, n_shingles, component_id, kept``: ``component_id`` is the
@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         min_similarity: float = 0.85) -> DataFrame:
+                         min_similarity: float = 0.8) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
     Rows that repeat both id and text count as copies, and one of them stays. Rows without an id stay.

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_near_copies
 from tessera.llm.components import connected_components
 from tessera.llm.exact_dedup import exact_duplicates, perfect_hash, slots
 from tessera.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
@@ -30,14 +31,15 @@ def components(nodes, links):
     return group
 
 
-def test_near_duplicates_match_all_pairs(odd_docs):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_all_pairs(odd_docs, percent):
     rows = [r for r in odd_docs.collect() if r.doc_id is not None]
     sets = {r.doc_id: shingles(r.text) for r in rows}
     links = [(a, b) for a, b in itertools.combinations(sets, 2)
-             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = components(sets, links)
     assert len(set(expected.values())) < len(expected)
-    found = near_duplicates(odd_docs).collect()
+    found = near_duplicates(odd_docs, min_similarity=percent / 100).collect()
     assert len(found) == odd_docs.count()
     for r in found:
         if r.doc_id is None:
@@ -55,6 +57,15 @@ def test_drop_near_duplicates_keeps_columns_and_one_of_repeated_rows(odd_docs):
     assert set(ids) == wanted and ids.count(5) == 1 and ids.count(None) == 2
 
 
+def test_corpus_keeps_one_of_two_texts_at_082(spark):
+    words = [f"w{k}" for k in range(104)]
+    texts = [" ".join(words), " ".join(words[:94] + [f"x{k}" for k in range(10)]), " ".join(f"y{k}" for k in range(104))]
+    a, b = map(shingles, texts[:2])
+    assert round(len(a & b) / len(a | b), 2) == 0.82
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in remove_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_chains_form_one_component(spark):
     n = 300
     links = spark.range(n - 1).select((F.col("id") * 7919 % 10007).alias("a"), ((F.col("id") + 1) * 7919 % 10007).alias("b"))
