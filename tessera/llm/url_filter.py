@@ -18,6 +18,14 @@ from tessera.session import materialize
 #: (rule, verdict); a rule is a host followed by the start of a path.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
+#: Suffixes of two labels under which each name has an owner of its own: common national ones, then hosting services.
+LONG_SUFFIXES = (
+    "ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au",
+    "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn",
+    "edu.au", "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.uk", "ne.jp", "net.au", "net.br", "net.cn", "or.jp", "or.kr",
+    "org.au", "org.br", "org.cn", "org.nz", "org.uk", "org.za",
+    "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "vercel.app", "wordpress.com")
+
 #: Weakest and strongest prior, in labelled pages.
 PRIOR_STRENGTH = (2.0, 1000.0)
 
@@ -32,6 +40,20 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The public suffix of a host and its registered domain, which is the suffix plus one label.
+
+    A suffix is the last label, or the last two if they are one of ``LONG_SUFFIXES``. User names, ports and a
+    final dot do not count. An IP address has no suffix and is its own domain.
+    """
+    name = F.regexp_replace(F.regexp_replace(host, r"(?s)^.*@", ""), r"\.?(:[0-9]*)?\z", "")
+    address = name.rlike(r"^(\[.*|[0-9]+(\.[0-9]+)*)\z")
+    last_two = F.substring_index(name, ".", -2)
+    long = last_two.isin(*LONG_SUFFIXES)
+    return (F.when(address, "").when(long, last_two).otherwise(F.substring_index(name, ".", -1)),
+            F.when(address, name).when(long, F.substring_index(name, ".", -3)).otherwise(last_two))
+
+
 def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RULES) -> tuple[Column, Column]:
     """The longest rule that fits a host or one above it and starts the path, and its verdict; null without one."""
     rule = verdict = F.lit(None).cast("string")
@@ -68,13 +90,11 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 1
     posterior of its domain's prior. ``lower`` and ``upper`` are the posterior mean minus and plus
     ``deviations`` standard deviations.
     """
-    labels = F.split("host", r"\.")
+    suffix, domain = registered_domain(F.col("host"))
     tally = materialize(
         pages.join(outcomes, "page_id", "left").groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("n_bad"))
-        .select("*", F.element_at(labels, -1).alias("suffix"), F.lit("").alias("root"),
-                F.when(F.size(labels) > 2, F.concat_ws(".", F.slice(labels, -3, 3))).otherwise(F.col("host"))
-                .alias("domain")), "host-tally")
+        .select("*", suffix.alias("suffix"), F.lit("").alias("root"), domain.alias("domain")), "host-tally")
     overall = tally.groupBy("root").agg(((F.sum("n_bad") + 0.5) / (F.sum("n") + 1)).alias("rate"))
     suffixes = _shrunk(tally, "suffix", overall, "root").select("suffix", _rate())
     domains = _shrunk(tally, "domain", suffixes, "suffix").select("domain", _rate())

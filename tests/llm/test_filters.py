@@ -4,12 +4,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import drop_leaks, find_leaks
 from tessera.llm.jobs import TOXIC_FROM, document_toxicity
 from tessera.llm.licenses import BASE_PHRASES, evaluate, scan_licenses
 from tessera.llm.toxicity import fold, learn_lexicon, score_toxicity
-from tessera.llm.url_filter import judge_urls
+from tessera.llm.url_filter import judge_urls, registered_domain
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):
@@ -97,6 +98,26 @@ def test_urls(spark):
     assert judge_urls(pages, labels.where("false")).where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
+def test_unlabelled_hosts_follow_their_registered_domain(spark):
+    # Made-up hosts: 40 labelled pages each, then pages without labels.
+    labelled = {"www.casino.com": True, "www.bets.co.uk": True, "a.shop.com": False, "b.news.com": False, "www.paper.co.uk": False}
+    unlabelled = {"cdn.casino.com": "block", "casino.com:8080": "block", "m.bets.co.uk": "block", "m.paper.co.uk": "allow",
+                  "other.co.uk": "allow", "c.shop.com": "allow", "other.com": "allow"}
+    hosts = [host for host in labelled for _ in range(40)] + list(unlabelled)
+    pages = spark.createDataFrame([(k, f"http://{host}/") for k, host in enumerate(hosts)], "page_id long, url string")
+    labels = spark.createDataFrame([(k, labelled[host]) for k, host in enumerate(hosts) if host in labelled], "page_id long, bad boolean")
+    found = {r.host: r.verdict for r in judge_urls(pages, labels).collect()}
+    assert found == unlabelled | {host: "block" if bad else "allow" for host, bad in labelled.items()}
+
+
+def test_registered_domains(spark):
+    expected = {"a.b.bad.com": ("com", "bad.com"), "bad.com.": ("com", "bad.com"), "me@www.bad.com:80": ("com", "bad.com"),
+                "x.y.bbc.co.uk": ("co.uk", "bbc.co.uk"), "co.uk": ("co.uk", "co.uk"), "localhost": ("localhost", "localhost"),
+                "10.0.0.1:80": ("", "10.0.0.1"), "[::1]:80": ("", "[::1]"), "[::1]": ("", "[::1]"), "": ("", "")}
+    hosts = spark.createDataFrame([(host,) for host in expected], "host string")
+    assert {r[0]: tuple(r)[1:] for r in hosts.select("host", *registered_domain(F.col("host"))).collect()} == expected
+
+
 @pytest.mark.parametrize("job", [scan_licenses, lambda d: score_toxicity(d, {"x": 1.0})])
 def test_empty_table(no_docs, job):
     assert job(no_docs).count() == 0
