@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.clustering import cluster_vectors
 from tessera.llm.decontamination import find_leaks
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.licenses import scan_licenses
@@ -98,3 +99,15 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = read_table(spark, tables_dir, "labels").select(
         F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     return judge_urls(read_table(spark, tables_dir, "pages"), outcomes)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all embeddings around eight centroids; each row names its centroid's digest and the sums of distances."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    per_cluster = F.array(*[F.struct(F.lit(inertia).cast("bigint").alias("inertia"), F.lit(digest).alias("digest"))
+                            for inertia, digest in zip(found.inertia, found.digests())])
+    if not found.centroids:
+        per_cluster = F.lit(None).cast("array<struct<inertia bigint, digest string>>")
+    own = F.get(per_cluster, F.col("cluster"))
+    return found.assigned.select("vec_id", "cluster", "distance", own["inertia"].alias("cluster_inertia"),
+                                 F.lit(sum(found.inertia)).cast("bigint").alias("inertia"), own["digest"].alias("centroid_sha256"))
