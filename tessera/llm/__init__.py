@@ -2,6 +2,7 @@
 
 One module per job: sharding, toxicity scoring, licence scans, a tokenised
 binary store, token counts, source mixing, exact and near-duplicate removal,
-benchmark decontamination and URL filtering. ``jobs`` applies each of them to
+benchmark decontamination, URL filtering, vector clustering, main text of web
+pages and the tree of shared conversation prefixes. ``jobs`` applies each of them to
 the tables of a data folder.
 """

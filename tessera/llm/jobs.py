@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm.clustering import cluster_vectors
 from tessera.llm.decontamination import find_leaks
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.html_text import extract_text
 from tessera.llm.licenses import scan_licenses
 from tessera.llm.mixing import words_taken
 from tessera.llm.near_dedup import near_duplicates
@@ -111,3 +112,8 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = F.get(per_cluster, F.col("cluster"))
     return found.assigned.select("vec_id", "cluster", "distance", own["inertia"].alias("cluster_inertia"),
                                  F.lit(sum(found.inertia)).cast("bigint").alias("inertia"), own["digest"].alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_text(read_table(spark, tables_dir, "pages"))
