@@ -10,9 +10,11 @@ groups that cannot hold a wanted document.
 from __future__ import annotations
 
 import hashlib
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,22 @@ from pyspark.sql import functions as F
 from tessera.llm.words import text_blocks
 
 #: Words a worker remembers with their ids; beyond it, it starts afresh.
-KNOWN_WORDS = 1 << 18
-CLOSING = b".,;:!?|"
+KNOWN_WORDS = 3 << 18
+#: Marks that may close a word. Not "'", which starts endings like 's, nor brackets that special tokens use.
+CLOSING = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 SCHEMA = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(16 << 20)}
 
 
 def _stem(word: bytes) -> bytes:
-    """The word without closing punctuation, if a letter comes before that."""
+    """The word without closing punctuation, if a letter comes before that.
+
+    It must still be one in normal form and lower case, where some letters become a letter and a mark.
+    """
     stem = word.rstrip(CLOSING)
-    return stem if stem and stem.decode()[-1].isalpha() else word
+    letter = stem[-1:].isalpha() or (stem and normalize("NFC", stem.decode()[-1]).lower()[-1].isalpha())
+    return stem if letter else word
 
 
 class Encoder:
@@ -53,6 +60,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[bytes, bytes] = {}
+        # Ids that end a piece, where the vocabulary tells; null where it doesn't.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix)
+                              for i in range(self.tokenizer.get_vocab_size())]) if suffix else None
         probes = ["ab cd", "Ab\ncd", "a  b\t c1", " ab. 'S x ", "é\r\n̈ b"]
         self.by_word = all(self._ids([p])[0] == b"".join(self._ids(p.split())) for p in probes) and all(
             self._ids(["ab" + mark])[0] == b"".join(self._ids(["ab", mark])) for mark in CLOSING.decode())
@@ -68,22 +79,44 @@ class Encoder:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the ids of ``words``; the parts before closing punctuation are encoded once."""
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+        stems = {w: stem for w in words if w[-1] in CLOSING and len(stem := _stem(w)) < len(w)}
+        parts = {p for w, stem in stems.items() for p in (stem, w[len(stem):])}
+        missing = [*(words - stems.keys()), *(p for p in parts - words if p not in self.words)]
+        for start in range(0, len(missing), 4096):
+            part = missing[start:start + 4096]
+            self.words.update(zip(part, self._pieces([w.decode() for w in part])))
+        self.words.update({w: self.words[stem] + self.words[w[len(stem):]] for w, stem in stems.items()})
+
+    def _pieces(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words that make one piece each are encoded as one text, which is cut after each piece."""
+        letters = [w for w in words if w.isalpha()] if self.ends is not None else []
+        ids = np.frombuffer(self._ids([" ".join(letters)])[0], dtype=np.uint32)
+        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist() if letters else []
+        if not letters or len(cuts) != len(letters):
+            return self._ids(words)
+        flat = ids.tobytes()
+        known = dict(zip(letters, (flat[4 * a:4 * b] for a, b in zip([0, *cuts], cuts))))
+        others = [w for w in words if w not in known]
+        known.update(zip(others, self._ids(others)))
+        return [known[w] for w in words]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian 32-bit integers."""
         if not self.by_word:
             return [self._ids([t.decode()])[0] for t in texts]
         split = [t.split() for t in texts]
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        new = set().union(*split).difference(self.words)
-        stems = {w: _stem(w) for w in new}
-        missing = list({p for w, stem in stems.items() for p in (stem, w[len(stem):]) if p and p not in self.words})
-        for start in range(0, len(missing), 4096):
-            part = missing[start:start + 4096]
-            self.words.update(zip(part, self._ids([w.decode() for w in part])))
-        self.words.update((w, self.words[stem] + self.words[w[len(stem):]])
-                          for w, stem in stems.items() if len(stem) < len(w))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        found = [list(map(self.words.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
+        if new:
+            self._learn(new)
+            for k, ids in enumerate(found):
+                if None in ids:
+                    found[k] = [self.words[w] if i is None else i for w, i in zip(split[k], ids)]
+        return list(map(b"".join, found))
 
 
 def _encoded(definition: str, end_id: int):

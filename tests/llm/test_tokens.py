@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm.token_counts import count_tokens
-from tessera.llm.token_store import read_documents, token_catalogue, write_tokens
+from tessera.llm.token_store import Encoder, read_documents, token_catalogue, write_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -51,3 +52,17 @@ def test_empty_table(spark, no_docs, workdir):
     assert count_tokens(no_docs, os.path.join(FOLDER, "byte_bpe_50k.json")).count() == 0
     write_tokens(no_docs, f"{workdir}/none", os.path.join(FOLDER, "word_bpe_49k.json"))
     assert token_catalogue(spark, f"{workdir}/none").count() == 0
+
+
+def test_random_texts_equal_the_library(spark):
+    """Odd letters, marks and special tokens in any order, also letters that change in lower case or normal form."""
+    rng = random.Random(9)
+    odd = ["a", "B", " ", ".", ",", "'s", "'", "&", "*", "_", "-", "1", "½", "é", "é", "İ", "ſ", "Σ", "क़", "中", "\x85", "\n", "<|endoftext|>"]
+    texts = ["".join(rng.choices(odd, k=rng.randrange(25))) for _ in range(20_000)]
+    texts += ["".join(chr(rng.randrange(0xD7FF)) + rng.choice(["", " ", "."]) for _ in range(rng.randrange(10))) for _ in range(20_000)]
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = Encoder.of(file.read())
+    expected = library("word_bpe_49k.json").encode_batch(texts, add_special_tokens=False)
+    for start in range(0, len(texts), 500):
+        found = encoder.encode([text.encode() for text in texts[start:start + 500]])
+        assert found == [np.array(e.ids, dtype="<u4").tobytes() for e in expected[start:start + 500]]
