@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import number_rows
-from tessera.storage import (committed_ids, is_committed, path_exists, read_json_marker, record_commit,
+from tessera.storage import (committed_rows, commits, is_committed, path_exists, read_json_marker, record_commit,
                              write_json_marker)
 
 RANGE = "range"
@@ -61,7 +61,8 @@ def scheme_record(spark: SparkSession, layout_dir: str) -> dict:
 def _append(rows: DataFrame, layout_dir: str, scheme: str, commit_id: str) -> None:
     """Write ``rows`` (with ``fragment``) as one committed attempt, unless already committed."""
     spark = rows.sparkSession
-    if is_committed(spark, layout_dir, commit_id):
+    done = commits(spark, layout_dir)
+    if is_committed(done, commit_id):
         return
     attempt = uuid.uuid4().hex
     out = (rows.select(_named(F.col("fragment"), scheme).alias("fragment_name"), *COLUMNS[scheme])
@@ -69,12 +70,7 @@ def _append(rows: DataFrame, layout_dir: str, scheme: str, commit_id: str) -> No
     out.write.mode("append").partitionBy("attempt", "fragment_name").parquet(layout_dir)
     new_dir = f"{layout_dir}/attempt={attempt}"
     written = spark.read.schema(SCHEMA[scheme]).parquet(new_dir).count() if path_exists(spark, new_dir) else 0
-    record_commit(spark, layout_dir, commit_id, {"attempt": attempt, "rows": written})
-
-
-def committed_rows(spark: SparkSession, layout_dir: str) -> int:
-    """Rows in the layout, from the commit records alone (no scan)."""
-    return sum(int(r["rows"]) for r in committed_ids(spark, layout_dir).values())
+    record_commit(spark, layout_dir, done, attempt, commit_id, written)
 
 
 def read_layout(spark: SparkSession, layout_dir: str, fragments: list[int] | None = None) -> DataFrame:
@@ -83,7 +79,7 @@ def read_layout(spark: SparkSession, layout_dir: str, fragments: list[int] | Non
     With ``fragments``, only those fragment folders are listed and read.
     """
     scheme = scheme_record(spark, layout_dir)["scheme"]
-    attempts = [r["attempt"] for r in committed_ids(spark, layout_dir).values()]
+    attempts = [commit.folder for commit in commits(spark, layout_dir)]
     df = (spark.read.schema(f"{SCHEMA[scheme]}, attempt STRING, fragment_name STRING")
           .parquet(layout_dir).where(F.col("attempt").isin(attempts)))
     if fragments is not None:
@@ -139,7 +135,7 @@ def round_robin_fragment(rows: DataFrame, layout_dir: str, n: int = 5, order_col
                          commit_id: str = "load") -> None:
     """Write the round-robin layout of ``rows`` dealt in ``order_col`` order."""
     create_layout(rows.sparkSession, layout_dir, ROUND_ROBIN, n)
-    if is_committed(rows.sparkSession, layout_dir, commit_id):
+    if is_committed(commits(rows.sparkSession, layout_dir), commit_id):
         return
     _append(deal_round_robin(rows, n, order_col), layout_dir, ROUND_ROBIN, commit_id)
 
@@ -147,10 +143,11 @@ def round_robin_fragment(rows: DataFrame, layout_dir: str, n: int = 5, order_col
 def round_robin_insert(batch: DataFrame, layout_dir: str, commit_id: str, order_col: str = "seq") -> None:
     """Append a batch, continuing the rotation from the committed row count."""
     spark = batch.sparkSession
-    if is_committed(spark, layout_dir, commit_id):
+    done = commits(spark, layout_dir)
+    if is_committed(done, commit_id):
         return
     n = scheme_record(spark, layout_dir)["n"]
-    start = committed_rows(spark, layout_dir)
+    start = committed_rows(spark, layout_dir, done)
     _append(deal_round_robin(batch, n, order_col, start), layout_dir, ROUND_ROBIN, commit_id)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import fragments as FR
 from tessera.operators import spatial
 from tessera.operators.integrity import latest_per_key
-from tessera.sources import versioned
+from tessera.sources import batches
 from tessera.sources.trips import load_trips
 from tessera.sources.zones import load_zones
 
@@ -17,39 +17,31 @@ ZONE_COUNT_SCHEMA = "rectangle STRING, num_points BIGINT"
 LOG_SCHEMA = "seq BIGINT, userid BIGINT, movieid BIGINT, rating DOUBLE, timestamp BIGINT"
 
 
-def _latest(rows: DataFrame, group_keys: list[str]) -> DataFrame:
-    """The latest row per group (greatest timestamp, then greatest rating)."""
-    return latest_per_key(rows, tuple(group_keys))
-
-
-def upsert_ratings(batch: DataFrame, store_dir: str, batch_id: str, buckets: int = 64) -> bool:
+def upsert_ratings(batch: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Merge a ratings batch into the stored keyed table: per (userid, movieid) the
     row with the greatest timestamp wins, then the greatest rating (NULL lowest).
 
-    The table is hash-bucketed on the key, so a batch rewrites only the buckets
-    it touches. Rows without a movie id are skipped. Returns False when the
-    batch was already merged; merging is order-free, so batches may arrive in
-    any order.
+    Rows without a movie id are skipped. Returns False when the batch was already
+    merged. Batches may arrive in any order.
     """
     rows = (batch.where(F.col("movieid").isNotNull())
             .select("userid", "movieid", F.col("rating").cast("decimal(38,18)"), "timestamp"))
-    return versioned.merge_bucketed(rows, store_dir, batch_id, RATINGS_SCHEMA, ["userid", "movieid"],
-                                    _latest, buckets)
+    return batches.merge_batch(rows, store_dir, batch_id, RATINGS_SCHEMA,
+                               lambda table, new: latest_per_key(table.unionByName(new)))
 
 
 def read_ratings_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    return versioned.read_bucketed(spark, store_dir, RATINGS_SCHEMA)
+    return batches.read_merged(spark, store_dir, RATINGS_SCHEMA)
 
 
 def merge_zone_counts(batch_counts: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Upsert one batch of per-zone counts: an existing zone adds the batch count,
     a new zone is inserted. A batch id already merged adds nothing."""
-    return versioned.merge_version(batch_counts.select("rectangle", "num_points"), store_dir, batch_id,
-                                   ZONE_COUNT_SCHEMA, versioned.sum_by_key(["rectangle"], "num_points"))
+    return batches.merge_batch(batch_counts, store_dir, batch_id, ZONE_COUNT_SCHEMA, batches.add_by_key("rectangle"))
 
 
 def read_zone_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    return versioned.read_version(spark, store_dir, ZONE_COUNT_SCHEMA)
+    return batches.read_merged(spark, store_dir, ZONE_COUNT_SCHEMA)
 
 
 def batch_zone_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -63,8 +55,7 @@ def insert_ratings(batch: DataFrame, base_dir: str, layouts: dict[str, str], bat
     Each target records its own commit, so a rerun after a stop finishes the
     targets that are missing and leaves the others untouched.
     """
-    versioned.append_committed(batch.select("seq", "userid", "movieid", "rating", "timestamp"),
-                               base_dir, batch_id)
+    batches.append_batch(batch.select("seq", "userid", "movieid", "rating", "timestamp"), base_dir, batch_id)
     if FR.RANGE in layouts:
         FR.range_insert(batch.drop("seq"), layouts[FR.RANGE], batch_id)
     if FR.ROUND_ROBIN in layouts:
@@ -72,4 +63,4 @@ def insert_ratings(batch: DataFrame, base_dir: str, layouts: dict[str, str], bat
 
 
 def read_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    return versioned.read_committed(spark, base_dir, LOG_SCHEMA)
+    return batches.read_appended(spark, base_dir, LOG_SCHEMA)

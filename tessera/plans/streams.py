@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import fragments as FR
 from tessera.plans.common import output_folder
-from tessera.sources import versioned
+from tessera.sources import batches
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 from tessera.streaming.sources import stream_table
@@ -56,7 +56,7 @@ def streaming_zone_counts(spark: SparkSession, tables_dir: str, output_dir: str
     stream = stream_table(spark, tables_dir, "trips", max_files_per_trigger)
     _run(jobs.start_zone_counts(stream, read_table(spark, tables_dir, "zones"), f"{out}/counts",
                                 f"{out}/_checkpoint"))
-    return versioned.read_version(spark, f"{out}/counts", jobs.ZONE_COUNT_SCHEMA)
+    return batches.read_merged(spark, f"{out}/counts", jobs.ZONE_COUNT_SCHEMA)
 
 
 def streaming_cell_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -64,7 +64,7 @@ def streaming_cell_counts(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_folder(spark, output_dir, "stream-cells")
     stream = stream_table(spark, tables_dir, "trips", max_files_per_trigger)
     _run(jobs.start_cell_counts(stream, f"{out}/counts", f"{out}/_checkpoint"))
-    return versioned.read_version(spark, f"{out}/counts", jobs.CELL_COUNT_SCHEMA)
+    return batches.read_merged(spark, f"{out}/counts", jobs.CELL_COUNT_SCHEMA)
 
 
 def streaming_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50, output_dir: str | None = None,
@@ -72,7 +72,7 @@ def streaming_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50, outpu
     out = output_folder(spark, output_dir, "stream-hot-cells")
     stream = stream_table(spark, tables_dir, "trips", max_files_per_trigger)
     _run(jobs.start_hot_cells(stream, f"{out}/counts", f"{out}/top", f"{out}/_checkpoint", k))
-    top = versioned.read_version(spark, f"{out}/top", jobs.TOP_CELLS_SCHEMA)
+    top = batches.read_merged(spark, f"{out}/top", jobs.TOP_CELLS_SCHEMA)
     return top.orderBy("rank").select("x", "y", "z")
 
 
@@ -89,4 +89,4 @@ def streaming_hourly_pickups(spark: SparkSession, tables_dir: str, output_dir: s
     out = output_folder(spark, output_dir, "stream-hourly")
     stream = stream_table(spark, tables_dir, "trips", max_files_per_trigger)
     _run(jobs.start_hourly_pickups(stream, f"{out}/hours", f"{out}/_checkpoint"))
-    return versioned.read_version(spark, f"{out}/hours", jobs.HOURLY_SCHEMA)
+    return batches.read_merged(spark, f"{out}/hours", jobs.HOURLY_SCHEMA)

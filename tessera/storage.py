@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -82,24 +83,48 @@ def read_json_marker(spark: SparkSession, path: str) -> dict | None:
 COMMITS = "_commits"
 
 
-def committed_ids(spark: SparkSession, table_dir: str) -> dict[str, dict]:
-    """Commit records of an append-only dataset, keyed by commit id."""
-    records = {}
-    for name in list_children(spark, f"{table_dir}/{COMMITS}"):
-        if name.endswith(".json"):
-            record = read_json_marker(spark, f"{table_dir}/{COMMITS}/{name}")
-            if record is not None:
-                records[name[:-len(".json")]] = record
-    return records
+class Commit(NamedTuple):
+    """A finished batch of a table: its place in the order of batches, its folder and its name."""
 
+    number: int
+    folder: str
+    batch_id: str
 
-def is_committed(spark: SparkSession, table_dir: str, commit_id: str) -> bool:
-    return path_exists(spark, f"{table_dir}/{COMMITS}/{commit_id}.json")
 
+def commits(spark: SparkSession, table_dir: str) -> list[Commit]:
+    """The finished batches of a table, oldest first, from one listing; no record is read."""
+    names = [n[:-len(".json")].split(".", 2) for n in list_children(spark, f"{table_dir}/{COMMITS}") if n.endswith(".json")]
+    return [Commit(int(number), folder, batch_id) for number, folder, batch_id in sorted(names)]
 
-def record_commit(spark: SparkSession, table_dir: str, commit_id: str, record: dict) -> bool:
-    """Publish a finished append; the first record for an id wins."""
-    return write_json_marker(spark, f"{table_dir}/{COMMITS}/{commit_id}.json", record)
+
+def is_committed(done: list[Commit], batch_id: str) -> bool:
+    return any(commit.batch_id == batch_id for commit in done)
+
+
+def committed_rows(spark: SparkSession, table_dir: str, done: list[Commit]) -> int:
+    """Rows of all finished batches. The newest record holds their total, so it is the only one read."""
+    if not done:
+        return 0
+    return int(read_json_marker(spark, f"{table_dir}/{COMMITS}/{_record_name(done[-1])}")["total_rows"])
+
+
+def _record_name(commit: Commit) -> str:
+    return f"{commit.number:012d}.{commit.folder}.{commit.batch_id}.json"
+
+
+def record_commit(spark: SparkSession, table_dir: str, done: list[Commit], folder: str, batch_id: str, rows: int) -> None:
+    """Publish a finished batch on top of the batches ``done``, those known when it started.
+
+    A table has one writer at a time. If another one finished a batch meanwhile, this
+    one fails and nothing is published; run it again.
+    """
+    if "/" in batch_id:
+        raise ValueError(f"a batch id names a file and can't hold '/': {batch_id}")
+    if commits(spark, table_dir) != done:
+        raise RuntimeError(f"another writer finished a batch in {table_dir}")
+    commit = Commit(done[-1].number + 1 if done else 0, folder, batch_id)
+    write_json_marker(spark, f"{table_dir}/{COMMITS}/{_record_name(commit)}",
+                      {"rows": rows, "total_rows": committed_rows(spark, table_dir, done) + rows})
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,7 @@ from tessera.functions.cells import DEFAULT_GRID, Grid
 from tessera.operators import fragments as FR
 from tessera.operators import hotspots, spatial
 from tessera.plans.spatial import hourly_counts
-from tessera.sources import versioned
+from tessera.sources import batches
 from tessera.sources.rating_log import RATING_COLUMNS, parse_rating_lines
 from tessera.sources.trips import load_trips
 from tessera.sources.zones import load_zones
@@ -44,16 +44,16 @@ def start_rating_ingest(log_stream: DataFrame, table_dir: str, quarantine_dir: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        versioned.append_committed(batch.where(F.col("reason").isNull()).select(*RATING_COLUMNS),
+        batches.append_batch(batch.where(F.col("reason").isNull()).select(*RATING_COLUMNS),
                                    table_dir, _batch_id(batch_id))
-        versioned.append_committed(batch.where(F.col("reason").isNotNull()).select("seq", "line", "reason"),
+        batches.append_batch(batch.where(F.col("reason").isNotNull()).select("seq", "line", "reason"),
                                    quarantine_dir, _batch_id(batch_id))
         batch.unpersist()
     return _start(parsed, checkpoint_dir, handle, trigger)
 
 
 def read_rating_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return versioned.read_committed(spark, table_dir, LOG_SCHEMA)
+    return batches.read_appended(spark, table_dir, LOG_SCHEMA)
 
 
 def start_range_fragments(log_stream: DataFrame, layout_dir: str, checkpoint_dir: str, n: int = 5,
@@ -87,21 +87,13 @@ def start_round_robin_fragments(log_stream: DataFrame, layout_dir: str, checkpoi
 # Running totals live in the streaming state store (a stateful aggregation with
 # no watermark, since late records must still count). In ``update`` mode each
 # micro-batch emits the new totals of the keys it touched, and the sink replaces
-# those keys in a versioned table, once per batch id.
-
-
-def _replace_merge(keys: list[str]):
-    """A merge that replaces the rows of the keys present in the batch."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
-    return merge
+# those keys in a stored table, once per batch id.
 
 
 def _start_totals(totals: DataFrame, store_dir: str, keys: list[str], schema: str, checkpoint_dir: str,
                   trigger: dict | None, after=None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versioned.merge_version(batch, store_dir, _batch_id(batch_id), schema, _replace_merge(keys))
+        batches.merge_batch(batch, store_dir, _batch_id(batch_id), schema, batches.replace_by_key(*keys))
         if after is not None:
             after(batch_id)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
@@ -139,16 +131,15 @@ def start_hot_cells(trip_stream: DataFrame, counts_dir: str, published_dir: str,
     spark = trip_stream.sparkSession
 
     def publish(batch_id: int) -> None:
-        if versioned.has_version_for(spark, published_dir, _batch_id(batch_id)):
+        if batches.has_batch(spark, published_dir, _batch_id(batch_id)):
             return
-        counts = versioned.read_version(spark, counts_dir, CELL_COUNT_SCHEMA)
+        counts = batches.read_merged(spark, counts_dir, CELL_COUNT_SCHEMA)
         scores = hotspots.getis_ord_scores(counts, grid, count_self=True)
         # At most k rows reach this window.
         order = Window.orderBy(F.col("score").desc_nulls_last(), "x", "y", "z")
         ranked = (hotspots.top_cells(scores, k).withColumn("rank", F.row_number().over(order))
                   .select(F.col("rank").cast("int"), "x", "y", "z"))
-        versioned.merge_version(ranked, published_dir, _batch_id(batch_id), TOP_CELLS_SCHEMA,
-                                lambda current, new: new)
+        batches.merge_batch(ranked, published_dir, _batch_id(batch_id), TOP_CELLS_SCHEMA, lambda current, new: new)
     return _start_totals(_cell_totals(trip_stream, grid), counts_dir, list(hotspots.CELL_KEY),
                          CELL_COUNT_SCHEMA, checkpoint_dir, trigger, after=publish)
 

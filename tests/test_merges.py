@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import merges
-from tessera.sources import versioned
+from tessera.sources import batches as stored
 from tests.compare import duck_connection, duck_rows, spark_rows
 
 LATEST_SQL = """
@@ -29,10 +30,10 @@ def test_upsert_ignores_cuts_and_order(spark, sf001, workdir):
         rng.shuffle(order)
         store = f"{workdir}/store{trial}"
         for i in order:
-            merges.upsert_ratings(batches[i], store, f"b{i}", buckets=8)
+            merges.upsert_ratings(batches[i], store, f"b{i}")
         assert spark_rows(merges.read_ratings_store(spark, store)) == want
         # A merged batch run again changes nothing.
-        assert not merges.upsert_ratings(batches[order[0]], store, f"b{order[0]}", buckets=8)
+        assert not merges.upsert_ratings(batches[order[0]], store, f"b{order[0]}")
         assert spark_rows(merges.read_ratings_store(spark, store)) == want
 
 
@@ -47,20 +48,36 @@ def test_zone_count_merge_adds_per_batch_once(spark, workdir):
     assert got == {"z1": 5, "z2": 1, "z3": 4}
 
 
-def test_two_writers_from_one_version_keep_both_batches(spark, workdir):
+def test_a_second_writer_is_refused(spark, workdir):
     schema, store = "k STRING, n BIGINT", f"{workdir}/counts"
-    add = versioned.sum_by_key(["k"], "n")
+    add = stored.add_by_key("k")
     mine, other = (spark.createDataFrame([("a", n)], schema) for n in (1, 10))
-    calls = []
 
     def overtaken(current, batch):
-        # The other writer publishes while the first merge of this one is under way.
-        calls.append(1)
-        if len(calls) == 1:
-            versioned.merge_version(other, store, "other", schema, add)
+        # The other writer finishes while this merge is under way.
+        stored.merge_batch(other, store, "other", schema, add)
         return add(current, batch)
 
-    assert versioned.merge_version(mine, store, "mine", schema, overtaken)
-    assert len(calls) == 2
-    assert [tuple(r) for r in versioned.read_version(spark, store, schema).collect()] == [("a", 11)]
-    assert not versioned.merge_version(other, store, "other", schema, add)
+    with pytest.raises(RuntimeError):
+        stored.merge_batch(mine, store, "mine", schema, overtaken)
+    assert [tuple(r) for r in stored.read_merged(spark, store, schema).collect()] == [("a", 10)]
+    assert stored.merge_batch(mine, store, "mine", schema, add)
+    assert [tuple(r) for r in stored.read_merged(spark, store, schema).collect()] == [("a", 11)]
+    assert not stored.merge_batch(other, store, "other", schema, add)
+
+
+def test_an_append_reads_one_record(spark, workdir, monkeypatch):
+    from tessera import storage
+    from tessera.operators import fragments
+
+    rows = spark.createDataFrame([(k, k, k, 3.0) for k in range(3)], "seq BIGINT, userid BIGINT, movieid BIGINT, rating DOUBLE")
+    layout, read = f"{workdir}/layout", []
+    fragments.round_robin_fragment(rows, layout, 2)
+    real = storage.read_json_marker
+    monkeypatch.setattr(storage, "read_json_marker", lambda s, path: read.append(path) or real(s, path))
+    for batch in range(4):
+        read.clear()
+        fragments.round_robin_insert(rows, layout, f"more-{batch}")
+        assert len(set(read)) <= 1
+    counts = {r.fragment: r.row_count for r in fragments.fragment_counts(spark, layout).collect()}
+    assert counts == {0: 8, 1: 7}
