@@ -182,6 +182,35 @@ def fragment_point_query(spark: SparkSession, layout_dir: str, value: float) ->
     return fragment_range_query(spark, layout_dir, value, value)
 
 
+def _slot(rating: Column, n: int, lo: float, hi: float) -> Column:
+    """The fragment of a rating, -1 below the domain and n above it; it never falls when the rating rises."""
+    return (F.when(rating < F.lit(lo), F.lit(-1)).when(rating > F.lit(hi), F.lit(n))
+            .otherwise(range_fragment_of(rating, n, lo, hi)))
+
+
+def answer_range_queries(layout_dir: str, queries: DataFrame, lo: float = 0.0, hi: float = 5.0) -> DataFrame:
+    """Stored rows for each of many ``queries(query, low, high)``, bounds inclusive, from one scan of a layout.
+
+    Ranges are first matched to the fragments that they touch; a range layout reads the folders of
+    those only. Rows then meet the ranges of their own fragment. A round-robin layout has rows of all
+    ratings in every fragment, so there rows and ranges meet by the fragment that a range layout
+    over ``lo`` to ``hi`` would give them. A range that ends before it begins, or has a null
+    bound, matches nothing. Returns ``query, fragment_name, userid, movieid, rating``, one row per query and matching row.
+    """
+    spark = queries.sparkSession
+    record = scheme_record(spark, layout_dir)
+    n, lo, hi = record["n"], record.get("lo", lo), record.get("hi", hi)
+    touched = queries.where("low <= high").select("query", "low", "high", F.explode(F.sequence(
+        _slot(F.col("low"), n, lo, hi), _slot(F.col("high"), n, lo, hi))).alias("slot"))
+    fragments = None
+    if record["scheme"] == RANGE:
+        # No more values than fragments come back.
+        fragments = sorted(r[0] for r in touched.where(F.col("slot").between(0, n - 1)).select("slot").distinct().collect())
+    rows = read_layout(spark, layout_dir, fragments).withColumn("slot", _slot(F.col("rating"), n, lo, hi))
+    return (rows.join(touched, "slot").where(F.col("rating").between(F.col("low"), F.col("high")))
+            .select("query", "fragment_name", "userid", "movieid", "rating"))
+
+
 def reconstruct_fragments(spark: SparkSession, layout_dir: str) -> DataFrame:
     """Bag union of every committed fragment, the fragment columns dropped."""
     scheme = scheme_record(spark, layout_dir)["scheme"]

@@ -12,7 +12,7 @@ from tessera.plans.common import output_folder
 from tessera.sources.loaded import Loaded
 from tessera.sources.rating_log import load_rating_log as parse_log
 from tessera.sources.rating_log import stage_rating_log
-from tessera.sources.sinks import write_delimited
+from tessera.sources.sinks import write_delimited, write_delimited_parts
 from tessera.sources.tables import read_table
 
 
@@ -100,6 +100,20 @@ def fragment_point_query(spark: SparkSession, tables_dir: str, v: float = 3.0, n
     return _query_both(spark, tables_dir, v, v, n, output_dir, "point-query")
 
 
+def stored_fragment_queries(spark: SparkSession, layouts: list[str], queries: list[tuple[float, float]],
+                            output_dir: str | None = None) -> DataFrame:
+    """Answer rating queries, given as inclusive bounds, from fragments that are already stored.
+
+    The layouts stay as they are. The answer to query i is also written under ``output_dir/query=<i>``, as
+    lines ``fragment_name,userid,movieid,rating``; a query without rows leaves no folder.
+    """
+    asked = spark.createDataFrame([(i, float(low), float(high)) for i, (low, high) in enumerate(queries)],
+                                  "query INT, low DOUBLE, high DOUBLE")
+    result = reduce(DataFrame.unionByName, [FR.answer_range_queries(layout, asked) for layout in layouts])
+    write_delimited_parts(result, f"{output_folder(spark, output_dir, 'stored-queries')}/lines", "query")
+    return result
+
+
 def fragment_counts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     dirs = build_layouts(spark, tables_dir, n)
     return reduce(DataFrame.unionByName, [FR.fragment_counts(spark, d) for d in dirs.values()])

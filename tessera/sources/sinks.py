@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Overwrite ``path`` with unquoted lines of the columns joined by ``sep``.
+def _line(columns: list[str], sep: str) -> Column:
+    """The columns joined by ``sep``.
 
-    NULLs are written as empty text first, because ``concat_ws`` would drop them
-    and shift the later fields. Line breaks inside fields become spaces, so every
-    row is one line.
+    NULLs become empty text first, because ``concat_ws`` would drop them and shift the
+    later fields. Line breaks inside fields become spaces, so every row is one line.
     """
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    line = F.regexp_replace(F.concat_ws(sep, *fields), r"\r\n|\r|\n", " ")
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    return F.regexp_replace(F.concat_ws(sep, *fields), r"\r\n|\r|\n", " ").alias("value")
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Overwrite ``path`` with unquoted lines of the columns joined by ``sep``."""
+    df.select(_line(df.columns, sep)).write.mode("overwrite").text(path)
+
+
+def write_delimited_parts(df: DataFrame, path: str, part: str, sep: str = ",") -> None:
+    """Like :func:`write_delimited`, with the lines of each value of ``part`` in a folder ``part=<value>``, without that column."""
+    df.select(part, _line([c for c in df.columns if c != part], sep)).write.mode("overwrite").partitionBy(part).text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
