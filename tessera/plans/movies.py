@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import movies as M
+from tessera.operators.similarity import similar_users
 from tessera.plans.common import rounded
 from tessera.sources.tables import read_table
 
@@ -79,6 +80,11 @@ def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                      rounded("share").alias("share"))
 
 
+def user_similarity_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each user, the k users with the most similar genre profile."""
+    return similar_users(M.user_genre_profile(*_t(spark, tables_dir, "users", "genres", "hasagenre", "ratings")), k)
+
+
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.rating_histogram(read_table(spark, tables_dir, "ratings"))
 
