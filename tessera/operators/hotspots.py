@@ -9,11 +9,9 @@ cells is ever formed.
 
 from __future__ import annotations
 
-from itertools import count
-
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, Grid, cell_index
@@ -97,6 +95,15 @@ def neighbour_sums(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
                     .alias("grid_neighbours")))
 
 
+def _gi_star(block_points: Column, z: Column, moments: Row, grid: Grid, count_self: bool = True) -> Column:
+    """The Gi* score of a cell (x, y, z) from its block sum; NULL when the grid has no variance."""
+    n = float(grid.cell_total)
+    w = grid.block_size(F.col("x"), F.col("y"), z, count_self=count_self).cast("double")
+    numerator = block_points - F.lit(float(moments["mean"])) * w
+    denominator = F.lit(float(moments["sd"])) * F.sqrt((F.lit(n) * w - w * w) / F.lit(n - 1.0))
+    return F.try_divide(numerator, F.when(denominator != 0, denominator))
+
+
 def getis_ord_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID, count_self: bool = True,
                      moments: DataFrame | None = None) -> DataFrame:
     """Gi* z-score of every occupied cell: x, y, z, point_count, score.
@@ -107,13 +114,42 @@ def getis_ord_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID, count_self: b
     The moments are a single row, read once as six numbers.
     """
     m = (moments if moments is not None else grid_moments(counts, grid)).first()
-    n = float(grid.cell_total)
-    w = grid.block_size(F.col("x"), F.col("y"), F.col("z"), count_self=count_self).cast("double")
-    numerator = F.col("block_points") - F.lit(float(m["mean"])) * w
-    denominator = F.lit(float(m["sd"])) * F.sqrt((F.lit(n) * w - w * w) / F.lit(n - 1.0))
-    return (neighbour_sums(counts, grid)
-            .select(*CELL_KEY, "point_count", F.try_divide(numerator, F.when(denominator != 0, denominator))
-                    .alias("score")))
+    score = _gi_star(F.col("block_points"), F.col("z"), m, grid, count_self)
+    return neighbour_sums(counts, grid).select(*CELL_KEY, "point_count", score.alias("score"))
+
+
+def hot_spot_trends(counts: DataFrame, grid: Grid = DEFAULT_GRID, threshold: float = 3.0, same: float = 1e-9) -> DataFrame:
+    """Per place (x, y) with pickups: ``pickups``, ``hot_days`` and ``trend`` over all days of the grid.
+
+    Every day is scored, also one without pickups at the place. ``hot_days`` counts scores of at least
+    ``threshold``; ``trend`` is Kendall's tau of score against day, where scores that differ by less than
+    ``same`` are equal: 1 if each day is hotter than all before it, -1 if each is cooler. Without variance
+    in the grid no day is hot and the trend is NULL.
+
+    A cell sends its count to the places around it, where days are added up; a place has one value a day.
+    """
+    moments = grid_moments(counts, grid).first()
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in itertools.product((-1, 0, 1), repeat=2)])
+    own = (F.col("o.dx") == 0) & (F.col("o.dy") == 0)
+    daily = (counts.select(*CELL_KEY, "point_count", F.explode(steps).alias("o"))
+             .select((F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"), "z", "point_count",
+                     F.when(own, F.col("point_count")).alias("own"))
+             .groupBy(*CELL_KEY).agg(F.sum("point_count").alias("around"), F.sum("own").alias("own")))
+    days = F.map_from_entries(F.collect_list(F.struct("z", "around")))
+    places = daily.groupBy("x", "y").agg(F.sum("own").cast("long").alias("pickups"), days.alias("days")).where("pickups IS NOT NULL")
+
+    def on(z: Column) -> Column:
+        return F.coalesce(F.try_element_at("days", z), F.lit(0))
+    scores = F.transform(F.sequence(F.lit(grid.min_z), F.lit(grid.max_z)),
+                         lambda z: _gi_star(on(z - 1) + on(z) + on(z + 1), z, moments, grid))
+    n = grid.max_z - grid.min_z + 1
+    rises = F.transform("scores", lambda score, day: F.aggregate(
+        F.slice("scores", day + 2, n), F.lit(0), lambda total, later:
+        total + F.when(later - score >= same, 1).when(score - later >= same, -1).otherwise(0)))
+    trend = F.aggregate(rises, F.lit(0), lambda total, rise: total + rise) / F.lit(n * (n - 1) / 2)
+    return places.withColumn("scores", scores).select(
+        "x", "y", "pickups", F.size(F.filter("scores", lambda s: s >= threshold)).alias("hot_days"),
+        F.when(F.get("scores", F.lit(0)).isNotNull(), trend).alias("trend"))
 
 
 def top_cells(scores: DataFrame, k: int = 50) -> DataFrame:
@@ -180,7 +216,7 @@ def hot_cell_clusters(scores: DataFrame, threshold: float = 3.0) -> DataFrame:
      .select(*CELL_KEY, "score").write.parquet(hot_path))
     hot = spark.read.parquet(hot_path)
     labels = hot.select(*CELL_KEY, _cell_id(F.col("x"), F.col("y"), F.col("z")).alias("label"))
-    for round_no in count():
+    for round_no in itertools.count():
         started = labels.withColumn("start", F.col("label"))
         updated = _jump(_propagate(_propagate(started)))
         path = f"{work}/round-{round_no}"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, Grid
 from tessera.operators import hotspots, spatial
+from tessera.operators.flows import trip_flow_matrix as flow_matrix
 from tessera.plans.common import materialize, output_folder, rounded
 from tessera.sources.loaded import Loaded
 from tessera.sources.sinks import read_csv, write_csv
@@ -274,6 +275,28 @@ def dedupe_trips(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return spark.read.parquet(out)
 
 
+def trip_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and median travel time in minutes from each grid square to each other."""
+    flows = flow_matrix(read_table(spark, tables_dir, "trips"))
+    return flows.withColumn("median_minutes", rounded("median_minutes"))
+
+
+def hot_spot_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places by the number of days on which they are hot, and whether they grow hotter or cooler."""
+    trends = hotspots.hot_spot_trends(cell_counts_of(_pickups(spark, tables_dir)))
+    return trends.withColumn("trend", rounded("trend"))
+
+
+def zone_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of zones that share points, whose pickups count in both."""
+    return spatial.overlapping_zones(_zones(spark, tables_dir))
+
+
+def late_pickup_report(spark: SparkSession, tables_dir: str, month_start: str = "2021-03-01") -> DataFrame:
+    """Pickups recorded before the study month, per zone and day."""
+    return spatial.late_pickups(_pickups(spark, tables_dir), _zones(spark, tables_dir), month_start)
+
+
 TASKS = {"hotzoneanalysis": ("trips", "zones"), "hotcellanalysis": ("trips",)}
 
 
@@ -473,3 +496,52 @@ SPATIAL_TASK_BATCH_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS}, {_PAIRS}, {_C
 SELECT 0 AS task_index, 'hotzoneanalysis' AS task, (SELECT COUNT(DISTINCT rectangle) FROM pairs) AS row_count
 UNION ALL
 SELECT 1, 'hotcellanalysis', least(50, (SELECT COUNT(*) FROM cc))"""
+
+_BOTH_ENDS = _parsed_trips_sql(extra=("dropoff_time", "dropoff_point"))
+
+TRIP_FLOW_MATRIX_SQL = f"""WITH {_BOTH_ENDS},
+once AS (SELECT DISTINCT ON (trip_id) * FROM pickups),
+ends AS (
+  SELECT *, try_strptime(NULLIF(regexp_extract(dropoff_time, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS dropoff_ts,
+         replace(replace(dropoff_point, '(', ''), ')', '') AS p FROM once),
+squares AS (
+  SELECT CAST(floor(lon / CAST(0.01 AS DOUBLE)) AS INTEGER) AS from_x, CAST(floor(lat / CAST(0.01 AS DOUBLE)) AS INTEGER) AS from_y,
+         CAST(floor(CAST(regexp_extract(p, '{_POINT_PATTERN}', 1) AS DOUBLE) / CAST(0.01 AS DOUBLE)) AS INTEGER) AS to_x,
+         CAST(floor(CAST(regexp_extract(p, '{_POINT_PATTERN}', 2) AS DOUBLE) / CAST(0.01 AS DOUBLE)) AS INTEGER) AS to_y,
+         date_diff('second', pickup_ts, dropoff_ts) / 60.0 AS minutes
+  FROM ends WHERE dropoff_ts IS NOT NULL AND regexp_full_match(p, '{_POINT_PATTERN}'))
+SELECT from_x, from_y, to_x, to_y, COUNT(*) AS trips, ROUND(CAST(median(minutes) AS DOUBLE), 6) AS median_minutes FROM squares
+WHERE from_x BETWEEN -7450 AND -7370 AND from_y BETWEEN 4050 AND 4090
+  AND to_x BETWEEN -7450 AND -7370 AND to_y BETWEEN 4050 AND 4090
+GROUP BY from_x, from_y, to_x, to_y"""
+
+HOT_SPOT_TRENDS_SQL = f"""WITH {_PARSED_TRIPS}, {_CELLS},
+places AS (SELECT x, y, SUM(point_count) AS pickups FROM cc GROUP BY x, y),
+days AS (SELECT x, y, pickups, CAST(range AS INTEGER) AS z FROM places, range(1, 32)),
+near AS (SELECT d.x, d.y, d.z, d.pickups, COALESCE(SUM(c.point_count), 0) AS s,
+                (least(d.x + 1, -7370) - greatest(d.x - 1, -7450) + 1) * (least(d.y + 1, 4090) - greatest(d.y - 1, 4050) + 1)
+                * (least(d.z + 1, 31) - greatest(d.z - 1, 1) + 1) AS w
+         FROM days d LEFT JOIN cc c ON c.x BETWEEN d.x - 1 AND d.x + 1 AND c.y BETWEEN d.y - 1 AND d.y + 1
+                                   AND c.z BETWEEN d.z - 1 AND d.z + 1
+         GROUP BY d.x, d.y, d.z, d.pickups),
+scored AS (SELECT x, y, z, pickups, CASE WHEN sd > 0 THEN
+                  (s - mean * w) / (sd * sqrt((102951.0 * w - w * w) / 102950.0)) END AS score FROM near, stats),
+hot AS (SELECT x, y, pickups, COUNT(*) FILTER (WHERE score >= 3.0) AS hot_days FROM scored GROUP BY x, y, pickups),
+tau AS (SELECT a.x, a.y, SUM(CASE WHEN b.score - a.score >= 1e-9 THEN 1 WHEN a.score - b.score >= 1e-9 THEN -1
+                                  WHEN a.score IS NOT NULL THEN 0 END) / 465.0 AS trend
+        FROM scored a JOIN scored b ON a.x = b.x AND a.y = b.y AND a.z < b.z GROUP BY a.x, a.y)
+SELECT x, y, CAST(pickups AS BIGINT) AS pickups, CAST(hot_days AS INTEGER) AS hot_days, ROUND(CAST(trend AS DOUBLE), 6) AS trend
+FROM hot JOIN tau USING (x, y)"""
+
+ZONE_OVERLAP_REPORT_SQL = f"""WITH {_ZONE_BOUNDS},
+z AS (SELECT DISTINCT * FROM zb)
+SELECT a.rectangle AS rectangle_a, b.rectangle AS rectangle_b, greatest(a.min_lon, b.min_lon) AS min_lon,
+       greatest(a.min_lat, b.min_lat) AS min_lat, least(a.max_lon, b.max_lon) AS max_lon, least(a.max_lat, b.max_lat) AS max_lat
+FROM z a JOIN z b ON a.rectangle < b.rectangle AND a.min_lon <= b.max_lon AND b.min_lon <= a.max_lon
+                 AND a.min_lat <= b.max_lat AND b.min_lat <= a.max_lat"""
+
+LATE_PICKUP_REPORT_SQL = f"""WITH {_PARSED_TRIPS}, {_ZONE_BOUNDS},
+late AS (SELECT * FROM pickups WHERE pickup_ts < '2021-03-01')
+SELECT z.rectangle, CAST(pickup_ts AS DATE) AS pickup_date, COUNT(*) AS num_points, COUNT(DISTINCT trip_id) AS late_trips
+FROM late p LEFT JOIN zb z ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
+GROUP BY 1, 2"""
