@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 # Declared columns and types of the seven tables (every column is NOT NULL).
 MOVIE_SCHEMA: dict[str, list[tuple[str, str]]] = {
     "users": [("userid", "bigint"), ("name", "string")],
@@ -233,3 +235,27 @@ def schema_load(tables: dict[str, DataFrame], keep=None) -> tuple[dict[str, Data
             df = flagged.where(~F.col("orphan")).drop("orphan")
         loaded[table] = df.select(*[c for c, _ in MOVIE_SCHEMA[table]])
     return loaded, {t: _union_all(frames) for t, frames in rejected.items()}
+
+
+def load_ratings(batch: DataFrame, users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the constraints of ``ratings`` to a batch: (latest valid row per key, rejected rows with ``rule``).
+
+    ``users`` and ``movies`` are loaded tables. Rows that a later one of the same key replaces are rejected as ``primary_key``.
+    """
+    rows = cast_to_schema(batch, "ratings")
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in rows.columns])
+    checked = (rows.join(users.select("userid", F.lit(True).alias("_user")), "userid", "left")
+               .join(movies.select("movieid", F.lit(True).alias("_movie")), "movieid", "left"))
+    rule = (F.when(any_null, F.lit("not_null")).when(~rating_in_domain(F.col("rating")), F.lit("domain"))
+            .when(F.col("_user").isNull() | F.col("_movie").isNull(), F.lit("foreign_key")))
+    columns = [c for c, _ in MOVIE_SCHEMA["ratings"]]
+    checked = materialize(checked.select(*columns, rule.alias("rule")), "checked-ratings")
+    valid = checked.where("rule IS NULL")
+    counted = valid.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # A row loses to the best of its key, and so do further copies of the best.
+    best = latest_per_key(valid).select(*columns)
+    lost = counted.join(best.withColumn("_best", F.lit(1)), columns, "left").withColumn(
+        "lost", F.col("copies") - F.coalesce("_best", F.lit(0))).where("lost > 0")
+    replaced = lost.select(*columns, F.explode(F.sequence(F.lit(1), F.col("lost").cast("int")))).select(
+        *columns, F.lit("primary_key").alias("rule"))
+    return best, checked.where("rule IS NOT NULL").unionByName(replaced)

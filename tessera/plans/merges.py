@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import fragments as FR
 from tessera.operators import spatial
-from tessera.operators.integrity import latest_per_key
+from tessera.operators.integrity import latest_per_key, load_ratings
+from tessera.operators.movies import genre_links
+from tessera.session import materialize
 from tessera.sources import batches
 from tessera.sources.trips import load_trips
 from tessera.sources.zones import load_zones
@@ -34,6 +36,51 @@ def read_ratings_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return batches.read_merged(spark, store_dir, RATINGS_SCHEMA)
 
 
+GENRE_CHANGES = "name STRING, rating_rows BIGINT, total DECIMAL(38,18)"
+
+
+def refresh_genre_ratings(batch: DataFrame, tables: dict[str, DataFrame], store_dir: str, batch_id: str) -> None:
+    """Bring the stored ratings and the genre totals up to date with a batch of new and changed ratings.
+
+    ``tables`` holds the loaded users, movies, genres and hasagenre. Each rating that the batch adds counts for the genres of its
+    movie, once per link; a rating that it replaces is taken off. Only the batch's keys are looked up, and
+    only changes per genre are stored. Rejected rows go to ``<store>/quarantine``.
+
+    The changes are stored before the ratings. If the job stops between the two, running the batch again
+    finishes it; a finished batch changes nothing.
+    """
+    spark = batch.sparkSession
+    if batches.has_batch(spark, f"{store_dir}/ratings", batch_id):
+        return
+    valid, rejected = load_ratings(batch, tables["users"], tables["movies"])
+    valid = materialize(valid, "valid-ratings")
+    batches.append_batch(rejected, f"{store_dir}/quarantine", batch_id)
+    if not batches.has_batch(spark, f"{store_dir}/changes", batch_id):
+        stored = read_ratings_store(spark, f"{store_dir}/ratings").select(
+            "userid", "movieid", F.struct("timestamp", "rating").alias("old"))
+        changed = valid.select("userid", "movieid", F.struct("timestamp", "rating").alias("new")).join(
+            stored, ["userid", "movieid"], "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        per_movie = changed.groupBy("movieid").agg(
+            F.count_if(F.col("old").isNull()).alias("rows"),
+            F.sum(F.col("new.rating") - F.coalesce("old.rating", F.lit(0))).cast("decimal(38,18)").alias("total"))
+        links = genre_links(tables["hasagenre"], tables["genres"]).groupBy("movieid", "name").agg(F.count(F.lit(1)).alias("links"))
+        changes = per_movie.join(links, "movieid").groupBy("name").agg(
+            F.sum(F.col("rows") * F.col("links")).alias("rating_rows"),
+            F.sum(F.col("total") * F.col("links")).cast("decimal(38,18)").alias("total"))
+        batches.append_batch(changes, f"{store_dir}/changes", batch_id)
+    upsert_ratings(valid, f"{store_dir}/ratings", batch_id)
+
+
+def read_genre_ratings(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> DataFrame:
+    """Per genre name with a linked movie: its links, rating rows and mean rating, from the stored changes."""
+    movies = genre_links(tables["hasagenre"], tables["genres"]).groupBy("name").agg(F.count(F.lit(1)).alias("moviecount"))
+    totals = batches.read_appended(spark, f"{store_dir}/changes", GENRE_CHANGES).groupBy("name").agg(
+        F.sum("rating_rows").alias("rating_rows"), F.sum("total").alias("total"))
+    rows = F.coalesce("rating_rows", F.lit(0)).cast("long")
+    mean = F.try_divide(F.col("total").cast("double"), F.col("rating_rows").cast("double"))
+    return movies.join(totals, "name", "left").select("name", "moviecount", rows.alias("rating_rows"), mean.alias("rating"))
+
+
 def merge_zone_counts(batch_counts: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Upsert one batch of per-zone counts: an existing zone adds the batch count,
     a new zone is inserted. A batch id already merged adds nothing."""

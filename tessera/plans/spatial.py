@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tessera.functions.cells import DEFAULT_GRID, Grid
 from tessera.operators import hotspots, spatial
 from tessera.operators.flows import trip_flow_matrix as flow_matrix
+from tessera.operators.numbering import number_rows
 from tessera.plans.common import materialize, output_folder, rounded
 from tessera.sources.loaded import Loaded
+from tessera.sources.records import read_records
 from tessera.sources.sinks import read_csv, write_csv
 from tessera.sources.tables import read_table
 from tessera.sources.trips import load_trips as parse_trips
@@ -70,12 +73,17 @@ def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | No
 
     Trips and zone lines that do not parse are written to ``<output>-quarantine``.
     """
-    out = output_folder(spark, output_dir, "hot-zone")
-    zones, trips = read_table(spark, tables_dir, "zones"), _trips(spark, tables_dir)
-    _set_aside(trips, out, "trips")
+    return store_zone_counts(read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "zones"),
+                             output_folder(spark, output_dir, "hot-zone"))
+
+
+def store_zone_counts(trips: DataFrame, zones: DataFrame, out: str) -> DataFrame:
+    """Count raw trips in raw zone lines; write the counts to ``out`` and return them in order."""
+    parsed = parse_trips(trips)
+    _set_aside(parsed, out, "trips")
     _set_aside(parse_zones(zones), out, "zones")
-    write_csv(hot_zone_counts(trips.rows, zones), out)
-    return read_csv(spark, out, "rectangle STRING, num_points BIGINT").orderBy("rectangle")
+    write_csv(hot_zone_counts(parsed.rows, zones), out)
+    return read_csv(trips.sparkSession, out, "rectangle STRING, num_points BIGINT").orderBy("rectangle")
 
 
 def zone_point_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,10 +203,14 @@ def hot_cells(pickups: DataFrame, k: int = 50, count_self: bool = True,
 
 def _hot_cell_job(spark: SparkSession, tables_dir: str, output_dir: str | None, k: int,
                   count_self: bool, label: str) -> DataFrame:
-    out = output_folder(spark, output_dir, label)
-    trips = _trips(spark, tables_dir)
-    _set_aside(trips, out, "trips")
-    ranked = hotspots.top_cells(hotspots.getis_ord_scores(cell_counts_of(trips.rows), count_self=count_self), k)
+    return store_hot_cells(read_table(spark, tables_dir, "trips"), output_folder(spark, output_dir, label), k, count_self)
+
+
+def store_hot_cells(trips: DataFrame, out: str, k: int = 50, count_self: bool = True) -> DataFrame:
+    """Rank the cells of raw trips; write the k hottest to ``out`` and return them in order."""
+    parsed = parse_trips(trips)
+    _set_aside(parsed, out, "trips")
+    ranked = hotspots.top_cells(hotspots.getis_ord_scores(cell_counts_of(parsed.rows), count_self=count_self), k)
     write_csv(ranked.select("x", "y", "z"), out)
     # The ranking is recomputed from the stored cell counts (at most one row per grid cell).
     return ranked.select("x", "y", "z")
@@ -340,6 +352,43 @@ def spatial_task_batch(spark: SparkSession, tables_dir: str, output_prefix: str
     return spark.createDataFrame(rows, "task_index INT, task STRING, row_count BIGINT")
 
 
+# Tasks over raw files: how many files each takes.
+FILE_TASKS = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
+RESULT_SCHEMA = "task_index INT, position BIGINT, result STRING, num_points BIGINT"
+
+
+def raw_file_task_batch(spark: SparkSession, tasks: list[tuple[str, ...]], output_prefix: str, sep: str = ";",
+                        time_field: int = 1, point_field: int = 5) -> DataFrame:
+    """Run tasks over the raw text files that each names, task i writing headerless CSV to ``prefix + i``.
+
+    A task is ``("hotzoneanalysis", trips, zones)`` or ``("hotcellanalysis", trips)``. Trip files hold the pickup time and
+    point in the given fields, counted from 0; zone files one rectangle per record. Each file is the whole
+    input of its task. Outputs are overwritten, and records that do not parse are written to ``prefix + i + "-quarantine"``.
+    An unknown task or a wrong number of files fails the batch before anything is written.
+
+    Returns every result row in its task's order, from 1: the zone and its pickups, or a cell as ``x,y,z``.
+    """
+    for name, *files in tasks:
+        if FILE_TASKS.get(name) != len(files):
+            raise ValueError(f"unknown task or wrong number of files: {(name, *files)}")
+    results = [spark.createDataFrame([], RESULT_SCHEMA)]
+    for i, (name, trip_file, *zone_files) in enumerate(tasks):
+        fields = read_records(spark, trip_file, sep)
+        trips = fields.select(F.monotonically_increasing_id().alias("trip_id"), F.get("fields", F.lit(time_field)).alias("pickup_time"),
+                              F.get("fields", F.lit(point_field)).alias("pickup_point"))
+        if zone_files:
+            zones = read_records(spark, zone_files[0], sep).select(F.get("fields", F.lit(0)).alias("rectangle"))
+            counts = store_zone_counts(trips, zones, f"{output_prefix}{i}")
+            rows = number_rows(counts, "rectangle", "position").select("position", F.col("rectangle").alias("result"), "num_points")
+        else:
+            store_hot_cells(trips, f"{output_prefix}{i}")
+            # The stored file holds the ranking in order; it has at most k rows.
+            ranked = [",".join(map(str, row)) for row in read_csv(spark, f"{output_prefix}{i}", "x INT, y INT, z INT").collect()]
+            rows = spark.createDataFrame([(k + 1, cell, None) for k, cell in enumerate(ranked)], "position BIGINT, result STRING, num_points BIGINT")
+        results.append(rows.select(F.lit(i).alias("task_index"), "position", "result", "num_points"))
+    return reduce(DataFrame.union, results)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # The joins are written in their plain all-pairs form, so they check the tiled
 # zone join and the 27-offset neighbour rewrite above.
