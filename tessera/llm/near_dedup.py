@@ -274,18 +274,23 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          min_similarity: float = 0.8) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
-    Rows that repeat both id and text count as copies, and one of them stays. Rows without an id stay.
+    Rows that repeat both id and text count as copies, and one of them stays. Rows that share an id but not the text
+    are documents of their own; in a group they come after those whose id is theirs alone. Rows without an id stay.
     """
     names = docs.columns
     rows = docs.toDF(*(str(k) for k in range(len(names))))
     key, text = str(names.index(id_col)), str(names.index(text_col))
-    found = materialize(near_duplicates(docs, id_col, text_col, min_similarity), "near-duplicates")
-
-    def without(df: DataFrame, ids: DataFrame, how: str = "left_anti") -> DataFrame:
-        ids = ids.toDF(key)
-        return df.join(F.broadcast(ids) if ids.count() * 32 <= BROADCAST_BYTES else ids, key, how)
-
-    rows = without(rows, found.where("NOT kept").select("doc_id").distinct())
-    repeated = found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = without(rows, repeated)
-    return once.union(without(rows, repeated, "left_semi").dropDuplicates([key, text])).toDF(*names)
+    repeated = materialize(rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated-ids")
+
+    def near(ids: DataFrame) -> DataFrame:
+        return F.broadcast(ids) if ids.count() * 32 <= BROADCAST_BYTES else ids
+    # Rows of a repeated id get one of their own, above all usual ones, from their id and text.
+    own = F.shiftrightunsigned(F.xxhash64(key, text), 2) + F.lit(1 << 62)
+    named = rows.join(near(repeated.withColumn("again", F.lit(True))), key, "left").withColumn(
+        "own", F.when(F.col("again"), own).otherwise(F.col(key).cast("long")))
+    found = near_duplicates(named.select("own", F.col(text).alias("text")), "own", "text", min_similarity)
+    dropped = materialize(found.where("NOT kept").select(F.col("doc_id").alias("own")).distinct(), "near-duplicates")
+    left = named.join(near(dropped), "own", "left_anti")
+    columns = [str(k) for k in range(len(names))]
+    return left.where("again IS NULL").select(*columns).union(
+        left.where("again").dropDuplicates(["own"]).select(*columns)).toDF(*names)

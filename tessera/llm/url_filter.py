@@ -3,8 +3,8 @@
 Rules decide where one fits. All other pages are judged by their host's reputation, the share of bad
 pages among labelled ones. Few hosts have many labels, so rates are shrunk step by step: the suffix
 towards the overall rate, the registered domain towards its suffix, the host towards its
-domain. Each step has a beta prior around the rate above it, whose strength is estimated from how much
-the rates on that level differ. A host is blocked if even the lower bound of its posterior exceeds
+domain. Each step has a beta prior around the rate of the other pages above it. Its strength is estimated from how much
+the rates on that level differ, and it never counts for more pages than those. A host is blocked if even the lower bound of its posterior exceeds
 a limit.
 """
 
@@ -64,45 +64,53 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return rule, verdict
 
 
-def _shrunk(counts: DataFrame, key: str, prior: DataFrame, above: str) -> DataFrame:
-    """Posterior of each ``key`` as ``bad`` and ``good`` pseudo-counts around the rate of the level above.
+def _with_prior(level: DataFrame, above: DataFrame, key: str) -> DataFrame:
+    """Add the prior of each row of ``level``: the rate ``base`` and the number of pages ``weight`` that it counts for.
 
-    The prior's strength matches the spread of observed rates beyond chance (method of moments).
+    ``above`` has the totals ``all`` and ``all_bad`` of the level above and the prior of those, by ``key``. The rate comes
+    from the pages beside the row's own. The weight matches the spread of the rates on this level beyond chance (method of
+    moments), but never exceeds the number of those pages, if they are more than the weakest prior.
     """
-    level = counts.groupBy(key, above).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")).join(prior, above)
-    m = F.col("rate")
-    spread, room = level.agg(F.sum(F.pow(F.col("n_bad") - F.col("n") * m, 2) - F.col("n") * m * (1 - m)),
-                             F.sum(F.col("n") * (F.col("n") - 1) * m * (1 - m))).first()
+    others = F.col("all") - F.col("n")
+    joined = level.join(above, key).select(*level.columns, others.alias("others"), (
+        (F.col("all_bad") - F.col("n_bad") + F.col("above_weight") * F.col("above_base")) / (others + F.col("above_weight"))).alias("base"))
+    m = F.col("base")
+    spread, room = joined.agg(F.sum(F.pow(F.col("n_bad") - F.col("n") * m, 2) - F.col("n") * m * (1 - m)),
+                              F.sum(F.col("n") * (F.col("n") - 1) * m * (1 - m))).first()
     least, most = PRIOR_STRENGTH
     strength = most if not spread or spread * most <= room else max(least, room / spread - 1)
-    return level.select(key, (F.col("n_bad") + strength * m).alias("bad"),
-                        (F.col("n") - F.col("n_bad") + strength * (1 - m)).alias("good"))
+    return joined.withColumn("weight", F.greatest(F.lit(least), F.least(F.lit(float(strength)), F.col("others")))).drop("others")
 
 
-def _rate() -> Column:
-    return (F.col("bad") / (F.col("bad") + F.col("good"))).alias("rate")
+def _as_above(level: DataFrame, key: str) -> DataFrame:
+    return level.select(key, F.col("n").alias("all"), F.col("n_bad").alias("all_bad"), F.col("base").alias("above_base"),
+                        F.col("weight").alias("above_weight"))
 
 
 def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
     """``host, rate, lower, upper`` for every host of ``pages(page_id, host)``.
 
     ``outcomes(page_id, bad)`` labels some pages. A host without labels has the
-    posterior of its domain's prior. ``lower`` and ``upper`` are the posterior mean minus and plus
+    prior that the other hosts of its domain give it. ``lower`` and ``upper`` are the posterior mean minus and plus
     ``deviations`` standard deviations.
     """
     suffix, domain = registered_domain(F.col("host"))
-    tally = materialize(
+    hosts = materialize(
         pages.join(outcomes, "page_id", "left").groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("n_bad"))
-        .select("*", suffix.alias("suffix"), F.lit("").alias("root"), domain.alias("domain")), "host-tally")
-    overall = tally.groupBy("root").agg(((F.sum("n_bad") + 0.5) / (F.sum("n") + 1)).alias("rate"))
-    suffixes = _shrunk(tally, "suffix", overall, "root").select("suffix", _rate())
-    domains = _shrunk(tally, "domain", suffixes, "suffix").select("domain", _rate())
-    hosts = _shrunk(tally, "host", domains, "domain")
-    total = F.col("bad") + F.col("good")
-    deviation = F.sqrt(F.col("bad") * F.col("good") / (total * total * (total + 1)))
-    return hosts.select("host", _rate(), F.greatest(F.lit(0.0), F.col("bad") / total - deviations * deviation).alias("lower"),
-                        F.least(F.lit(1.0), F.col("bad") / total + deviations * deviation).alias("upper"))
+        .select("*", domain.alias("domain"), suffix.alias("suffix"), F.lit("").alias("root")), "host-tally")
+    sums = [F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")]
+    domains = hosts.groupBy("domain", "suffix", "root").agg(*sums)
+    suffixes = domains.groupBy("suffix", "root").agg(*sums)
+    above = _as_above(suffixes.groupBy("root").agg(*sums).withColumns({"base": F.lit(0.5), "weight": F.lit(1.0)}), "root")
+    for level, key, next_key in ((suffixes, "root", "suffix"), (domains, "suffix", "domain")):
+        above = _as_above(_with_prior(level, above, key), next_key)
+    judged = _with_prior(hosts, above, "domain")
+    total, bad = F.col("n") + F.col("weight"), F.col("n_bad") + F.col("weight") * F.col("base")
+    rate = bad / total
+    deviation = F.sqrt(rate * (1 - rate) / (total + 1))
+    return judged.select("host", rate.alias("rate"), F.greatest(F.lit(0.0), rate - deviations * deviation).alias("lower"),
+                         F.least(F.lit(1.0), rate + deviations * deviation).alias("upper"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, max_bad_rate: float = 0.5,

@@ -1,5 +1,6 @@
 import hashlib
 import itertools
+import random
 import re
 from collections import defaultdict
 
@@ -103,3 +104,11 @@ def test_exact_duplicates(odd_docs):
 @pytest.mark.parametrize("job", [near_duplicates, exact_duplicates, drop_near_duplicates])
 def test_empty_table(no_docs, job):
     assert job(no_docs).count() == 0
+
+
+def test_texts_of_a_repeated_id_are_kept_apart(spark, words):
+    rng = random.Random(21)
+    first, second, third = (" ".join(rng.choices(words, k=40)) for _ in range(3))
+    rows = [(1, first), (5, first), (5, second), (5, second), (6, third), (6, third), (None, third), (7, None), (7, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, first), (5, second), (6, third), (0, third), (7, ""), (7, "")])

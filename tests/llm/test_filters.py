@@ -10,7 +10,7 @@ from tessera.llm.decontamination import drop_leaks, find_leaks
 from tessera.llm.jobs import TOXIC_FROM, document_toxicity
 from tessera.llm.licenses import BASE_PHRASES, evaluate, scan_licenses
 from tessera.llm.toxicity import fold, learn_lexicon, score_toxicity
-from tessera.llm.url_filter import judge_urls, registered_domain
+from tessera.llm.url_filter import PRIOR_STRENGTH, host_reputation, judge_urls, registered_domain
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):
@@ -110,6 +110,47 @@ def test_unlabelled_hosts_follow_their_registered_domain(spark):
     assert found == unlabelled | {host: "block" if bad else "allow" for host, bad in labelled.items()}
 
 
+def test_bounds_by_hand(spark):
+    """Rates and bounds recomputed step by step; one bad page doesn't block a host, many do."""
+    # Made-up hosts with their numbers of good and bad pages.
+    counts = {"one.com": (0, 1), "a.big.com": (0, 40), "b.big.com": (3, 0), "c.big.com": (0, 0), "shop.com": (40, 2), "x.org": (9, 0),
+              "casino.org": (0, 40), "new.org": (0, 0), "y.x.org": (0, 3)}
+    pages, labels = [], []
+    for host, (good, bad) in counts.items():
+        for k in range(good + bad + 1):  # the last page has no label
+            pages.append((len(pages), host))
+            labels += [(len(pages) - 1, k < bad)] if k < good + bad else []
+    frame = spark.createDataFrame(pages, "page_id long, host string")
+    outcomes = spark.createDataFrame(labels, "page_id long, bad boolean")
+    found = {r.host: r for r in host_reputation(frame, outcomes).collect()}
+
+    def total(level, name):
+        rows = [v for host, v in counts.items() if ".".join(host.split(".")[-level:] if level else []) == name]
+        return sum(g + b for g, b in rows), sum(b for _, b in rows)
+    prior = {"": (0.5, 1.0)}
+    for level in (1, 2, 3):
+        names = {".".join(host.split(".")[-level:]) for host in counts} if level < 3 else set(counts)
+        steps = {}
+        for name in names:
+            above = ".".join(name.split(".")[-(level - 1):]) if level > 1 else ""
+            n, bad = total(level, name) if level < 3 else (sum(counts[name]), counts[name][1])
+            (all_n, all_bad), (base, weight) = total(level - 1, above), prior[above]
+            steps[name] = (n, bad, all_n - n, (all_bad - bad + weight * base) / (all_n - n + weight))
+        spread = sum((bad - n * m) ** 2 - n * m * (1 - m) for n, bad, _, m in steps.values())
+        room = sum(n * (n - 1) * m * (1 - m) for n, bad, _, m in steps.values())
+        least, most = PRIOR_STRENGTH
+        strength = most if spread * most <= room else max(least, room / spread - 1)
+        prior = {name: (m, max(least, min(strength, others))) for name, (_, _, others, m) in steps.items()}
+    for host, (n, bad, _, m) in steps.items():
+        weight = prior[host][1]
+        rate = (bad + weight * m) / (n + weight)
+        spread = 1.64 * (rate * (1 - rate) / (n + weight + 1)) ** 0.5
+        assert (found[host].rate, found[host].lower, found[host].upper) == pytest.approx(
+            (rate, max(0, rate - spread), min(1, rate + spread)))
+    assert {host for host, r in found.items() if r.lower > 0.5} >= {"a.big.com", "casino.org"}
+    assert all(found[host].lower <= 0.5 for host in ("one.com", "new.org", "shop.com", "x.org"))
+
+
 def test_registered_domains(spark):
     expected = {"a.b.bad.com": ("com", "bad.com"), "bad.com.": ("com", "bad.com"), "me@www.bad.com:80": ("com", "bad.com"),
                 "x.y.bbc.co.uk": ("co.uk", "bbc.co.uk"), "co.uk": ("co.uk", "co.uk"), "localhost": ("localhost", "localhost"),
