@@ -100,11 +100,15 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
 
 
 def _tagged(text: bytes) -> Iterator[tuple[set[str], float]]:
-    """Evaluate the longest well-formed start of what follows each tag on its line."""
-    lowered, at = text.lower(), -1
-    while (at := lowered.find(TAG, at + 1)) >= 0:
-        end = _EXPRESSION_END.search(text, at + len(TAG))
-        line = text[at + len(TAG):end.start() if end else None].decode("utf-8", "replace")
+    """Evaluate the longest well-formed start of what follows each tag, up to the next tag or the end of its line."""
+    lowered = text.lower()
+    following = lowered.find(TAG)
+    while following >= 0:
+        start = following + len(TAG)
+        following = lowered.find(TAG, start)
+        stop = following if following >= 0 else len(text)
+        end = _EXPRESSION_END.search(text, start, stop)
+        line = text[start:end.start() if end else stop].decode("utf-8", "replace")
         symbols = re.match(r"(?:\s*(?:[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*))*", line)[0]
         ends = [m.end() for m in _SYMBOL.finditer(symbols)]
         best = evaluate(symbols)

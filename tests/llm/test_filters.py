@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,14 @@ def test_licence_scan(spark, odd_docs):
     assert tagged.labels == "apache-2.0,mit,reserved" and tagged.score == 0.9
 
 
+def test_many_tags_on_one_line(spark):
+    tag = "SPDX-License-Identifier: "
+    text = " ".join(f"{tag}{name}" for name in ["MIT", "Apache-2.0 OR MIT", "BSD-3-Clause AND"] * 33_334)
+    started = time.time()
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.time() - started < 60 and found.labels == "apache-2.0,bsd-3-clause,mit"
+
+
 def test_leaks(spark, odd_docs, words):
     rng = random.Random(11)
     items = [" ".join(rng.choices(words, k=k)) for k in (15, 30, 59)] + ["too short", None]
