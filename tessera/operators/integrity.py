@@ -186,6 +186,20 @@ def latest_per_key(ratings: DataFrame, key: tuple[str, ...] = ("userid", "moviei
             .select(*key, F.col("best.rating").alias("rating"), F.col("best.timestamp").alias("timestamp")))
 
 
+def _replaced(ratings: DataFrame) -> DataFrame:
+    """The rows that :func:`latest_per_key` leaves out, further copies of the kept rows included.
+
+    Each key's rows are counted per value first; only keys with more than one row are looked at again.
+    """
+    columns = [c for c, _ in MOVIE_SCHEMA["ratings"]]
+    values = ratings.groupBy("userid", "movieid", "timestamp", "rating").agg(F.count(F.lit(1)).alias("copies"))
+    per_key = values.groupBy("userid", "movieid").agg(
+        F.sum("copies").alias("rows"), F.max(F.struct("timestamp", "rating")).alias("best")).where(F.col("rows") > 1).drop("rows")
+    lost = values.join(per_key, ["userid", "movieid"]).withColumn(
+        "lost", F.col("copies") - F.when(F.struct("timestamp", "rating") == F.col("best"), 1).otherwise(0)).where("lost > 0")
+    return lost.select(*columns, F.explode(F.sequence(F.lit(1), F.col("lost").cast("int")))).select(*columns)
+
+
 def cast_to_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in MOVIE_SCHEMA[table]])
 
@@ -224,7 +238,7 @@ def schema_load(tables: dict[str, DataFrame], keep=None) -> tuple[dict[str, Data
                                    .withColumn("rule", F.lit("domain")))
             df = df.where(rating_in_domain(F.col("rating")))
             kept = latest_per_key(df).select(*cols)
-            rejected[table].append(df.exceptAll(kept).withColumn("rule", F.lit("primary_key")))
+            rejected[table].append(_replaced(df).withColumn("rule", F.lit("primary_key")))
             df = kept
         stage[table] = keep(df) if keep is not None else df
     for table in TABLE_ORDER:
@@ -250,12 +264,6 @@ def load_ratings(batch: DataFrame, users: DataFrame, movies: DataFrame) -> tuple
             .when(F.col("_user").isNull() | F.col("_movie").isNull(), F.lit("foreign_key")))
     columns = [c for c, _ in MOVIE_SCHEMA["ratings"]]
     checked = materialize(checked.select(*columns, rule.alias("rule")), "checked-ratings")
-    valid = checked.where("rule IS NULL")
-    counted = valid.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    # A row loses to the best of its key, and so do further copies of the best.
+    valid = checked.where("rule IS NULL").select(*columns)
     best = latest_per_key(valid).select(*columns)
-    lost = counted.join(best.withColumn("_best", F.lit(1)), columns, "left").withColumn(
-        "lost", F.col("copies") - F.coalesce("_best", F.lit(0))).where("lost > 0")
-    replaced = lost.select(*columns, F.explode(F.sequence(F.lit(1), F.col("lost").cast("int")))).select(
-        *columns, F.lit("primary_key").alias("rule"))
-    return best, checked.where("rule IS NOT NULL").unionByName(replaced)
+    return best, checked.where("rule IS NOT NULL").unionByName(_replaced(valid).withColumn("rule", F.lit("primary_key")))

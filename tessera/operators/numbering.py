@@ -2,15 +2,13 @@
 
 ``row_number()`` over an unpartitioned window sends every row to one task.
 Instead the table is range-partitioned on the order key, each partition is
-sorted and tagged with its position, the per-partition row counts (one number
-per partition) are prefix-summed, and each row adds its partition's offset.
+sorted and tagged with its position, the per-partition row counts are prefix-summed
+into a table of one offset per partition, and each row adds the offset it is joined with.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root, materialize
@@ -33,13 +31,9 @@ def number_rows(df: DataFrame, order_col: str | list[str], out_col: str = "row_n
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     tagged = materialize(tagged, "row-numbers")
-    # One row per partition: bounded by the partition count, not by the data.
-    sizes = sorted((r["_part"], r["n"], r["first"]) for r in tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect())
-    if not sizes:
-        return tagged.drop("_part", "_pos").withColumn(out_col, F.lit(None).cast("long"))
-    offsets = list(itertools.accumulate([n for _, n, _ in sizes], initial=0))[:-1]
-    base = F.create_map(*itertools.chain.from_iterable(
-        (F.lit(part), F.lit(offset - first + start)) for (part, _, first), offset in zip(sizes, offsets)))
-    return (tagged.withColumn(out_col, (F.col("_pos") + F.element_at(base, F.col("_part"))).cast("long"))
-            .drop("_part", "_pos"))
+    # One row per partition, however many rows there are.
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_part", (before - F.col("_first") + F.lit(start)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(out_col, (F.col("_pos") + F.col("_offset")).cast("long")).drop("_part", "_pos", "_offset"))

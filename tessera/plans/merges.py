@@ -9,10 +9,13 @@ from tessera.operators import fragments as FR
 from tessera.operators import spatial
 from tessera.operators.integrity import latest_per_key, load_ratings
 from tessera.operators.movies import genre_links
+from tessera.plans.common import output_folder
 from tessera.session import materialize
 from tessera.sources import batches
+from tessera.sources.tables import read_table
 from tessera.sources.trips import load_trips
 from tessera.sources.zones import load_zones
+from tessera.storage import commits
 
 RATINGS_SCHEMA = "userid BIGINT, movieid BIGINT, rating DECIMAL(38,18), timestamp BIGINT"
 ZONE_COUNT_SCHEMA = "rectangle STRING, num_points BIGINT"
@@ -96,6 +99,23 @@ def batch_zone_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return spatial.zone_counts(load_trips(trips).rows, load_zones(zones).rows)
 
 
+def incremental_zone_counts_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge each day's zone counts into the stored table, oldest day first, and return the table.
+
+    Days that the store already has are left out, so the job takes up where it stopped and running it
+    again adds nothing. All open days are counted in one pass over the trips.
+    """
+    store = output_folder(spark, store_dir, "zone-counts")
+    pickups = load_trips(read_table(spark, tables_dir, "trips")).rows.withColumn("pickup_date", F.to_date("pickup_ts"))
+    merged = [commit.batch_id.removeprefix("date-") for commit in commits(spark, store)]
+    pickups = pickups.where(~F.col("pickup_date").cast("string").isin(merged)) if merged else pickups
+    zones = load_zones(read_table(spark, tables_dir, "zones")).rows
+    daily = materialize(spatial.zone_counts(pickups, zones, extra_keys=("pickup_date",)), "daily-zone-counts")
+    for day in sorted(r[0] for r in daily.select("pickup_date").distinct().collect()):
+        merge_zone_counts(daily.where(F.col("pickup_date") == F.lit(day)), store, f"date-{day.isoformat()}")
+    return read_zone_counts(spark, store)
+
+
 def insert_ratings(batch: DataFrame, base_dir: str, layouts: dict[str, str], batch_id: str) -> None:
     """Append a batch of parsed ratings to the base table and to every layout.
 

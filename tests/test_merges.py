@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import merges
+from tessera.plans.spatial import HOT_ZONE_ANALYSIS_SQL
 from tessera.sources import batches as stored
 from tests.compare import duck_connection, duck_rows, spark_rows
 
@@ -81,3 +82,42 @@ def test_an_append_reads_one_record(spark, workdir, monkeypatch):
         assert len(set(read)) <= 1
     counts = {r.fragment: r.row_count for r in fragments.fragment_counts(spark, layout).collect()}
     assert counts == {0: 8, 1: 7}
+
+
+def test_days_merged_before_are_left_out(spark, sf0001, workdir):
+    want = duck_rows(duck_connection(sf0001), HOT_ZONE_ANALYSIS_SQL)
+    store = f"{workdir}/zones"
+    merges.merge_zone_counts(spark.createDataFrame([], merges.ZONE_COUNT_SCHEMA), store, "date-1999-01-01")
+    assert spark_rows(merges.incremental_zone_counts_merge(spark, sf0001, store)) == want
+    batches = len(stored.commits(spark, store))
+    assert spark_rows(merges.incremental_zone_counts_merge(spark, sf0001, store)) == want
+    assert len(stored.commits(spark, store)) == batches > 2
+
+
+def test_genre_ratings_follow_changes_and_stops(spark, workdir, monkeypatch):
+    tables = {"users": spark.createDataFrame([(1, "a"), (2, "b")], "userid BIGINT, name STRING"),
+              "movies": spark.createDataFrame([(1, "x"), (2, "y")], "movieid BIGINT, title STRING"),
+              "genres": spark.createDataFrame([(1, "Art"), (2, "War"), (3, "None")], "genreid BIGINT, name STRING"),
+              "hasagenre": spark.createDataFrame([(1, 1), (1, 1), (2, 2)], "movieid BIGINT, genreid BIGINT")}
+    store = f"{workdir}/genres"
+
+    def refresh(name, *rows):
+        batch = spark.createDataFrame([(u, m, r, t) for u, m, r, t in rows], "userid BIGINT, movieid BIGINT, rating DOUBLE, timestamp BIGINT")
+        merges.refresh_genre_ratings(batch, tables, store, name)
+
+    def table():
+        return {r.name: tuple(r)[1:] for r in merges.read_genre_ratings(spark, tables, store).collect()}
+    assert table() == {"Art": (2, 0, None), "War": (1, 0, None)}
+    refresh("first", (1, 1, 4.0, 10), (1, 1, 3.0, 5), (1, 1, 4.0, 10), (2, 1, 2.0, 10), (9, 1, 5.0, 1), (1, 2, 6.0, 1), (1, 2, None, 1))
+    assert table() == {"Art": (2, 4, 3.0), "War": (1, 0, None)}
+    rules = spark.read.parquet(*[f"{store}/quarantine/{c.folder}" for c in stored.commits(spark, f"{store}/quarantine")])
+    assert sorted(r.rule for r in rules.collect()) == ["domain", "foreign_key", "not_null", "primary_key", "primary_key"]
+    later = [(1, 1, 1.0, 20), (2, 1, 5.0, 1), (2, 2, 3.5, 1)]  # one newer, one older, one new
+    real = merges.upsert_ratings
+    monkeypatch.setattr(merges, "upsert_ratings", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # stops between the changes and the ratings
+        refresh("second", *later)
+    monkeypatch.setattr(merges, "upsert_ratings", real)
+    for name in ("second", "second", "same rows again"):
+        refresh(name, *later)
+        assert table() == {"Art": (2, 4, 1.5), "War": (1, 1, 3.5)}
