@@ -1,22 +1,24 @@
 """Benchmark passages in training texts.
 
 Every benchmark item is compared with windows of its own length in words. Windows and items
-get SimHash fingerprints over their five-word shingles. The fingerprint is cut into
-blocks: if two fingerprints differ in at most ``radius`` bits, some block differs in at most
-``radius // blocks`` of its bits. The index lists each item under all such
-variants of its blocks, so a lookup of a window's plain blocks meets every item within the
+get 128-bit SimHash fingerprints over their five-word shingles, cut into eight blocks. If two fingerprints
+differ in at most ``RADIUS`` bits, some block differs in at most three. The index lists each item under its blocks and
+their variants with one changed bit; lookups change up to two more, so they meet every item within the
 radius. Those items are then decided by their exact weighted similarity.
 
+Rare shingles weigh more than those that many items share. Weights come from the whole benchmark and
+fingerprints from a text alone, so neither depends on the order of items or on how many are compared at a time.
+
 Only windows that can reach the wanted similarity are fingerprinted: enough of their
-weight must lie on shingles that occur in the benchmark. This bound loses nothing.
+shingles must occur in items of that length. This bound loses nothing.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,138 +26,142 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import ALPHANUMERIC, SHINGLE_WORDS, mix, shingle_hashes, text_blocks, word_hashes
+from tessera.session import materialize
 
-#: Benchmark items, and characters of them, that one pass over the texts compares; larger benchmarks take more passes.
-PASS_ITEMS, PASS_CHARACTERS = 4_000, 8_000_000
-BITS, BLOCKS, RADIUS = 64, 6, 18
-#: Windows start within so many words where they are fingerprinted together, which bounds memory for long texts.
-STRETCH = 4096
-_CUTS = [round(k * BITS / BLOCKS) for k in range(BLOCKS + 1)]
-_SHIFTS = np.arange(BITS, dtype=np.uint64)
+#: Benchmark items, and distinct shingles of them, that one pass over the texts compares; larger benchmarks take more passes.
+PASS_ITEMS, PASS_SHINGLES = 4_000, 1_000_000
+BLOCKS, BLOCK_BITS, RADIUS = 8, 16, 31
+#: Windows start within so many words where they are fingerprinted together, and so many are looked up together.
+STRETCH, LOOKUPS = 4096, 256
 
 
-def fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the windows of ``size`` shingles at ascending ``starts``.
+def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the windows of ``size`` shingles at ascending ``starts``: one row of blocks per window.
 
-    Each bit is the weighted majority among the shingles' bits. Weights are rounded so that running sums are exact.
+    Each bit is the majority among the shingles' bits.
     """
-    part = slice(starts[0], starts[-1] + size)
-    bits = ((mix(shingles[part])[:, None] >> _SHIFTS) & np.uint64(1)).astype(np.float64)
-    held = np.zeros((len(bits) + 1, BITS))
-    np.cumsum((2 * bits - 1) * np.rint(1024 * weights[part])[:, None], axis=0, out=held[1:])
+    part = shingles[starts[0]:starts[-1] + size]
+    halves = np.stack([mix(part), mix(part ^ np.uint64(0xA0761D6478BD642F))], axis=1)
+    bits = np.unpackbits(halves.view(np.uint8), axis=1)
+    held = np.zeros((len(part) + 1, BLOCKS * BLOCK_BITS), dtype=np.int32)
+    np.cumsum(bits, axis=0, out=held[1:])
     at = starts - starts[0]
-    return ((held[at + size] > held[at]).astype(np.uint64) << _SHIFTS).sum(axis=1, dtype=np.uint64)
+    return np.packbits(2 * (held[at + size] - held[at]) > size, axis=1).view(np.uint16)
 
 
-def block_keys(prints: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One row per block and one column per fingerprint: the block's bits, told apart by block and length of text."""
-    return np.stack([((lengths * BLOCKS + k) << (_CUTS[1] + 1)) + ((prints >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1)).astype(np.int64)
-                     for k, (a, b) in enumerate(zip(_CUTS, _CUTS[1:]))])
+def _masks(least: int, most: int) -> np.ndarray:
+    """All ways to change so many bits of a block."""
+    return np.array([sum(1 << b for b in bits) for flips in range(least, most + 1)
+                     for bits in itertools.combinations(range(BLOCK_BITS), flips)], dtype=np.int64)
 
 
-def block_variants(block: int) -> np.ndarray:
-    """Masks that flip so few bits of a block that one of the blocks of any near fingerprint is met."""
-    width = _CUTS[block + 1] - _CUTS[block]
-    return np.array([sum(1 << b for b in bits) for flips in range(RADIUS // BLOCKS + 1)
-                     for bits in itertools.combinations(range(width), flips)], dtype=np.int64)
+_LISTED, _ASKED = _masks(0, 1), _masks(0, 2)
 
 
-class Benchmark:
-    """An index over benchmark items ``(item_id, text)``."""
+def block_keys(prints: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """The blocks of each fingerprint, told apart by block and length of text."""
+    place = np.reshape(lengths, (-1, 1)) * BLOCKS + np.arange(BLOCKS)
+    return (place.astype(np.int64) << BLOCK_BITS) + prints
 
-    def __init__(self, items: list[tuple[int, str]], min_similarity: float):
-        self.min_similarity = min_similarity
-        self.items, self.counts = [], []
-        column = pa.array([text or "" for _, text in items], pa.string())
-        for first, _, utf8, offsets in text_blocks(column):
-            words, word_at = word_hashes(utf8, offsets, ALPHANUMERIC)
-            shingles, at = shingle_hashes(words, word_at)
-            for k, n_words in enumerate(np.diff(word_at)):
-                if n_words >= SHINGLE_WORDS:
-                    self.items.append((items[first + k][0], int(n_words)))
-                    self.counts.append(Counter(shingles[at[k]:at[k + 1]].tolist()))
-        frequency = Counter(s for counts in self.counts for s in counts)
-        self.rare = math.log(1 + len(self.items))
-        self.known = np.array(sorted(frequency), dtype=np.uint64)
-        self.weights = np.array([math.log(1 + len(self.items) / frequency[s]) for s in self.known.tolist()])
-        self.weight_of = dict(zip(self.known.tolist(), self.weights.tolist()))
-        self.lengths = sorted({n for _, n in self.items})
-        self.prints = np.zeros(len(self.items), dtype=np.uint64)
-        for k, counts in enumerate(self.counts):
-            values = np.array(list(counts.elements()), dtype=np.uint64)
-            weights = np.array([self.weight_of[v] for v in values.tolist()])
-            self.prints[k] = fingerprints(values, weights, np.zeros(1, dtype=np.int64), len(values))[0]
-        plain = block_keys(self.prints, np.array([n for _, n in self.items], dtype=np.int64))
-        variants = [np.bitwise_xor.outer(keys, block_variants(block)) for block, keys in enumerate(plain)]
-        listed = np.concatenate([np.repeat(np.arange(len(self.items), dtype=np.int32), v.shape[1]) for v in variants])
-        keys = np.concatenate([v.ravel() for v in variants])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.listed = keys[order], listed[order]
+
+@dataclass
+class Item:
+    """A benchmark item: its distinct shingles in ascending order, how often it holds them and what they weigh."""
+
+    item_id: int | None
+    n_words: int
+    print: np.ndarray
+    shingles: np.ndarray
+    times: np.ndarray
+    weights: np.ndarray
+
+
+class ItemIndex:
+    """Finds benchmark items in texts. ``rare`` is the weight of shingles that an item lacks."""
+
+    def __init__(self, items: list[Item], rare: float, min_similarity: float):
+        self.items, self.rare, self.min_similarity = items, rare, min_similarity
+        # Which lengths of items each shingle occurs in.
+        pairs = np.unique(np.stack([np.concatenate([i.shingles for i in items]),
+                                    np.concatenate([np.full(len(i.shingles), i.n_words, dtype=np.uint64) for i in items])]), axis=1)
+        self.known, first = np.unique(pairs[0], return_index=True)
+        self.first, self.length_of = np.append(first, pairs.shape[1]), pairs[1].astype(np.int64)
+        self.prints = np.stack([i.print for i in items])
+        keys = np.bitwise_xor.outer(block_keys(self.prints, np.array([i.n_words for i in items])), _LISTED).reshape(len(items), -1)
+        order = np.argsort(keys, axis=None, kind="stable")
+        self.keys, self.listed = keys.ravel()[order], order // keys.shape[1]
 
     def near(self, prints: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows and items of ``n_words`` words whose fingerprints differ in at most ``RADIUS`` bits, as positions."""
-        pairs = []
-        for keys in block_keys(prints, np.int64(n_words)):
-            first = np.searchsorted(self.keys, keys)
-            count = np.searchsorted(self.keys, keys, side="right") - first
-            at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-            pairs.append(np.repeat(np.arange(len(prints)), count) * len(self.items) + self.listed[at])
-        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.items))
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
+        keys = np.bitwise_xor.outer(block_keys(prints, n_words), _ASKED).reshape(len(prints), -1)
+        first = np.searchsorted(self.keys, keys.ravel())
+        met = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == keys.ravel())
+        first, asked = first[met], keys.ravel()[met]
+        count = np.searchsorted(self.keys, asked, side="right") - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        pairs = np.unique(np.repeat(met // keys.shape[1], count) * len(self.items) + self.listed[at])
+        window, item = np.divmod(pairs, len(self.items))
+        close = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1) <= RADIUS
         return window[close], item[close]
 
-    def similarity(self, window: Counter, item: int) -> float:
-        """Weighted Jaccard similarity of two bags of shingles."""
-        shared = total = 0.0
-        other = self.counts[item]
-        for shingle in window.keys() | other.keys():
-            weight = self.weight_of.get(shingle, self.rare)
-            shared += weight * min(window[shingle], other[shingle])
-            total += weight * max(window[shingle], other[shingle])
-        return shared / total if total else 0.0
-
-    def matches(self, shingles: np.ndarray) -> list[tuple[int, int, float]]:
-        """``(item_id, first word, similarity)`` of the best window for each item found in a text."""
-        if not len(self.known):
-            return []
+    def similarity(self, window: np.ndarray, item: Item) -> float:
+        """Weighted Jaccard similarity of the bags of shingles of a window and an item."""
+        values, times = np.unique(window, return_counts=True)
+        at = np.minimum(np.searchsorted(values, item.shingles), len(values) - 1)
+        held = np.where(values[at] == item.shingles, times[at], 0)
+        other = len(window) - held.sum()
+        return float((item.weights * np.minimum(held, item.times)).sum()
+                     / ((item.weights * np.maximum(held, item.times)).sum() + self.rare * other))
+
+    def _windows(self, shingles: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """``(n_words, size, starts)`` of the windows that hold enough shingles of items of their length."""
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        known = self.known[at] == shingles
-        weights = np.where(known, self.weights[at], self.rare)
-        held = np.concatenate([[0.0], np.cumsum(np.where(known, weights, 0.0))])
-        total = np.concatenate([[0.0], np.cumsum(weights)])
+        places = np.flatnonzero(self.known[at] == shingles)
+        first, end = self.first[at[places]], self.first[at[places] + 1]
+        count = end - first
+        lengths = self.length_of[np.arange(count.sum()) + np.repeat(end - np.cumsum(count), count)]
+        places = np.repeat(places, count)
+        for n_words, found in zip(*np.unique(lengths, return_counts=True)):
+            whole = int(n_words) - SHINGLE_WORDS + 1
+            size = min(whole, len(shingles))
+            # Each shingle that no item holds adds the greatest weight to the union and nothing to what is shared.
+            enough = size - (1 / self.min_similarity - 1) * whole - 1e-9
+            if found >= enough:
+                held = np.zeros(len(shingles) + 1, dtype=np.int64)
+                held[places[lengths == n_words] + 1] = 1
+                np.cumsum(held, out=held)
+                yield int(n_words), size, np.flatnonzero(held[size:] - held[:-size] >= max(enough, 1))
+
+    def matches(self, shingles: np.ndarray) -> list[tuple[int | None, int, float]]:
+        """``(item_id, first word, similarity)`` of the best window for each item found in a text."""
         best: dict[int, tuple[float, int]] = {}
-        for n_words in self.lengths:
-            size = min(n_words - SHINGLE_WORDS + 1, len(shingles))
-            enough = (held[size:] - held[:-size]) >= self.min_similarity * (total[size:] - total[:-size]) - 1e-9
-            starts = np.flatnonzero(enough)
-            stretches = np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1) if len(starts) else []
-            for part in stretches:
-                bag, bag_at = Counter(), -1
-                for window, k in zip(*self.near(fingerprints(shingles, weights, part, size), n_words)):
-                    start = int(part[window])
-                    if start != bag_at:
-                        bag, bag_at = Counter(shingles[start:start + size].tolist()), start
-                    similarity = self.similarity(bag, k)
-                    if similarity >= self.min_similarity:
-                        best[k] = max(best.get(k, (0.0, 0)), (similarity, -start))
-        return [(self.items[k][0], -start, similarity) for k, (similarity, start) in sorted(best.items())]
-
-
-def _found(benchmark: Benchmark, column: pa.Array) -> Iterator[tuple[int, int, int, float]]:
+        for n_words, size, starts in self._windows(shingles):
+            for part in np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1) if len(starts) else []:
+                prints = fingerprints(shingles, part, size)
+                for low in range(0, len(part), LOOKUPS):
+                    for window, k in zip(*self.near(prints[low:low + LOOKUPS], n_words)):
+                        start = int(part[low + window])
+                        similarity = self.similarity(shingles[start:start + size], self.items[k])
+                        if similarity >= self.min_similarity:
+                            best[k] = max(best.get(k, (0.0, 0)), (similarity, -start))
+        return [(self.items[k].item_id, -start, similarity) for k, (similarity, start) in sorted(best.items())]
+
+
+def _found(index: ItemIndex, column: pa.Array) -> Iterator[tuple[int, int | None, int, float]]:
     """``(row, item_id, first word, similarity)`` for a column of texts."""
     for first, _, utf8, offsets in text_blocks(column):
         shingles, bounds = shingle_hashes(*word_hashes(utf8, offsets, ALPHANUMERIC))
-        seen = np.concatenate([[0], np.cumsum(np.isin(shingles, benchmark.known))])
+        seen = np.concatenate([[0], np.cumsum(np.isin(shingles, index.known))])
         for k in np.flatnonzero(seen[bounds[1:]] > seen[bounds[:-1]]).tolist():
-            for match in benchmark.matches(shingles[bounds[k]:bounds[k + 1]]):
+            for match in index.matches(shingles[bounds[k]:bounds[k + 1]]):
                 yield first + k, *match
 
 
-def _leaks(items: list[tuple[int, str]], min_similarity: float):
+def _leaks(items: list[Item], rare: float, min_similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = Benchmark(items, min_similarity)
+        index = ItemIndex(items, rare, min_similarity)
         for batch in batches:
-            rows = list(_found(benchmark, batch.column(1)))
+            rows = list(_found(index, batch.column(1)))
             where, item, word, similarity = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(where, pa.int64())), pa.array(item, pa.int64()),
@@ -164,26 +170,63 @@ def _leaks(items: list[tuple[int, str]], min_similarity: float):
     return run
 
 
-def _clean(items: list[tuple[int, str]], min_similarity: float, text_at: int):
+def _clean(items: list[Item], rare: float, min_similarity: float, text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = Benchmark(items, min_similarity)
+        index = ItemIndex(items, rare, min_similarity)
         for batch in batches:
             keep = np.ones(batch.num_rows, dtype=bool)
-            keep[np.array([row for row, *_ in _found(benchmark, batch.column(text_at))], dtype=np.int64)] = False
+            keep[np.array([row for row, *_ in _found(index, batch.column(text_at))], dtype=np.int64)] = False
             yield batch.filter(pa.array(keep))
     return run
 
 
-def _passes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
-    """Benchmark items in groups of bounded size."""
-    group, size = [], 0
-    for row in benchmark.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(text_col).isNotNull()).toLocalIterator():
-        group.append((row[0], row[1]))
-        size += len(row[1])
-        if size > PASS_CHARACTERS or len(group) == PASS_ITEMS:
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per distinct shingle of each item that has five words or more."""
+    for batch in batches:
+        for first, _, utf8, offsets in text_blocks(batch.column(2)):
+            words, word_at = word_hashes(utf8, offsets, ALPHANUMERIC)
+            shingles, at = shingle_hashes(words, word_at)
+            for k in np.flatnonzero(np.diff(word_at) >= SHINGLE_WORDS).tolist():
+                own = shingles[at[k]:at[k + 1]]
+                values, times = np.unique(own, return_counts=True)
+                item = [pa.array([value] * len(values), kind) for value, kind in (
+                    (batch.column(0)[first + k].as_py(), pa.int64()), (batch.column(1)[first + k].as_py(), pa.int64()),
+                    (int(word_at[k + 1] - word_at[k]), pa.int64()),
+                    (fingerprints(own, np.zeros(1, dtype=np.int64), len(own)).tobytes(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([*item, pa.array(values.view(np.int64)), pa.array(times, pa.int64())],
+                                                 names=["item_id", "digest", "n_words", "print", "shingle", "times"])
+
+
+def _passes(benchmark: DataFrame, id_col: str, text_col: str) -> tuple[float, int, Iterator[list[Item]]]:
+    """The weight of unknown shingles, the number of passes at most, and the items in groups of bounded size.
+
+    Shingles are counted over the whole benchmark in Spark. Only one group at a time is on the driver.
+    """
+    texts = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).cast("string").alias("text")).distinct()
+    parts = materialize(texts.where("text IS NOT NULL").select("item_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        _item_shingles, "item_id long, digest long, n_words long, print binary, shingle long, times long"), "item-shingles")
+    keys = ["item_id", "digest", "n_words", "print"]
+    frequency = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("items"))
+    items = materialize(parts.join(frequency, "shingle").groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("shingle", "times", "items"))).alias("held")).select(
+        *keys, *(F.col(f"held.{c}").alias(c) for c in ("shingle", "times", "items"))), "items")
+    total, entries = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("shingle")), F.lit(0))).first()
+
+    def groups() -> Iterator[list[Item]]:
+        group, size = [], 0
+        for row in items.toLocalIterator():
+            shingles = np.array(row["shingle"], dtype=np.int64).view(np.uint64)
+            order = np.argsort(shingles)
+            weights = np.log1p(total / np.array(row["items"], dtype=np.float64))
+            group.append(Item(row["item_id"], row["n_words"], np.frombuffer(row["print"], dtype=np.uint16), shingles[order],
+                              np.array(row["times"])[order], weights[order]))
+            size += len(shingles)
+            if size >= PASS_SHINGLES or len(group) == PASS_ITEMS:
+                yield group
+                group, size = [], 0
+        if group:
             yield group
-            group, size = [], 0
-    yield group
+    return math.log1p(total), 1 + total // PASS_ITEMS + entries // PASS_SHINGLES, groups()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id",
@@ -193,16 +236,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     Returns ``doc_id, item_id, first_word, similarity``: one row per document and item found, for
     the window that is most similar. Words are runs of ASCII letters and digits and
     non-ASCII characters, A-Z lower-cased. Items and documents with fewer than five words
-    match nothing. Null texts are empty. Repeated rows are reported as often as they occur, rows without an
-    id with a null id. Other columns are ignored. The benchmark is a query set: it is
+    match nothing. Null texts are empty. Repeated documents are reported as often as they occur, those without an
+    id with a null id; repeated items count once. Other columns are ignored. The benchmark is a query set: it is
     read in groups of bounded size, each compared with all texts.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = None
-    for items in _passes(benchmark, item_col, item_text_col):
-        part = rows.mapInArrow(_leaks(items, min_similarity), f"doc_id {kind}, item_id long, first_word long, similarity double")
-        found = part if found is None else found.union(part)
+    schema = f"doc_id {kind}, item_id long, first_word long, similarity double"
+    rare, passes, groups = _passes(benchmark, item_col, item_text_col)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for items in groups:
+        part = rows.mapInArrow(_leaks(items, rare, min_similarity), schema)
+        # With several groups each is compared before the next one is read, so that the driver holds one.
+        found = part if passes == 1 else found.union(materialize(part, "leaks"))
     return found
 
 
@@ -211,6 +257,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns."""
     names = docs.columns
     rows = docs.toDF(*(str(k) for k in range(len(names))))
-    for items in _passes(benchmark, item_col, item_text_col):
-        rows = rows.mapInArrow(_clean(items, min_similarity, names.index(text_col)), rows.schema)
+    rare, passes, groups = _passes(benchmark, item_col, item_text_col)
+    for items in groups:
+        rows = rows.mapInArrow(_clean(items, rare, min_similarity, names.index(text_col)), rows.schema)
+        rows = rows if passes == 1 else materialize(rows, "without-leaks")
     return rows.toDF(*names)
