@@ -40,8 +40,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the source weights ask for."""
-    return apply_mix(docs)
+    """Documents as often as the source weights ask for; their order in the mix is written to a table of its own."""
+    return apply_mix(docs, plan_dir=new_work_dir(spark, "mix-plan"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -111,8 +111,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     drawn = (points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(cells, "cell")
              .where("point >= low AND point < high").select("sid", "slot", F.floor(F.col("slot") / CHUNK).alias("chunk")))
     ranked = _running(drawn, ["sid"], "chunk", ["slot"], F.lit(1), "rank").select("sid", "rank", "slot")
+    # Every source needs ranks 0, 1, ... below its slots: a range over all slots is cut into one stretch per source.
+    stretches = needs.withColumn("first", F.sum("slots").over(Window.orderBy("sid")) - F.col("slots"))
+    width = total // CELLS + 1
+    stretches = stretches.withColumn("cell", F.explode(F.sequence(
+        F.floor(F.col("first") / width), F.floor((F.col("first") + F.col("slots") - 1) / width))))
+    ranks = docs.sparkSession.range(total).withColumn("cell", F.floor(F.col("id") / width))
+    wanted = (ranks.join(stretches, "cell").where("id >= first AND id < first + slots")
+              .withColumn("rank", F.col("id") - F.col("first")).drop("id", "cell", "first"))
     # A source that was drawn a little too seldom gives its last blocks at the end of the mix.
-    wanted = needs.withColumn("rank", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
     slots = wanted.join(ranked, ["sid", "rank"], "left").select(
         "sid", F.coalesce("slot", F.lit(total) + F.col("rank")).alias("slot"),
         (F.col("rank") % F.col("blocks")).alias("block"),
@@ -129,23 +136,31 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return documents.select("doc_id", "size", "source_size", "target", "row"), plan
 
 
-def words_taken(docs: DataFrame, **columns: str) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for every row: the words the mix takes of it, repeats counted."""
+def words_taken(docs: DataFrame, plan_dir: str | None = None, **columns: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken`` for every row: the words the mix takes of it, repeats counted.
+
+    With ``plan_dir`` the plan of the mix is written there as Parquet.
+    """
     documents, plan = mix_sources(docs, **columns)
+    if plan_dir:
+        plan.write.parquet(plan_dir)
+        plan = docs.sparkSession.read.parquet(plan_dir)
     taken = plan.groupBy("row").agg(F.sum("words").alias("taken"))
     return documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+              plan_dir: str | None = None) -> DataFrame:
     """The mix as whole documents: each row as often as the mix takes its text, rounded.
 
     All columns stay. Documents without words cost nothing and stay once. Rows that repeat an id share the
-    number of times their id's texts are taken on average.
+    number of times their id's texts are taken on average. The order of the mix is in the plan, which is
+    written to ``plan_dir`` if given: read by slot, it tells which words of which document come next.
     """
     names = docs.columns
     rows = docs.toDF(*(str(k) for k in range(len(names))))
-    taken = words_taken(docs, id_col=id_col, text_col=text_col, source_col=source_col)
+    taken = words_taken(docs, plan_dir, id_col=id_col, text_col=text_col, source_col=source_col)
     times = taken.groupBy("doc_id").agg(F.when(F.sum("size") == 0, 1).otherwise(
         F.round(F.sum("taken") / F.sum("size"))).cast("int").alias("times")).where("times > 0")
     repeated = rows.join(times, F.col(str(names.index(id_col))).eqNullSafe(F.col("doc_id"))).withColumn(

@@ -116,14 +116,14 @@ def _labelled_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield _counted(counts)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, training_rows: int = 50_000, max_entries: int = 2_000) -> dict[str, float]:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, training_rows: int = 50_000) -> dict[str, float]:
     """Words and word beginnings (``idiot``, ``moron*``) with weights, from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     About ``training_rows`` labelled ids are used at most, chosen by a hash, so their labels are small enough to be sent to the
     texts. An id with several labels is toxic if one says so; null labels and ids are left out. An entry's weight is the
     logarithm of how much more frequent it is in toxic texts, less two standard errors, so that
     chance finds weigh little. Of entries that contain each other the one with most evidence stays.
-    At most ``max_entries`` are kept, which bounds what the tasks receive.
+    All entries above the least weight are kept; the bound on training rows bounds their number, too.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total = labels.count()
@@ -142,7 +142,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, training_rows: int = 50_00
               - 2 * F.sqrt(1 / F.col("toxic_texts") + 1 / (F.col("clean_texts") + 1)))
     found = (counts.where("entry <> ''").select("entry", weight.alias("weight"), (F.col("toxic_texts") * weight).alias("evidence"))
              .where(F.col("weight") >= LEAST_WEIGHT)
-             .orderBy(F.desc("evidence"), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry").limit(20 * max_entries).collect())
+             .orderBy(F.desc("evidence"), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry").collect())
     lexicon: dict[str, float] = {}
     beginnings: set[str] = set()
     for entry, weight, _ in found:
@@ -150,8 +150,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, training_rows: int = 50_00
         if stem not in beginnings and not any(stem[:k] + "*" in lexicon for k in range(SHORTEST_STEM, len(stem) + 1)):
             lexicon[entry] = min(weight, MOST_WEIGHT)
             beginnings.update(stem[:k] for k in range(1, len(stem) + 1))
-        if len(lexicon) == max_entries:
-            break
     return lexicon
 
 
