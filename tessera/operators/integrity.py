@@ -186,6 +186,24 @@ def latest_per_key(ratings: DataFrame, key: tuple[str, ...] = ("userid", "moviei
             .select(*key, F.col("best.rating").alias("rating"), F.col("best.timestamp").alias("timestamp")))
 
 
+def compare_ratings(log: DataFrame, table: DataFrame) -> DataFrame:
+    """The latest rating of each (user, movie) in two sources, side by side, and whether they agree.
+
+    Both are reduced together, so the data is shuffled once and a key with many rows is combined where it is read.
+    ``status`` is ``log_only``, ``table_only``, ``same`` or ``different``; only the ratings are compared, and a null one differs.
+    """
+    held = F.struct(F.col("timestamp"), F.col("rating").cast("double").alias("rating"))
+    none = F.lit(None).cast("struct<timestamp: bigint, rating: double>")
+    both = log.select("userid", "movieid", held.alias("log"), none.alias("tab")).unionAll(
+        table.where("movieid IS NOT NULL").select("userid", "movieid", none.alias("log"), held.alias("tab")))
+    latest = both.groupBy("userid", "movieid").agg(F.max("log").alias("log"), F.max("tab").alias("tab"))
+    status = (F.when(F.col("tab").isNull(), "log_only").when(F.col("log").isNull(), "table_only")
+              .when(F.col("log.rating") == F.col("tab.rating"), "same").otherwise("different"))
+    return latest.select("userid", "movieid", F.col("log.rating").alias("log_rating"), F.col("log.timestamp").alias("log_timestamp"),
+                         F.col("tab.rating").alias("table_rating"), F.col("tab.timestamp").alias("table_timestamp"),
+                         status.alias("status"))
+
+
 def _replaced(ratings: DataFrame) -> DataFrame:
     """The rows that :func:`latest_per_key` leaves out, further copies of the kept rows included.
 

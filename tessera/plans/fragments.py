@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import fragments as FR
+from tessera.operators.integrity import compare_ratings
 from tessera.operators.numbering import number_rows as number_rows_op
 from tessera.plans.common import output_folder
 from tessera.sources.loaded import Loaded
@@ -41,6 +42,11 @@ def load_rating_log(spark: SparkSession, tables_dir: str, output_dir: str | None
     return staged_ratings(spark, tables_dir, output_dir, strict).rows
 
 
+def reconcile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ratings the rating log and the ratings table hold alike, differently or alone."""
+    return compare_ratings(parse_log(read_table(spark, tables_dir, "rating_log")).rows, read_table(spark, tables_dir, "ratings"))
+
+
 def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating-log line, valid or not, numbered from 1 in file (seq) order."""
     log = read_table(spark, tables_dir, "rating_log").select("seq")
@@ -190,3 +196,14 @@ UNION ALL SELECT 'round_robin', 'extra_rows', 0, TRUE
 UNION ALL SELECT 'round_robin', 'misplaced_fragments', 0, TRUE"""
 
 RECONSTRUCT_FRAGMENTS_SQL = f"WITH {_PARSED_LOG}\nSELECT userid, movieid, rating, timestamp FROM ranged"
+
+RECONCILE_RATINGS_SQL = f"""WITH {_PARSED_LOG},
+l AS (SELECT DISTINCT ON (userid, movieid) userid, movieid, rating, timestamp FROM parsed
+      ORDER BY userid, movieid, timestamp DESC, rating DESC),
+t AS (SELECT DISTINCT ON (userid, movieid) userid, movieid, CAST(rating AS DOUBLE) AS rating, timestamp FROM ratings
+      WHERE movieid IS NOT NULL ORDER BY userid, movieid, timestamp DESC NULLS LAST, rating DESC NULLS LAST)
+SELECT COALESCE(l.userid, t.userid) AS userid, COALESCE(l.movieid, t.movieid) AS movieid, l.rating AS log_rating,
+       l.timestamp AS log_timestamp, t.rating AS table_rating, t.timestamp AS table_timestamp,
+       CASE WHEN t.movieid IS NULL THEN 'log_only' WHEN l.movieid IS NULL THEN 'table_only'
+            WHEN l.rating = t.rating THEN 'same' ELSE 'different' END AS status
+FROM l FULL JOIN t ON l.userid = t.userid AND l.movieid = t.movieid"""

@@ -35,15 +35,17 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, ran
     """Top k unrated catalog movies per user from ALS factors fitted on every rating.
 
     Ratings of movies missing from the movies table are left out, so every
-    recommendation names a known movie.
+    recommendation names a known movie. A movie counts as rated if the user has any
+    row for it, also one with an invalid rating.
     """
     movies = read_table(spark, tables_dir, "movies").select("movieid", "title")
     ratings = read_table(spark, tables_dir, "ratings").join(movies.select("movieid"), "movieid", "left_semi")
     rows = materialize(R.training_ratings(ratings))
-    data = rows.select(F.col("userid").cast("int").alias("user"), F.col("movieid").cast("int").alias("item"),
-                       "rating")
+    users, items = R.dense_ids(rows, "userid", "user"), R.dense_ids(rows, "movieid", "item")
+    data = rows.join(users, "userid").join(items, "movieid").select("user", "item", "rating")
     model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="user", itemCol="item", ratingCol="rating",
                 coldStartStrategy="drop", seed=seed).fit(data)
-    recs = R.recommend_unrated(model, data, k)
+    seen = materialize(ratings.select("userid", "movieid").distinct().join(users, "userid").join(items, "movieid").select("user", "item"))
+    recs = R.recommend_unrated(model, seen, k).join(users, "user").join(items, "item")
     return (recs.join(movies, "movieid", "left")
             .select("userid", "rank", "movieid", "title", rounded("score").alias("predicted_rating")))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, Grid
+from tessera.functions.parsing import parse_number_list, strip_parentheses
 from tessera.operators import hotspots, spatial
+from tessera.operators.fleet import trips_under_way
 from tessera.operators.flows import trip_flow_matrix as flow_matrix
 from tessera.operators.numbering import number_rows
 from tessera.plans.common import materialize, output_folder, rounded
@@ -287,6 +290,37 @@ def dedupe_trips(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return spark.read.parquet(out)
 
 
+def taxis_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest and average number of trips under way at once, per hour."""
+    return trips_under_way(read_table(spark, tables_dir, "trips"))
+
+
+def trip_zones(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The smallest zone at each end of every trip. The whole trips with both zones are written as Parquet."""
+    out = output_folder(spark, output_dir, "trip-zones")
+    trips = read_table(spark, tables_dir, "trips").dropDuplicates(["trip_id"])
+    ends = trips
+    for end in ("pickup", "dropoff"):
+        lon, lat = parse_number_list(strip_parentheses(F.col(f"{end}_point")), 2)
+        ends = ends.withColumns({f"{end}_lon": lon, f"{end}_lat": lat})
+    ends = materialize(ends, "trip-ends")
+    points = ends.select(F.inline(F.array(*[F.struct(F.col(f"{end}_lon").alias("lon"), F.col(f"{end}_lat").alias("lat"))
+                                            for end in ("pickup", "dropoff")])))
+    found = materialize(spatial.smallest_zones(points, _zones(spark, tables_dir)), "point-zones")
+    for end in ("pickup", "dropoff"):
+        ends = ends.join(found.toDF(f"{end}_lon", f"{end}_lat", f"{end}_zone"), [f"{end}_lon", f"{end}_lat"], "left")
+    ends.select(*trips.columns, "pickup_zone", "dropoff_zone").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("trip_id", "pickup_zone", "dropoff_zone")
+
+
+def service_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k zones in which a fleet should wait: each adds the most pickups to those of the zones before it."""
+    chosen = spatial.best_zones(_pickups(spark, tables_dir).dropDuplicates(["trip_id"]), _zones(spark, tables_dir), k)
+    covered = accumulate(gain for _, gain in chosen)
+    return spark.createDataFrame([(step, zone, gain, total) for step, ((zone, gain), total) in enumerate(zip(chosen, covered), 1)],
+                                 "step INT, rectangle STRING, new_pickups BIGINT, covered_pickups BIGINT")
+
+
 def trip_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and median travel time in minutes from each grid square to each other."""
     flows = flow_matrix(read_table(spark, tables_dir, "trips"))
@@ -594,3 +628,33 @@ late AS (SELECT * FROM pickups WHERE pickup_ts < '2021-03-01')
 SELECT z.rectangle, CAST(pickup_ts AS DATE) AS pickup_date, COUNT(*) AS num_points, COUNT(DISTINCT trip_id) AS late_trips
 FROM late p LEFT JOIN zb z ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
 GROUP BY 1, 2"""
+
+TAXIS_IN_USE_SQL = f"""WITH times AS (
+  SELECT DISTINCT ON (trip_id) trip_id,
+         try_strptime(NULLIF(regexp_extract(pickup_time, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS a,
+         try_strptime(NULLIF(regexp_extract(dropoff_time, '{_TIME_PATTERN}', 1), ''), '%Y-%m-%d %H:%M:%S') AS b
+  FROM trips),
+hours AS (SELECT trip_id, a, b, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS h
+          FROM times WHERE b > a),
+parts AS (SELECT h, greatest(a, h) AS a, least(b, h + INTERVAL 1 HOUR) AS b FROM hours),
+changes AS (SELECT h, t, SUM(d) AS d FROM (SELECT h, a AS t, 1 AS d FROM parts UNION ALL SELECT h, b, -1 FROM parts) GROUP BY h, t),
+levels AS (SELECT h, t, SUM(d) OVER (PARTITION BY h ORDER BY t) AS n FROM changes),
+best AS (SELECT DISTINCT ON (h) h, n, t FROM levels ORDER BY h, n DESC, t),
+used AS (SELECT h, SUM(date_diff('second', a, b)) / 3600.0 AS average FROM parts GROUP BY h)
+SELECT h AS hour_start, CAST(n AS BIGINT) AS peak, t AS peak_at, CAST(average AS DOUBLE) AS average FROM best JOIN used USING (h)"""
+
+TRIP_ZONES_SQL = f"""WITH {_ZONE_BOUNDS},
+z AS (SELECT DISTINCT *, (max_lon - min_lon) * (max_lat - min_lat) AS zone_size FROM zb),
+raw AS (SELECT DISTINCT ON (trip_id) trip_id, replace(replace(pickup_point, '(', ''), ')', '') AS p,
+               replace(replace(dropoff_point, '(', ''), ')', '') AS d FROM trips),
+ends AS (SELECT trip_id, unnest([1, 2]) AS side, unnest([p, d]) AS p FROM raw),
+points AS (SELECT trip_id, side, CAST(regexp_extract(p, '{_POINT_PATTERN}', 1) AS DOUBLE) AS lon,
+                  CAST(regexp_extract(p, '{_POINT_PATTERN}', 2) AS DOUBLE) AS lat FROM ends WHERE regexp_full_match(p, '{_POINT_PATTERN}')),
+places AS (SELECT DISTINCT lon, lat FROM points),
+held AS (SELECT lon, lat, rectangle, zone_size - MIN(zone_size) OVER (PARTITION BY lon, lat) AS above FROM places JOIN z
+         ON lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat),
+best AS (SELECT lon, lat, MIN(rectangle) AS zone FROM held WHERE above < 1e-13 GROUP BY lon, lat),
+found AS (SELECT trip_id, side, zone FROM points JOIN best USING (lon, lat))
+SELECT trip_id, a.zone AS pickup_zone, b.zone AS dropoff_zone FROM raw
+LEFT JOIN (SELECT trip_id, zone FROM found WHERE side = 1) a USING (trip_id)
+LEFT JOIN (SELECT trip_id, zone FROM found WHERE side = 2) b USING (trip_id)"""

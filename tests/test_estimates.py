@@ -3,9 +3,11 @@
 import math
 
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators import hotspots
+from tessera.operators import hotspots, recommend
 from tessera.plans import models, movies, spatial
 from tests.compare import duck_connection
 
@@ -54,6 +56,35 @@ def test_recommendations_skip_rated_movies(spark, sf0001):
     assert all(r.k == r.n <= 5 for r in per_user)
 
 
+def test_rating_jobs_take_large_ids(spark, sf0001, workdir):
+    """Ids beyond 32 bits give the same predictions as small ones."""
+    shift = 1 << 40
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    ratings.withColumns({c: F.col(c) + shift for c in ("userid", "movieid")}).write.parquet(f"{workdir}/ratings.parquet")
+    movies = spark.read.parquet(f"{sf0001}/movies.parquet").withColumn("movieid", F.col("movieid") + shift)
+    movies.write.parquet(f"{workdir}/movies.parquet")
+    large = {(r.userid - shift, r.movieid - shift) for r in models.rating_model(spark, workdir).collect()}
+    assert large == {(r.userid, r.movieid) for r in models.rating_model(spark, sf0001).collect()}
+    assert models.movie_recommendations(spark, workdir).where(F.col("userid") < shift).count() == 0
+
+
+def test_candidates_hold_most_of_the_best_movies(spark, data_root):
+    """Against the scores of all movies for all users."""
+    ratings = recommend.training_ratings(spark.read.parquet(f"{data_root}/sf0.01/ratings.parquet"))
+    data = ratings.select(F.col("userid").cast("int").alias("user"), F.col("movieid").cast("int").alias("item"), "rating").cache()
+    model = ALS(rank=10, regParam=0.1, userCol="user", itemCol="item", ratingCol="rating", seed=7).fit(data)
+    everything = model.userFactors.select(F.col("id").alias("user")).crossJoin(model.itemFactors.select(F.col("id").alias("item")))
+    scores = model.transform(everything.join(data, ["user", "item"], "left_anti"))
+    order = Window.partitionBy("user").orderBy(F.desc("prediction"), "item")
+    best = scores.withColumn("rank", F.row_number().over(order)).where("rank <= 10").select("user", "item")
+    seen = data.select("user", "item")
+    found = recommend.recommend_unrated(model, seen).select("user", "item")
+    assert found.groupBy("user").count().where("count < 10").count() <= 1
+    assert found.join(best, ["user", "item"]).count() >= 0.95 * best.count()
+    few = recommend.taste_candidates(model, seen, depth=30)  # a tenth of all movies
+    assert few.join(best, ["user", "item"]).count() >= 0.8 * best.count()
+
+
 def _brute_force_clusters(cells):
     parent = {c: c for c in cells}
 

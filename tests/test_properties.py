@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import fragments as FR
 from tessera.operators import spatial
+from tessera.operators.fleet import trips_under_way
 from tests.compare import spark_rows
 
 
@@ -39,12 +40,44 @@ def test_zone_counts_match_brute_force_for_any_tile(spark):
         for parts in (1, 7):
             got = spatial.zone_counts(p.repartition(parts), z, tile=tile).collect()
             assert {r.rectangle: r.num_points for r in got} == expected, (tile, parts)
-    shuffled = spatial.zone_counts(p, z, broadcast_rows=1).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = spatial.zone_counts(p, z).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert {r.rectangle: r.num_points for r in shuffled} == expected
     pairs = spatial.points_in_zones(p, z, tile=0.05).count()
     assert pairs == sum(expected.values())
 
 
+def test_best_zones_match_choosing_by_hand(spark):
+    zones, points, z, p = _random_zones_and_points(spark, 8)
+    bounds = dict((rect, corners) for rect, *corners in zones)
+    held = {rect: {k for k, lon, lat in points if x1 <= lon <= x2 and y1 <= lat <= y2} for rect, (x1, y1, x2, y2) in bounds.items()}
+    expected, covered = [], set()
+    while len(expected) < 6:
+        rect = min(held, key=lambda r: (-len(held[r] - covered), r))
+        if not held[rect] - covered:
+            break
+        expected.append((rect, len(held[rect] - covered)))
+        covered |= held[rect]
+    assert len(expected) > 2 and spatial.best_zones(p, z.union(z), 6) == expected
+    assert spatial.best_zones(p, z.where("false")) == []
+
+
+def test_trips_under_way(spark):
+    day = "2021-03-05 "
+    times = [(1, day + "08:10:00", day + "08:30:00"), (1, day + "08:10:00", day + "08:30:00"), (2, day + "08:30:00", day + "11:00:00"),
+             (3, day + "09:00:00", day + "09:00:01"), (4, day + "12:00:00", day + "12:00:00"), (5, None, day + "12:00:00"),
+             (6, "2021/03/05T08:00:00", day + "12:00:00"), (7, "1969-12-31 23:30:00", "1970-01-01 00:30:00")]
+    trips = spark.createDataFrame(times, "trip_id long, pickup_time string, dropoff_time string")
+    found = sorted((str(r.hour_start), r.peak, str(r.peak_at), r.average) for r in trips_under_way(trips).collect())
+    assert found == [("1969-12-31 23:00:00", 1, "1969-12-31 23:30:00", 0.5), ("1970-01-01 00:00:00", 1, "1970-01-01 00:00:00", 0.5),
+                     (day + "08:00:00", 1, day + "08:10:00", 50 / 60), (day + "09:00:00", 2, day + "09:00:00", 3601 / 3600),
+                     (day + "10:00:00", 1, day + "10:00:00", 1.0)]
+    assert trips_under_way(trips.where("false")).count() == 0
+
+
 def _random_ratings(spark, seed, n=2000):
     rng = random.Random(seed)
     steps = [i / 2 for i in range(-1, 12)] + [None]
