@@ -23,6 +23,8 @@ ORDERS = 12
 BLOCK_USERS = 512
 #: Width of the steps in which the first two directions of an order are rounded.
 STEP = 0.2
+#: Rows that one task sorts and compares. More users give more tasks, not larger ones.
+TASK_ROWS = 50_000
 
 PAIR_SCHEMA = "userid bigint, similar_userid bigint, similarity double"
 
@@ -55,6 +57,20 @@ def _best(ids: np.ndarray, vectors: np.ndarray, others: np.ndarray, other_vector
                            names=["userid", "similar_userid", "similarity"])
 
 
+def _foremost(k: int):
+    """The ``k`` users with the largest share of each genre, for each batch of users."""
+    def foremost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids = batch.column("userid").to_numpy()
+            shares = batch.column("vector").flatten().to_numpy().reshape(len(ids), -1)
+            for genre, share in enumerate(shares.T):
+                top = np.lexsort((ids, -share))[:k]
+                top = top[share[top] > 0]
+                yield pa.record_batch([pa.array(np.full(len(top), genre)), pa.array(share[top]), *(c.take(pa.array(top)) for c in (
+                    batch.column("userid"), batch.column("vector")))], names=["genre", "share", "userid", "vector"])
+    return foremost
+
+
 def _compare(k: int, famous: np.ndarray, famous_vectors: np.ndarray):
     """Compare users that follow each other, and all users of the first order with the famous ones."""
     dims = famous_vectors.shape[1]
@@ -97,8 +113,9 @@ def similar_users(profile: DataFrame, k: int = 10, orders: int = ORDERS, seed: i
     dims = len(first.vector)
     # k + 1 users per genre: no more come back.
     most = Window.partitionBy("genre").orderBy(F.desc("share"), "userid")
-    famous = {r.userid: r.vector for r in users.select("userid", "vector", F.posexplode("vector").alias("genre", "share")).where(
-        "share > 0").withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k + 1).select("userid", "vector").collect()}
+    foremost = users.select("userid", "vector").mapInArrow(_foremost(k + 1), "genre bigint, share double, userid bigint, vector array<double>")
+    famous = {r.userid: r.vector for r in foremost.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k + 1)
+              .select("userid", "vector").collect()}
     rng = np.random.default_rng(seed)
 
     def along(direction: np.ndarray) -> Column:
@@ -110,9 +127,10 @@ def similar_users(profile: DataFrame, k: int = 10, orders: int = ORDERS, seed: i
                              along(c).alias("c")))
     sort = ["order", "a", "b", "c", "userid"]
     placed = users.select("userid", "vector", F.inline(F.array(*keys)))
-    pairs = placed.repartitionByRange(*sort).sortWithinPartitions(*sort).select("order", "userid", "vector").mapInArrow(
+    tasks = -(-users.count() * orders // TASK_ROWS)
+    pairs = placed.repartitionByRange(tasks, *sort).sortWithinPartitions(*sort).select("order", "userid", "vector").mapInArrow(
         _compare(k, np.array(list(famous), dtype=np.int64), np.array(list(famous.values()))), PAIR_SCHEMA)
     best = Window.partitionBy("userid").orderBy(F.desc("similarity"), "similar_userid")
-    distinct = pairs.groupBy("userid", "similar_userid").agg(F.max("similarity").alias("similarity"))
+    distinct = pairs.repartition(tasks, "userid").groupBy("userid", "similar_userid").agg(F.max("similarity").alias("similarity"))
     return distinct.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "userid", F.col("rank").cast("int"), "similar_userid", "similarity")

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tessera.operators import similarity
 from tessera.operators.similarity import similar_users
 from tessera.plans.movies import user_genre_profile, user_similarity_top_k
 
@@ -51,3 +52,14 @@ def test_copies_rare_genres_and_loners(spark):
     rows += [(u, 77, 1) for u in (5, 900, 5000)] + [(6000, 88, 3)]  # three users of a rare genre, and one alone
     check(rows, similar_users(spark.createDataFrame(rows, SCHEMA).repartition(5), k=4).collect(), 4)
     assert similar_users(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_more_users_give_more_tasks(spark, monkeypatch):
+    """The rows of one task don't grow with the number of users, and results stay as good."""
+    monkeypatch.setattr(similarity, "TASK_ROWS", 3000)
+    rng = np.random.default_rng(3)
+    rows = [(u, int(g), int(rng.integers(1, 9))) for u in range(2000) for g in rng.choice(8, 3, replace=False)]
+    found = similar_users(spark.createDataFrame(rows, SCHEMA), k=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(userid" in plan and plan.count(", 8), REPARTITION_BY_NUM") == 2
+    check(rows, found.collect(), 4)
