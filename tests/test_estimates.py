@@ -85,6 +85,19 @@ def test_candidates_hold_most_of_the_best_movies(spark, data_root):
     assert few.join(best, ["user", "item"]).count() >= 0.8 * best.count()
 
 
+def test_movies_are_scored_in_pages(spark):
+    """One row per user holds the movies to score, and more only for a user who has rated very many."""
+    data = spark.range(600).selectExpr("0 AS user", "CAST(id AS INT) AS item", "1 + id % 5 AS rating").where("item < 595").union(
+        spark.range(1200).selectExpr("CAST(1 + id % 29 AS INT)", "CAST(id % 600 AS INT)", "1 + id % 4")).cache()
+    model = ALS(rank=4, maxIter=2, userCol="user", itemCol="item", ratingCol="rating", seed=7).fit(data)
+    seen = data.select("user", "item")
+    pages = {r[0]: r[1] for r in recommend._unseen_pages(model, seen).groupBy("user").count().collect()}
+    assert pages.pop(0) == 3 and set(pages.values()) == {1} and len(pages) == 29
+    found = recommend.recommend_unrated(model, seen)
+    assert {r.item for r in found.where("user = 0").collect()} == set(range(595, 600))
+    assert found.join(seen, ["user", "item"]).count() == 0 and found.where("user > 0").count() == 290
+
+
 def _brute_force_clusters(cells):
     parent = {c: c for c in cells}
 
